@@ -21,6 +21,93 @@ REJECT_REASONS = (
 )
 
 
+def _name_stages(rules: NameRules):
+    """The cleaning steps as stages over a dict of columns.
+
+    Each stage reads the fields of the previous one; callers materialize every
+    stage (as columns or as array elements) before the next, so no step's
+    expression is inlined into the next one.
+    """
+    prefix_re = any_of(rules.prefixes, anchored=True)
+    marker_re = any_of(rules.markers)
+    markers = F.array(*[F.lit(m) for m in rules.markers])
+    measure = f"{WS}{DIGIT}+{WS}*(?:tbsp|tsp|cup|oz|ml|g|lb)"
+    phrase_re = any_of(rules.phrases)
+    opening_re = any_of(rules.openings, anchored=True)
+    unit_opening_re = any_of(rules.unit_openings, anchored=True)
+
+    def opening(f):  # steps 0 and 1
+        raw = f["raw"]
+        return {
+            "reason": F.when(raw.isNull() | (raw == ""), F.lit("empty")),
+            "n": py_strip(F.replace(F.lower(py_strip(raw)), F.lit('"'), F.lit(""))),
+        }
+
+    def prefix(f):  # step 2: the first matching noise prefix, once
+        n = f["n"]
+        return {
+            "reason": f["reason"],
+            "n": F.when(n.rlike(prefix_re), py_strip(F.regexp_replace(n, F.lit(prefix_re), F.lit("")))).otherwise(n),
+        }
+
+    def cut_markers(f):  # step 3: cut at each marker in turn, guarded by one regex test
+        n = f["n"]
+        fold = F.aggregate(
+            markers, n,
+            lambda acc, m: F.when(
+                F.call_function("instr", acc, m) > 0,
+                py_strip(F.call_function("substring_index", acc, m, F.lit(1))),
+            ).otherwise(acc),
+        )
+        return {"reason": f["reason"], "n": F.when(n.rlike(marker_re), fold).otherwise(n)}
+
+    def reject(f):  # steps 4 to 11 on the cut text, then the '[' cut of step 12
+        n = f["n"]
+        reason = (
+            F.when(n.rlike(f"^{DIGIT}"), F.lit("leading_digit"))
+            .when(F.contains(n, F.lit("=")), F.lit("equals"))
+            .when(F.contains(n, F.lit("-or-")), F.lit("alternative"))
+            .when(n.rlike(f"{WS}/{WS}"), F.lit("spaced_slash"))
+            .when(n.rlike(measure), F.lit("embedded_measure"))
+            .when(n.rlike(opening_re), F.lit("noise_opening"))
+            .when(n.rlike(unit_opening_re), F.lit("unit_opening"))
+            .when(n.rlike(f"^to{WS}+{DIGIT}"), F.lit("range_fragment"))
+            .when(n.rlike(f"^[a-z]{WS}"), F.lit("single_letter"))
+        )
+        # (?d): '.' and '$' treat only '\n' as a line end, as Python's re does.
+        return {
+            "reason": F.coalesce(f["reason"], reason),
+            "n": py_strip(F.regexp_replace(n, F.lit("(?d)\\[.*"), F.lit(""))),
+        }
+
+    def tidy(f):  # rest of step 12, stripping after each cut
+        n = py_strip(F.regexp_replace(f["n"], F.lit("(?d)\\)+$"), F.lit("")))
+        n = py_strip(F.regexp_replace(n, F.lit(f"(?d)-{WS}.*$"), F.lit("")))
+        return {"reason": f["reason"], "n": n}
+
+    def split_dash(f):
+        n = f["n"]
+        n = F.when(F.instr(n, " - ") > 0, py_strip(F.substring_index(n, " - ", 1))).otherwise(n)
+        return {"reason": f["reason"], "n": n}
+
+    def trailing_measure(f):
+        n = py_strip(F.regexp_replace(f["n"], F.lit(f"(?d)-{DIGIT}+[a-z]*$"), F.lit("")))
+        return {"reason": f["reason"], "n": n}
+
+    def final(f):  # steps 13 and 14 on the tidied text
+        n = f["n"]
+        length = F.length(n)
+        reason = F.coalesce(
+            f["reason"],
+            F.when(n.rlike(phrase_re), F.lit("noise_phrase"))
+            .when(length < rules.min_length, F.lit("too_short"))
+            .when(length > rules.max_length, F.lit("too_long")),
+        )
+        return {"reason": reason, "n": F.when(reason.isNull(), n)}
+
+    return [opening, prefix, cut_markers, reject, tidy, split_dash, trailing_measure, final]
+
+
 def clean_ingredient_names(
     df: DataFrame,
     raw_col: str,
@@ -28,86 +115,61 @@ def clean_ingredient_names(
     reason_col: str = "reject_reason",
     rules: NameRules = DEFAULT_NAME_RULES,
 ) -> DataFrame:
-    """Adds the cleaned name and the reject reason of ``raw_col``.
+    """Adds the cleaned name and the reject reason of the column ``raw_col``.
 
     Exactly one of the two new columns is non-null for each row. The fourteen
     steps run in order: opening cleanup, one noise prefix, the cut markers,
     the reject tests on the cut text, the tidy-up cuts, and the phrase and
     length tests on the tidied text.
     """
-    raw = F.col(raw_col)
-    tmp = [f"__{name_col}_{i}" for i in range(12)]
     cols = df.columns
-
-    # Step 0 and 1: reject empty input; strip, lower-case, drop double quotes, strip.
-    df = df.select(
-        *cols,
-        F.when(raw.isNull() | (raw == ""), F.lit("empty")).alias(tmp[0]),
-        py_strip(F.replace(F.lower(py_strip(raw)), F.lit('"'), F.lit(""))).alias(tmp[1]),
-    )
-    # Step 2: remove the first matching noise prefix, once.
-    prefix_re = any_of(rules.prefixes, anchored=True)
-    n1 = F.col(tmp[1])
-    df = df.withColumn(
-        tmp[2],
-        F.when(n1.rlike(prefix_re), py_strip(F.regexp_replace(n1, F.lit(prefix_re), F.lit("")))).otherwise(n1),
-    )
-    # Step 3: cut at each marker in turn. The fold is guarded by one regex test,
-    # so names without any marker skip the interpreted fold entirely.
-    n2 = F.col(tmp[2])
-    markers = F.array(*[F.lit(m) for m in rules.markers])
-    fold = F.aggregate(
-        markers,
-        n2,
-        lambda acc, m: F.when(F.instr(acc, m) > 0, py_strip(F.substring_index(acc, m, 1))).otherwise(acc),
-    )
-    df = df.withColumn(tmp[3], F.when(n2.rlike(any_of(rules.markers)), fold).otherwise(n2))
-    # Steps 4 to 11: reject tests on the cut text.
-    n3 = F.col(tmp[3])
-    measure = f"{WS}{DIGIT}+{WS}*(?:tbsp|tsp|cup|oz|ml|g|lb)"
-    df = df.withColumn(
-        tmp[4],
-        F.when(n3.rlike(f"^{DIGIT}"), F.lit("leading_digit"))
-        .when(F.contains(n3, F.lit("=")), F.lit("equals"))
-        .when(F.contains(n3, F.lit("-or-")), F.lit("alternative"))
-        .when(n3.rlike(f"{WS}/{WS}"), F.lit("spaced_slash"))
-        .when(n3.rlike(measure), F.lit("embedded_measure"))
-        .when(n3.rlike(any_of(rules.openings, anchored=True)), F.lit("noise_opening"))
-        .when(n3.rlike(any_of(rules.unit_openings, anchored=True)), F.lit("unit_opening"))
-        .when(n3.rlike(f"^to{WS}+{DIGIT}"), F.lit("range_fragment"))
-        .when(n3.rlike(f"^[a-z]{WS}"), F.lit("single_letter")),
-    )
-    # Step 12: tidy-up cuts, stripping after each. (?d) makes '.' and '$'
-    # treat only '\n' as a line end, as Python's re does.
-    df = df.withColumn(tmp[5], py_strip(F.regexp_replace(n3, F.lit("(?d)\\[.*"), F.lit(""))))
-    df = df.withColumn(tmp[6], py_strip(F.regexp_replace(F.col(tmp[5]), F.lit("(?d)\\)+$"), F.lit(""))))
-    df = df.withColumn(tmp[7], py_strip(F.regexp_replace(F.col(tmp[6]), F.lit(f"(?d)-{WS}.*$"), F.lit(""))))
-    n7 = F.col(tmp[7])
-    df = df.withColumn(
-        tmp[8],
-        F.when(F.instr(n7, " - ") > 0, py_strip(F.substring_index(n7, " - ", 1))).otherwise(n7),
-    )
-    df = df.withColumn(
-        tmp[9], py_strip(F.regexp_replace(F.col(tmp[8]), F.lit(f"(?d)-{DIGIT}+[a-z]*$"), F.lit("")))
-    )
-    # Steps 13 and 14: phrase and length tests on the tidied text.
-    n9 = F.col(tmp[9])
-    length = F.length(n9)
-    df = df.withColumn(
-        tmp[10],
-        F.coalesce(
-            F.col(tmp[0]),
-            F.col(tmp[4]),
-            F.when(n9.rlike(any_of(rules.phrases)), F.lit("noise_phrase"))
-            .when(length < rules.min_length, F.lit("too_short"))
-            .when(length > rules.max_length, F.lit("too_long")),
-        ),
-    )
-    return df.select(
-        *cols,
-        F.when(F.col(tmp[10]).isNull(), n9).alias(name_col),
-        F.col(tmp[10]).alias(reason_col),
-    )
+    n_col, r_col = f"__{name_col}_n", f"__{name_col}_reason"
+    df = df.withColumn(n_col, F.col(raw_col))
+    fields = {"raw": F.col(n_col)}
+    for stage in _name_stages(rules):
+        out = stage(fields)
+        df = df.withColumns({n_col: out["n"], r_col: out.get("reason", F.lit(None).cast("string"))})
+        fields = {"n": F.col(n_col), "reason": F.col(r_col)}
+    return df.select(*cols, F.col(n_col).alias(name_col), F.col(r_col).alias(reason_col))
+
+
+def with_clean_ingredients(
+    df: DataFrame, entries_col: str, out_col: str = "ingredients", rules: NameRules = DEFAULT_NAME_RULES
+) -> DataFrame:
+    """Adds the cleaned ingredient list of each row's ``entries_col``.
+
+    ``entries_col`` is an array of (id, nameClean, amount, unit) structs.
+    Entries whose id is null or 0 are dropped, names are cleaned by the same
+    stages as ``clean_ingredient_names``, rejects are dropped, and only the
+    first entry of each cleaned name is kept, with its amount and normalized
+    unit, in array order. Everything runs as array transforms inside the row,
+    so the largest data never needs a shuffle; each stage is its own
+    projection so no stage is evaluated twice.
+    """
+    tmp = f"__{out_col}_work"
+    arr = F.filter(F.coalesce(F.col(entries_col), F.array()),
+                   lambda e: e.isNotNull() & F.coalesce(e["id"] != 0, F.lit(False)))
+    df = df.withColumn(tmp, F.transform(arr, lambda e: F.struct(
+        e["nameClean"].alias("n"), F.lit(None).cast("string").alias("reason"),
+        e["amount"].alias("amount"), e["unit"].alias("unit"),
+    )))
+    def element_step(stage, first):
+        def step(e):
+            out = stage({"raw": e["n"]} if first else {"n": e["n"], "reason": e["reason"]})
+            return F.struct(out["n"].alias("n"), out["reason"].alias("reason"),
+                            e["amount"].alias("amount"), e["unit"].alias("unit"))
+        return step
+
+    for i, stage in enumerate(_name_stages(rules)):
+        df = df.withColumn(tmp, F.transform(F.col(tmp), element_step(stage, i == 0)))
+    df = df.withColumn(tmp, F.filter(F.col(tmp), lambda e: e["n"].isNotNull()))
+    names = f"__{out_col}_names"
+    df = df.withColumn(names, F.transform(F.col(tmp), lambda e: e["n"]))
+    firsts = F.filter(F.col(tmp), lambda e, i: F.array_position(F.col(names), e["n"]) == i + 1)
+    df = df.withColumn(out_col, F.transform(firsts, lambda e: F.struct(
+        e["n"].alias("name"), e["amount"].alias("amount"), normalize_unit(e["unit"]).alias("unit")
+    )))
+    return df.drop(tmp, names)
 
 
 def unit_alias_map(aliases: dict[str, str] = UNIT_ALIASES) -> Column:
