@@ -62,7 +62,7 @@ class Warehouse:
         self._staged: dict[str, str] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse") -> "Warehouse":
+    def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse") -> "Warehouse":
         """A new, empty warehouse inside the shared checkpoint folder."""
         return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed)
 
@@ -126,6 +126,13 @@ class Warehouse:
         self._staged[name] = path
         return self.spark.read.parquet(path)
 
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes an intermediate result of this run (never published) and
+        returns it read back, cutting the lineage of long jobs."""
+        path = f"{self.root}/_work/{name}-{new_run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def publish(self) -> int:
         """Makes all staged versions visible together; returns the version."""
         if not self._staged:
