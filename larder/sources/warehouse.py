@@ -6,7 +6,8 @@ folder and then *publish*: one small file appended to ``_catalog`` names the
 new versions of all tables of the run at once. Readers take, per table, the
 entry of the highest published version, so they see either the old or the new
 set of tables, never a partial one. Nothing is ever deleted; one writer at a
-time is assumed.
+time is assumed. Insert-only tables (bronze) publish *append* parts: a read
+takes the latest full version plus every part appended after it.
 
 Tables that were never published can fall back to a seed folder of
 ``<name>.parquet`` files, which is how a warehouse starts from existing data.
@@ -29,6 +30,7 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
+    T.StructField("mode", T.StringType()),
 ])
 
 
@@ -59,7 +61,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self._staged: dict[str, str] = {}
+        self._staged: dict[str, tuple[str, str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse") -> "Warehouse":
@@ -73,13 +75,22 @@ class Warehouse:
         except Exception:  # no catalog yet
             return None
 
-    def published(self) -> dict[str, str]:
-        """Latest published path per table (a handful of metadata rows)."""
+    def published(self) -> dict[str, tuple[str | None, list[str]]]:
+        """Per published table: the latest full version's path (None when the
+        table only has appended parts on top of its seed) and the parts
+        appended after it. A handful of metadata rows."""
         cat = self._catalog()
         if cat is None:
             return {}
-        latest = cat.groupBy("table").agg(F.max_by("path", "version").alias("path"))
-        return {r["table"]: r["path"] for r in latest.collect()}
+        rows = cat.select("version", "table", "path", F.coalesce("mode", F.lit("replace")).alias("mode")).collect()
+        out: dict[str, tuple[str | None, list[str]]] = {}
+        for r in sorted(rows, key=lambda r: (r["table"], r["version"], r["path"])):
+            base, parts = out.get(r["table"], (None, []))
+            if r["mode"] == "replace":
+                out[r["table"]] = (r["path"], [])
+            else:
+                out[r["table"]] = (base, parts + [r["path"]])
+        return out
 
     def version(self) -> int:
         cat = self._catalog()
@@ -100,19 +111,24 @@ class Warehouse:
         except Exception:
             return False
 
+    def _paths(self, name: str) -> list[str] | None:
+        base, parts = self.published().get(name, (None, []))
+        if base is None:
+            if self._seed_exists(name):
+                base = table_path(self.seed, name)
+            elif not parts:
+                return None
+        return ([base] if base else []) + parts
+
     def read(self, name: str) -> DataFrame:
-        path = self.published().get(name)
-        if path is not None:
-            return self.spark.read.parquet(path)
-        if self.seed is None:
-            raise KeyError(f"table {name} is not published in {self.root}")
-        return self.spark.read.parquet(table_path(self.seed, name))
+        paths = self._paths(name)
+        if paths is None:
+            raise KeyError(f"table {name} is neither published in {self.root} nor seeded")
+        return self.spark.read.parquet(*paths)
 
     def read_optional(self, name: str) -> DataFrame | None:
-        path = self.published().get(name)
-        if path is not None:
-            return self.spark.read.parquet(path)
-        return self.spark.read.parquet(table_path(self.seed, name)) if self._seed_exists(name) else None
+        paths = self._paths(name)
+        return None if paths is None else self.spark.read.parquet(*paths)
 
     # -- writing -------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -123,7 +139,15 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._staged[name] = path
+        self._staged[name] = (path, "replace")
+        return self.spark.read.parquet(path)
+
+    def stage_append(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes ``df`` as a new part of the insert-only table ``name``; it
+        becomes visible with the next publish."""
+        path = f"{self.root}/{name}/part-{new_run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        self._staged[f"{name}\x00{path}"] = (path, "append")
         return self.spark.read.parquet(path)
 
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
@@ -139,7 +163,7 @@ class Warehouse:
             return self.version()
         version = self.version() + 1
         now = datetime.now(timezone.utc)
-        rows = [(version, t, p, now) for t, p in sorted(self._staged.items())]
+        rows = [(version, t.split("\x00")[0], p, now, mode) for t, (p, mode) in sorted(self._staged.items())]
         (
             self.spark.createDataFrame(rows, CATALOG_SCHEMA)
             .coalesce(1)
