@@ -115,7 +115,7 @@ def final_status(search_responses: DataFrame) -> DataFrame:
     return narrow.groupBy(*PAGE_KEY).agg(F.max_by("http_status", "attempt").alias("final_status"))
 
 
-def join_pages(rows: DataFrame, pages: DataFrame, keys=PAGE_KEY) -> DataFrame:
+def join_pages(rows: DataFrame, pages: DataFrame, keys=PAGE_KEY, how: str = "inner") -> DataFrame:
     """Joins on ``keys`` (the page key by default) with nulls equal to nulls."""
     p = pages.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
                      *[c for c in pages.columns if c not in keys])
@@ -123,7 +123,7 @@ def join_pages(rows: DataFrame, pages: DataFrame, keys=PAGE_KEY) -> DataFrame:
     for k in keys:
         c = rows[k].eqNullSafe(p[f"_p_{k}"])
         cond = c if cond is None else cond & c
-    return rows.join(p, cond).drop(*[f"_p_{k}" for k in keys])
+    return rows.join(p, cond, how).drop(*[f"_p_{k}" for k in keys])
 
 
 def first_seen_dedup(search_responses: DataFrame) -> DataFrame:
