@@ -40,16 +40,35 @@ def _log(wh: Warehouse, stage: str, event: str, detail: str, count: int | None,
     wh.stage("job_log", row if old is None else old.unionByName(row))
 
 
-def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime) -> dict:
+def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False) -> dict:
     """Conforms ``increment`` and merges it into the silver tables of ``wh``;
-    stages (does not publish) every changed table. Returns the counts."""
+    stages (does not publish) every changed table. Returns the counts.
+
+    With ``guard_versions`` a recipe is only replaced by a version that is
+    later than the one it was built from (kept in ``silver_versions``), so
+    increments may arrive in any order, as micro-batches of a stream do.
+    """
     stats = silver.with_validation(increment).agg(
         F.count("*").alias("rows_read"),
         F.count_if(F.col("valid")).alias("rows_valid"),
         F.max("loaded_at").alias("new_mark"),
     ).first()
-    latest = wh.scratch("latest_versions", model.latest_conformed(increment))
+    versions = model.latest_valid_versions(increment).withColumn("version", model.version_order())
+    if guard_versions:
+        stored = wh.read_optional("silver_versions")
+        if stored is not None:
+            versions = versions.join(stored.withColumnRenamed("version", "stored"), "recipe_id", "left").where(
+                F.col("stored").isNull() | (F.col("version") > F.col("stored"))).drop("stored")
+    versions = wh.scratch("latest_versions", versions)
+    latest = wh.scratch("latest_conformed", silver.conform(versions.drop("version")))
     upserted = latest.count()
+    if guard_versions:
+        stored = wh.read_optional("silver_versions")
+        new_versions = versions.select("recipe_id", "version")
+        if stored is not None:
+            new_versions = stored.join(new_versions.select("recipe_id"), "recipe_id", "left_anti").unionByName(
+                new_versions)
+        wh.stage("silver_versions", new_versions)
 
     dim_cuisines = wh.stage("dim_cuisines", model.dim_cuisines_seed(wh.read("dim_cuisines")))
     dim_diets = wh.stage(
