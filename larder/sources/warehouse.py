@@ -62,6 +62,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed = seed
         self._staged: dict[str, tuple[str, str]] = {}
+        self._catalog_rows: list[tuple] | None = None
+        self._seeds: dict[str, bool] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse") -> "Warehouse":
@@ -69,35 +71,32 @@ class Warehouse:
         return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed)
 
     # -- reading -------------------------------------------------------------
-    def _catalog(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(CATALOG_SCHEMA).json(f"{self.root}/_catalog")
-        except Exception:  # no catalog yet
-            return None
+    def _catalog(self) -> list[tuple]:
+        """(version, table, path, mode) rows of the catalog. Read once per
+        instance; this instance's own publishes are added as they happen."""
+        if self._catalog_rows is None:
+            try:
+                cat = self.spark.read.schema(CATALOG_SCHEMA).json(f"{self.root}/_catalog")
+                self._catalog_rows = [
+                    (r["version"], r["table"], r["path"], r["mode"] or "replace")
+                    for r in cat.select("version", "table", "path", "mode").collect()
+                ]
+            except Exception:  # no catalog yet
+                self._catalog_rows = []
+        return self._catalog_rows
 
     def published(self) -> dict[str, tuple[str | None, list[str]]]:
         """Per published table: the latest full version's path (None when the
         table only has appended parts on top of its seed) and the parts
-        appended after it. A handful of metadata rows."""
-        cat = self._catalog()
-        if cat is None:
-            return {}
-        rows = cat.select("version", "table", "path", F.coalesce("mode", F.lit("replace")).alias("mode")).collect()
+        appended after it."""
         out: dict[str, tuple[str | None, list[str]]] = {}
-        for r in sorted(rows, key=lambda r: (r["table"], r["version"], r["path"])):
-            base, parts = out.get(r["table"], (None, []))
-            if r["mode"] == "replace":
-                out[r["table"]] = (r["path"], [])
-            else:
-                out[r["table"]] = (base, parts + [r["path"]])
+        for version, table, path, mode in sorted(self._catalog(), key=lambda r: (r[1], r[0], r[2])):
+            base, parts = out.get(table, (None, []))
+            out[table] = (path, []) if mode == "replace" else (base, parts + [path])
         return out
 
     def version(self) -> int:
-        cat = self._catalog()
-        if cat is None:
-            return 0
-        v = cat.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        return max((r[0] for r in self._catalog()), default=0)
 
     def exists(self, name: str) -> bool:
         return name in self.published() or self._seed_exists(name)
@@ -105,11 +104,13 @@ class Warehouse:
     def _seed_exists(self, name: str) -> bool:
         if not self.seed:
             return False
-        try:
-            self.spark.read.parquet(table_path(self.seed, name)).schema
-            return True
-        except Exception:
-            return False
+        if name not in self._seeds:
+            try:
+                self.spark.read.parquet(table_path(self.seed, name)).schema
+                self._seeds[name] = True
+            except Exception:
+                self._seeds[name] = False
+        return self._seeds[name]
 
     def _paths(self, name: str) -> list[str] | None:
         base, parts = self.published().get(name, (None, []))
@@ -170,6 +171,7 @@ class Warehouse:
             .write.mode("append")
             .json(f"{self.root}/_catalog")
         )
+        self._catalog().extend((v, t, p, m) for v, t, p, _, m in rows)
         self._staged = {}
         return version
 
