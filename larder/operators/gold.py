@@ -335,3 +335,17 @@ SELECT rr.region, count(DISTINCT s.recipe_id) AS recipe_count,
 FROM rr JOIN silver_recipes s ON s.recipe_id = rr.recipe_id
 GROUP BY rr.region
 """
+
+
+GOLD_CREATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql}) r"
+    for name, sql in (
+        ("top_ingredients_by_region", TOP_INGREDIENTS_BY_REGION_SQL),
+        ("top_recipes_by_nutrient", TOP_RECIPES_BY_NUTRIENT_SQL),
+        ("diet_options_by_region", DIET_OPTIONS_BY_REGION_SQL),
+        ("avg_nutrients_by_region", AVG_NUTRIENTS_BY_REGION_SQL),
+    )
+)
+
+# A refresh into a warehouse that holds no reports yet creates all four.
+GOLD_REFRESH_SQL = f"SELECT report, rows, 'created' AS action FROM ({GOLD_CREATE_SQL}) g"
