@@ -7,10 +7,12 @@ optimizer does not inline them into one exponentially growing expression.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import DIGIT, WS, any_of, py_strip, title_case
+from larder.functions.text import DIGIT, WS, py_strip, title_case
 from larder.rules import DEFAULT_NAME_RULES, NUTRIENTS, UNIT_ALIASES, NameRules
 
 # Reject reasons, in the order their rules are tested.
@@ -28,13 +30,14 @@ def _name_stages(rules: NameRules):
     stage (as columns or as array elements) before the next, so no step's
     expression is inlined into the next one.
     """
-    prefix_re = any_of(rules.prefixes, anchored=True)
-    marker_re = any_of(rules.markers)
-    markers = F.array(*[F.lit(m) for m in rules.markers])
     measure = f"{WS}{DIGIT}+{WS}*(?:tbsp|tsp|cup|oz|ml|g|lb)"
-    phrase_re = any_of(rules.phrases)
-    opening_re = any_of(rules.openings, anchored=True)
-    unit_opening_re = any_of(rules.unit_openings, anchored=True)
+
+    # Literal tests run on the UTF-8 bytes (no regex, no string conversion).
+    def starts_with_any(n, texts):
+        return functools.reduce(lambda a, b: a | b, [n.startswith(t) for t in texts])
+
+    def contains_any(n, texts):
+        return functools.reduce(lambda a, b: a | b, [n.contains(t) for t in texts])
 
     def opening(f):  # steps 0 and 1
         raw = f["raw"]
@@ -45,12 +48,15 @@ def _name_stages(rules: NameRules):
 
     def prefix(f):  # step 2: the first matching noise prefix, once
         n = f["n"]
-        return {
-            "reason": f["reason"],
-            "n": F.when(n.rlike(prefix_re), py_strip(F.regexp_replace(n, F.lit(prefix_re), F.lit("")))).otherwise(n),
-        }
+        cut = None
+        for p in rules.prefixes:
+            rest = py_strip(F.substring(n, len(p) + 1, 1 << 30))
+            cut = F.when(n.startswith(p), rest) if cut is None else cut.when(n.startswith(p), rest)
+        return {"reason": f["reason"], "n": cut.otherwise(n)}
 
-    def cut_markers(f):  # step 3: cut at each marker in turn, guarded by one regex test
+    markers = F.array(*[F.lit(m) for m in rules.markers])
+
+    def cut_markers(f):  # step 3: cut at each marker in turn, guarded by byte tests
         n = f["n"]
         fold = F.aggregate(
             markers, n,
@@ -59,30 +65,43 @@ def _name_stages(rules: NameRules):
                 py_strip(F.call_function("substring_index", acc, m, F.lit(1))),
             ).otherwise(acc),
         )
-        return {"reason": f["reason"], "n": F.when(n.rlike(marker_re), fold).otherwise(n)}
+        return {"reason": f["reason"], "n": F.when(contains_any(n, rules.markers), fold).otherwise(n)}
+
+    leading_digit, spaced_slash = f"^{DIGIT}", f"{WS}/{WS}"
+    range_fragment, single_letter = f"^to{WS}+{DIGIT}", f"^[a-z]{WS}"
+    any_reject = "|".join(f"(?:{r})" for r in (leading_digit, spaced_slash, measure, range_fragment, single_letter))
 
     def reject(f):  # steps 4 to 11 on the cut text, then the '[' cut of step 12
         n = f["n"]
         reason = (
-            F.when(n.rlike(f"^{DIGIT}"), F.lit("leading_digit"))
-            .when(F.contains(n, F.lit("=")), F.lit("equals"))
-            .when(F.contains(n, F.lit("-or-")), F.lit("alternative"))
-            .when(n.rlike(f"{WS}/{WS}"), F.lit("spaced_slash"))
+            F.when(n.rlike(leading_digit), F.lit("leading_digit"))
+            .when(n.contains("="), F.lit("equals"))
+            .when(n.contains("-or-"), F.lit("alternative"))
+            .when(n.rlike(spaced_slash), F.lit("spaced_slash"))
             .when(n.rlike(measure), F.lit("embedded_measure"))
-            .when(n.rlike(opening_re), F.lit("noise_opening"))
-            .when(n.rlike(unit_opening_re), F.lit("unit_opening"))
-            .when(n.rlike(f"^to{WS}+{DIGIT}"), F.lit("range_fragment"))
-            .when(n.rlike(f"^[a-z]{WS}"), F.lit("single_letter"))
+            .when(starts_with_any(n, rules.openings), F.lit("noise_opening"))
+            .when(starts_with_any(n, rules.unit_openings), F.lit("unit_opening"))
+            .when(n.rlike(range_fragment), F.lit("range_fragment"))
+            .when(n.rlike(single_letter), F.lit("single_letter"))
         )
+        # One combined regex screens the name; the ordered tests run only
+        # when some test can fire.
+        screen = (n.contains("=") | n.contains("-or-") | starts_with_any(n, rules.openings)
+                  | starts_with_any(n, rules.unit_openings) | n.rlike(any_reject))
         # (?d): '.' and '$' treat only '\n' as a line end, as Python's re does.
         return {
-            "reason": F.coalesce(f["reason"], reason),
-            "n": py_strip(F.regexp_replace(n, F.lit("(?d)\\[.*"), F.lit(""))),
+            "reason": F.coalesce(f["reason"], F.when(screen, reason)),
+            "n": F.when(n.contains("["), py_strip(F.regexp_replace(n, F.lit("(?d)\\[.*"), F.lit("")))).otherwise(n),
         }
 
     def tidy(f):  # rest of step 12, stripping after each cut
-        n = py_strip(F.regexp_replace(f["n"], F.lit("(?d)\\)+$"), F.lit("")))
-        n = py_strip(F.regexp_replace(n, F.lit(f"(?d)-{WS}.*$"), F.lit("")))
+        n = f["n"]
+        n = F.when(n.contains(")"), py_strip(F.regexp_replace(n, F.lit("(?d)\\)+$"), F.lit("")))).otherwise(n)
+        return {"reason": f["reason"], "n": n}
+
+    def dash_space(f):
+        n = f["n"]
+        n = F.when(n.contains("-"), py_strip(F.regexp_replace(n, F.lit(f"(?d)-{WS}.*$"), F.lit("")))).otherwise(n)
         return {"reason": f["reason"], "n": n}
 
     def split_dash(f):
@@ -91,7 +110,9 @@ def _name_stages(rules: NameRules):
         return {"reason": f["reason"], "n": n}
 
     def trailing_measure(f):
-        n = py_strip(F.regexp_replace(f["n"], F.lit(f"(?d)-{DIGIT}+[a-z]*$"), F.lit("")))
+        n = f["n"]
+        n = F.when(n.contains("-"), py_strip(F.regexp_replace(n, F.lit(f"(?d)-{DIGIT}+[a-z]*$"), F.lit("")))
+                   ).otherwise(n)
         return {"reason": f["reason"], "n": n}
 
     def final(f):  # steps 13 and 14 on the tidied text
@@ -99,13 +120,13 @@ def _name_stages(rules: NameRules):
         length = F.length(n)
         reason = F.coalesce(
             f["reason"],
-            F.when(n.rlike(phrase_re), F.lit("noise_phrase"))
+            F.when(contains_any(n, rules.phrases), F.lit("noise_phrase"))
             .when(length < rules.min_length, F.lit("too_short"))
             .when(length > rules.max_length, F.lit("too_long")),
         )
         return {"reason": reason, "n": F.when(reason.isNull(), n)}
 
-    return [opening, prefix, cut_markers, reject, tidy, split_dash, trailing_measure, final]
+    return [opening, prefix, cut_markers, reject, tidy, dash_space, split_dash, trailing_measure, final]
 
 
 def clean_ingredient_names(
@@ -130,7 +151,40 @@ def clean_ingredient_names(
         out = stage(fields)
         df = df.withColumns({n_col: out["n"], r_col: out.get("reason", F.lit(None).cast("string"))})
         fields = {"n": F.col(n_col), "reason": F.col(r_col)}
-    return df.select(*cols, F.col(n_col).alias(name_col), F.col(r_col).alias(reason_col))
+    out = df.select(*cols, F.col(n_col).alias(name_col), F.col(r_col).alias(reason_col))
+    return fence(out)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Returns ``df`` unchanged behind a one-row-per-row generator.
+
+    A later filter on the cleaned columns would otherwise be pushed down
+    through the staged projections and rewritten into one expression that
+    repeats every earlier stage (exponential in the number of stages). A
+    filter cannot pass below a generator that produces the columns it reads.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def clean_ingredient_entries(
+    entries: DataFrame, key_cols: list[str], rules: NameRules = DEFAULT_NAME_RULES
+) -> DataFrame:
+    """The cleaned ingredient list in long form: one row per kept entry.
+
+    ``entries`` holds one row per ingredient entry with ``key_cols`` (the
+    owner of the list), ``pos`` (its place in the list), ``id``,
+    ``nameClean``, ``amount`` and ``unit``. Entries with a null or zero id and
+    rejected names are dropped; of several entries with one cleaned name the
+    first (lowest ``pos``) is kept. The rules run as whole-stage-generated
+    column expressions; the only shuffle groups (owner, name), which spreads
+    a very common name over all owners.
+    """
+    valid = entries.where(F.col("id").isNotNull() & (F.col("id") != 0))
+    named = clean_ingredient_names(valid, "nameClean", "name", "__reason").where(F.col("name").isNotNull())
+    first = named.groupBy(*key_cols, "name").agg(
+        F.min_by(F.struct("pos", "amount", normalize_unit(F.col("unit")).alias("unit")), F.col("pos")).alias("e"))
+    return first.select(*key_cols, F.col("e.pos").alias("pos"), "name", F.col("e.amount").alias("amount"),
+                        F.col("e.unit").alias("unit"))
 
 
 def with_clean_ingredients(

@@ -83,8 +83,11 @@ def latest_valid_versions(increment: DataFrame) -> DataFrame:
 
 
 def latest_conformed(increment: DataFrame) -> DataFrame:
-    """The conformed latest valid version of each recipe of the increment."""
-    return conform(latest_valid_versions(increment))
+    """The conformed latest valid version of each recipe of the increment.
+
+    The versions come out of an aggregate on recipe_id, so the ingredient
+    cleaning keyed by recipe_id reuses that partitioning."""
+    return conform(latest_valid_versions(increment), key="recipe_id")
 
 
 # -- dimensions ----------------------------------------------------------------

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.cleaning import (
+    clean_ingredient_entries,
     clean_ingredient_names,
     instructions_text as build_instructions_text,
     invalid_reason,
@@ -148,20 +149,56 @@ def quarantine_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def conform(bronze: DataFrame, keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+def ingredient_lists(rows: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Per key, the cleaned ingredient list (name, amount, unit) of its
+    ``extended_ingredients`` in entry order.
+
+    Entries are exploded and cleaned as generated column code, then grouped
+    back. Rows sharing a key must carry the same ingredient text. When
+    ``rows`` is already hash-partitioned by the key (as latest versions are
+    by recipe_id), neither grouping nor the join back needs a shuffle.
+    """
+    entries = rows.select(*key_cols, F.posexplode(decode_entries()).alias("pos", "e")).select(
+        *key_cols, "pos", "e.*")
+    long = clean_ingredient_entries(entries, key_cols)
+    return long.groupBy(*key_cols).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "name", "amount", "unit"))),
+                    lambda x: F.struct(x["name"].alias("name"), x["amount"].alias("amount"),
+                                       x["unit"].alias("unit"))).alias("ingredients"))
+
+
+INGREDIENTS_TYPE = "array<struct<name:string,amount:double,unit:string>>"
+
+
+def conform(bronze: DataFrame, keep: tuple[str, ...] = ("batch_id",), key: str | None = None) -> DataFrame:
     """Conformed form of every bronze row (valid or not), with ``reason``:
     stripped title, instructions text, rounded nutrients, tag arrays and the
-    cleaned ingredient list."""
-    df = with_validation(bronze).select(
-        "recipe_id", "loaded_at", *keep, "reason",
+    cleaned ingredient list.
+
+    ``key`` names a column unique per row by which ``bronze`` is already
+    partitioned (recipe_id for latest versions). Without it, rows are keyed
+    by recipe id and a digest of their ingredient text: copies share a key
+    and a list, and their entries combine map-side before the shuffle.
+    """
+    rows = with_validation(bronze)
+    if key is None:
+        rows = rows.withColumn("__ingredients_key", F.sha2(F.coalesce("extended_ingredients", F.lit("")), 256))
+        key_cols = ["recipe_id", "__ingredients_key"]
+    else:
+        key_cols = [key]
+    cols = ["recipe_id", "loaded_at", *keep, "reason"]
+    base = rows.select(
+        *[c for c in key_cols if c not in cols], *cols,
         py_strip(F.coalesce(F.col("title"), F.lit(""))).alias("title"),
         build_instructions_text(decode_groups()).alias("instructions_text"),
         *rounded_nutrients(),
         normalize_tags(F.col("cuisines"), lowercase=False).alias("cuisine_tags"),
         normalize_tags(F.col("diets"), lowercase=True).alias("diet_tags"),
-        decode_entries().alias("entries"),
     )
-    return with_clean_ingredients(df, "entries", "ingredients").drop("entries")
+    lists = ingredient_lists(rows, key_cols)
+    out = base.join(lists, key_cols, "left").withColumn(
+        "ingredients", F.coalesce("ingredients", F.array().cast(INGREDIENTS_TYPE)))
+    return out.drop(*[c for c in key_cols if c not in cols])
 
 
 SILVER_CONFORM_COLUMNS = (

@@ -60,7 +60,7 @@ def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, gua
             versions = versions.join(stored.withColumnRenamed("version", "stored"), "recipe_id", "left").where(
                 F.col("stored").isNull() | (F.col("version") > F.col("stored"))).drop("stored")
     versions = wh.scratch("latest_versions", versions)
-    latest = wh.scratch("latest_conformed", silver.conform(versions.drop("version")))
+    latest = wh.scratch("latest_conformed", silver.conform(versions.drop("version"), key="recipe_id"))
     upserted = latest.count()
     if guard_versions:
         stored = wh.read_optional("silver_versions")
