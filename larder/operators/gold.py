@@ -52,8 +52,9 @@ def recipe_region(recipe_cuisines: DataFrame, dim_cuisines: DataFrame) -> DataFr
 
 
 def region_totals(pairs: DataFrame) -> DataFrame:
-    """Distinct recipes per region over recipe_region pairs."""
-    return pairs.groupBy("region").agg(F.count_distinct("recipe_id").alias("total_recipes"))
+    """Distinct recipes per region over recipe_region pairs (the pairs are
+    distinct, so a partial-aggregated count is exact)."""
+    return pairs.groupBy("region").agg(F.count("*").alias("total_recipes"))
 
 
 def recipe_ingredient_names(recipe_ingredients: DataFrame, dim_ingredients: DataFrame) -> DataFrame:

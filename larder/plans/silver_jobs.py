@@ -28,16 +28,15 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _log(wh: Warehouse, stage: str, event: str, detail: str, count: int | None, when: datetime) -> None:
-    """Appends one event to the run log table of the warehouse (as part of
-    the next publish)."""
-    spark = wh.spark
-    row = spark.createDataFrame(
-        [(when, stage, event, detail, count)],
+def _log(wh: Warehouse, events: list[tuple], when: datetime) -> None:
+    """Appends (stage, event, detail, count) events to the warehouse's job
+    log, as part of the next publish."""
+    rows = wh.spark.createDataFrame(
+        [(when, *e) for e in events],
         "log_time timestamp, stage string, event string, detail string, count long",
     )
     old = wh.read_optional("job_log")
-    wh.stage("job_log", row if old is None else old.unionByName(row))
+    wh.stage("job_log", rows if old is None else old.unionByName(rows))
 
 
 def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False) -> dict:
@@ -53,13 +52,14 @@ def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, gua
         F.count_if(F.col("valid")).alias("rows_valid"),
         F.max("loaded_at").alias("new_mark"),
     ).first()
-    versions = model.latest_valid_versions(increment).withColumn("version", model.version_order())
+    versions = model.latest_valid_versions(increment)
     if guard_versions:
+        versions = versions.withColumn("version", model.version_order())
         stored = wh.read_optional("silver_versions")
         if stored is not None:
             versions = versions.join(stored.withColumnRenamed("version", "stored"), "recipe_id", "left").where(
                 F.col("stored").isNull() | (F.col("version") > F.col("stored"))).drop("stored")
-    versions = wh.scratch("latest_versions", versions)
+        versions = wh.scratch("latest_versions", versions)
     latest = wh.scratch("latest_conformed", silver.conform(versions.drop("version"), key="recipe_id"))
     upserted = latest.count()
     if guard_versions:
@@ -115,8 +115,8 @@ def silver_sync_job(wh: Warehouse, run_time: datetime | None = None, upto: datet
     if upto is not None:
         increment = increment.where(F.col("loaded_at") <= F.lit(upto))
     counts = merge_increment(wh, increment, run_time)
-    _log(wh, "silver", "processed", f"rows_valid={counts['rows_valid']}", counts["rows_valid"], run_time)
-    _log(wh, "silver", "skipped", f"rows_skipped={counts['rows_skipped']}", counts["rows_skipped"], run_time)
+    _log(wh, [("silver", "processed", f"rows_read={counts['rows_read']}", counts["rows_valid"]),
+              ("silver", "skipped", f"rows_read={counts['rows_read']}", counts["rows_skipped"])], run_time)
     wh.publish()
     # The mark moves only after the merge is visible.
     new_state = model.watermark_advance(sync_state, increment, pipeline)
