@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.sources.warehouse import shared_dir
+
 PAIR_SCHEMA = "item_a long, item_b long, groups long"
 
 
@@ -126,7 +128,10 @@ def cooccurrence(
     index = items.withColumn("tile", F.pmod(F.xxhash64("item"), F.lit(n_tiles)).cast("int"))
     index = index.withColumn(
         "pos", (F.row_number().over(Window.partitionBy("tile").orderBy("item")) - 1).cast("long")
-    ).persist()
+    )
+    # The item index is read three times; a reliable checkpoint computes it once.
+    shared_dir(spark)
+    index = index.checkpoint(eager=True)
     tile_sizes = {r["tile"]: r["n"] for r in index.groupBy("tile").agg(F.count("*").alias("n")).collect()}
     tile_sizes.update({t: tile_sizes.get(t, 1) for t in range(n_tiles)})
 

@@ -2,8 +2,9 @@
 
 All reports are region-, diet- or nutrient-level aggregates. The heavy input
 is ``recipe_ingredients`` (the largest table, with one very common ingredient);
-it is reduced to distinct (recipe, name) pairs and aggregated with map-side
-partial counts, so a hot ingredient never lands in one task. Rankings use
+it is reduced to distinct (recipe, name) pairs, removing repeats map-side
+before the first shuffle, and aggregated with map-side partial counts, so
+neither a hot ingredient nor a heavily repeated recipe lands in one task. Rankings use
 ``row_number`` followed by a filter, which Spark turns into a per-partition
 ``WindowGroupLimit`` before the shuffle.
 """
@@ -46,7 +47,6 @@ def recipe_region(recipe_cuisines: DataFrame, dim_cuisines: DataFrame) -> DataFr
         recipe_cuisines.select("recipe_id", "cuisine_id")
         .join(regions, "cuisine_id")
         .select("recipe_id", "region")
-        .repartition("recipe_id")
         .dropDuplicates(["recipe_id", "region"])
     )
 
@@ -63,7 +63,6 @@ def recipe_ingredient_names(recipe_ingredients: DataFrame, dim_ingredients: Data
         recipe_ingredients.select("recipe_id", "ingredient_id")
         .join(dim_ingredients.select("ingredient_id", "ingredient_name"), "ingredient_id")
         .select("recipe_id", "ingredient_name")
-        .repartition("recipe_id")
         .dropDuplicates(["recipe_id", "ingredient_name"])
     )
 

@@ -19,6 +19,7 @@ from larder.operators.silver import VERSION_COLUMNS, conform, with_validation
 from larder.rules import CUISINE_REGION, NUTRIENTS, SILVER_PIPELINE
 from larder.sources.schemas import SILVER_DECIMAL
 from larder.sources.tables import bounded_broadcast
+from larder.sources.warehouse import shared_dir
 
 # A dimension of this size or less is broadcast to the joins that use it.
 DIMENSION_BROADCAST_ROWS = 250_000
@@ -111,11 +112,13 @@ def dense_index(df: DataFrame, order_col: str, start: int) -> DataFrame:
     """Numbers the rows of ``df`` by ``order_col`` (start, start + 1, ...)
     without moving them to one task: a distributed sort, per-partition counts
     (one small row per partition) and per-partition offsets."""
-    spark = df.sparkSession
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(order_col).withColumn("__pid", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()
     )
-    ordered = ordered.persist()
+    # A reliable checkpoint fixes the partitioning and numbering that the
+    # offsets refer to, even when executors are lost and tasks rerun.
+    ordered = ordered.checkpoint(eager=True)
     counts = sorted((r["__pid"], r["n"]) for r in ordered.groupBy("__pid").agg(F.count("*").alias("n")).collect())
     offsets, total = {}, start
     for pid, n in counts:
