@@ -142,8 +142,7 @@ def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: date
     appended = wh.stage_append("bronze_recipes", new.select(
         *[c for c in BRONZE_COLUMNS if c != "loaded_at"], F.lit(run_time).cast("timestamp").alias("loaded_at")))
     completed = completed_axes_update(frames["pages"], new, wh.read_optional("completed_axes"))
-    old_completed = wh.read_optional("completed_axes")
-    wh.stage("completed_axes", completed if old_completed is None else old_completed.unionByName(completed))
+    wh.stage_append("completed_axes", completed)
     finish = ledger_rows(frames["outcomes"], att, new).select(
         "batch_id", F.col("first_fetch").alias("started_at"), F.col("last_fetch").alias("finished_at"),
         "status", "rows_written")
@@ -153,8 +152,7 @@ def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: date
     log = wh.spark.createDataFrame(
         [(run_time, "bronze", "rows_written", None, written), (run_time, "bronze", "results_without_id", None, dropped)],
         "log_time timestamp, stage string, event string, detail string, count long")
-    old_log = wh.read_optional("job_log")
-    wh.stage("job_log", log if old_log is None else old_log.unionByName(log))
+    wh.stage_append("job_log", log)
     wh.publish()
     return {"appended": appended, "rows_written": written, "dropped": dropped}
 

@@ -37,8 +37,7 @@ def _build(wh: Warehouse) -> dict[str, int]:
 def _log(wh: Warehouse, counts: dict[str, int], action: str, when: datetime) -> None:
     rows = [(when, "gold", action, name, n) for name, n in sorted(counts.items())]
     log = wh.spark.createDataFrame(rows, "log_time timestamp, stage string, event string, detail string, count long")
-    old = wh.read_optional("job_log")
-    wh.stage("job_log", log if old is None else old.unionByName(log))
+    wh.stage_append("job_log", log)
 
 
 def gold_create_job(wh: Warehouse) -> dict[str, int]:

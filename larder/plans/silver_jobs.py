@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from larder.operators import model, silver
 from larder.rules import SILVER_PIPELINE
 from larder.sources.tables import Tables
-from larder.sources.warehouse import Warehouse
+from larder.sources.warehouse import Warehouse, bucket_of
+
+# Hash buckets of the recipe-keyed silver tables; a merge rewrites only the
+# buckets its increment touches. Size it so a bucket holds a few hundred MB.
+RECIPE_BUCKETS = 64
 
 SUMMARY_SCHEMA = "rows_read long, rows_valid long, rows_skipped long, recipes_upserted long, new_mark timestamp"
 
@@ -35,11 +39,11 @@ def _log(wh: Warehouse, events: list[tuple], when: datetime) -> None:
         [(when, *e) for e in events],
         "log_time timestamp, stage string, event string, detail string, count long",
     )
-    old = wh.read_optional("job_log")
-    wh.stage("job_log", rows if old is None else old.unionByName(rows))
+    wh.stage_append("job_log", rows)
 
 
-def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False) -> dict:
+def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False,
+                    n_buckets: int = RECIPE_BUCKETS) -> dict:
     """Conforms ``increment`` and merges it into the silver tables of ``wh``;
     stages (does not publish) every changed table. Returns the counts.
 
@@ -77,22 +81,31 @@ def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, gua
         "dim_ingredients",
         model.dim_upsert(wh.read("dim_ingredients"), model.new_ingredient_names(latest),
                          "ingredient_id", "ingredient_name"))
+    # Only the buckets holding touched recipes are read and rewritten; the
+    # bucket list has at most n_buckets entries.
     touched = latest.select("recipe_id")
-    wh.stage("silver_recipes", model.recipe_upsert(wh.read("silver_recipes"), latest, run_time))
-    wh.stage("recipe_cuisines", model.bridge_replace(
-        wh.read("recipe_cuisines"), touched, model.cuisine_bridge(latest, dim_cuisines)))
-    wh.stage("recipe_diets", model.bridge_replace(
-        wh.read("recipe_diets"), touched, model.diet_bridge(latest, dim_diets)))
-    wh.stage("recipe_ingredients", model.bridge_replace(
-        wh.read("recipe_ingredients"), touched, model.ingredient_bridge(latest, dim_ingredients)))
-
-    # Invalid rows go to quarantine once, however often the increment is replayed.
+    buckets = {r[0] for r in touched.select(bucket_of("recipe_id", n_buckets)).distinct().collect()}
+
+    def merge(name: str, build) -> None:
+        if buckets:
+            old = wh.read_buckets(name, "recipe_id", n_buckets, buckets)
+            wh.stage_buckets(name, build(old), "recipe_id", n_buckets, buckets)
+
+    merge("silver_recipes", lambda old: model.recipe_upsert(old, latest, run_time))
+    merge("recipe_cuisines", lambda old: model.bridge_replace(
+        old, touched, model.cuisine_bridge(latest, dim_cuisines)))
+    merge("recipe_diets", lambda old: model.bridge_replace(old, touched, model.diet_bridge(latest, dim_diets)))
+    merge("recipe_ingredients", lambda old: model.bridge_replace(
+        old, touched, model.ingredient_bridge(latest, dim_ingredients)))
+
+    # Invalid rows go to the insert-only quarantine once, however often the
+    # increment is replayed.
     invalid = silver.quarantine(increment)
     old_q = wh.read_optional("quarantine")
     if old_q is not None:
         key = ["recipe_id", "batch_id", "loaded_at", "reason"]
-        invalid = old_q.unionByName(invalid.join(old_q.select(*key).distinct(), key, "left_anti"))
-    wh.stage("quarantine", invalid)
+        invalid = invalid.join(old_q.select(*key).distinct(), key, "left_anti")
+    wh.stage_append("quarantine", invalid)
     return {
         "rows_read": int(stats["rows_read"]),
         "rows_valid": int(stats["rows_valid"]),

@@ -3,23 +3,34 @@
 Plain Parquet has no MERGE or DELETE and a path cannot be overwritten while it
 is being read. Jobs therefore write every changed table to a new version
 folder and then *publish*: one small file appended to ``_catalog`` names the
-new versions of all tables of the run at once. Readers take, per table, the
-entry of the highest published version, so they see either the old or the new
-set of tables, never a partial one. Nothing is ever deleted; one writer at a
-time is assumed. Insert-only tables (bronze) publish *append* parts: a read
-takes the latest full version plus every part appended after it.
-
-Tables that were never published can fall back to a seed folder of
-``<name>.parquet`` files, which is how a warehouse starts from existing data.
+new versions of all tables of the run at once. Readers resolve each table from
+the catalog, so they see either the old or the new set of tables, never a
+partial one. Nothing is ever deleted; one writer at a time is assumed.
+
+A catalog entry is one of:
+
+* ``replace``: the whole table;
+* ``append``: more rows for an insert-only table (bronze);
+* ``buckets``: the complete rows of some hash buckets of a table keyed by one
+  column (the silver recipe tables, keyed by recipe_id), written partitioned
+  by bucket. A merge rewrites only the buckets its increment touches.
+
+A table reads as every entry's rows minus the buckets that a later
+``buckets`` entry supersedes; partition pruning keeps reads of bucketed
+entries to the buckets still visible. Tables that were never published fall
+back to a seed folder of ``<name>.parquet`` files, which is how a warehouse
+starts from existing data.
 """
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +44,8 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("mode", T.StringType()),
 ])
 
+BUCKET_COLUMN = "bucket"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -54,6 +67,31 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def bucket_of(key: Column | str, n_buckets: int) -> Column:
+    """The hash bucket (0 .. n_buckets - 1) of a key column."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+
+
+@dataclass(frozen=True)
+class Entry:
+    version: int
+    path: str
+    kind: str                      # replace, append or buckets
+    key: str | None = None         # bucket key column (buckets entries)
+    n_buckets: int | None = None
+    buckets: frozenset = frozenset()
+
+    @staticmethod
+    def parse(version: int, path: str, mode: str | None) -> "Entry":
+        mode = mode or "replace"
+        if mode.startswith("buckets:"):
+            _, key, n, listed = mode.split(":", 3)
+            return Entry(version, path, "buckets", key, int(n),
+                         frozenset(int(b) for b in listed.split(",") if b))
+        return Entry(version, path, mode)
+
+
 class Warehouse:
     """Versioned tables under ``root``; unpublished tables read from ``seed``."""
 
@@ -70,7 +108,7 @@ class Warehouse:
         """A new, empty warehouse inside the shared checkpoint folder."""
         return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed)
 
-    # -- reading -------------------------------------------------------------
+    # -- catalog -------------------------------------------------------------
     def _catalog(self) -> list[tuple]:
         """(version, table, path, mode) rows of the catalog. Read once per
         instance; this instance's own publishes are added as they happen."""
@@ -85,21 +123,27 @@ class Warehouse:
                 self._catalog_rows = []
         return self._catalog_rows
 
-    def published(self) -> dict[str, tuple[str | None, list[str]]]:
-        """Per published table: the latest full version's path (None when the
-        table only has appended parts on top of its seed) and the parts
-        appended after it."""
-        out: dict[str, tuple[str | None, list[str]]] = {}
-        for version, table, path, mode in sorted(self._catalog(), key=lambda r: (r[1], r[0], r[2])):
-            base, parts = out.get(table, (None, []))
-            out[table] = (path, []) if mode == "replace" else (base, parts + [path])
+    def entries(self, name: str) -> list[Entry]:
+        """The table's catalog entries from its last whole-table replace on,
+        oldest first."""
+        rows = sorted((r for r in self._catalog() if r[1] == name), key=lambda r: (r[0], r[2]))
+        out: list[Entry] = []
+        for version, _, path, mode in rows:
+            entry = Entry.parse(version, path, mode)
+            if entry.kind == "replace":
+                out = []
+            out.append(entry)
         return out
 
+    def published(self) -> dict[str, list[Entry]]:
+        """Per published table, its current catalog entries."""
+        return {name: self.entries(name) for name in sorted({r[1] for r in self._catalog()})}
+
     def version(self) -> int:
         return max((r[0] for r in self._catalog()), default=0)
 
     def exists(self, name: str) -> bool:
-        return name in self.published() or self._seed_exists(name)
+        return bool(self.entries(name)) or self._seed_exists(name)
 
     def _seed_exists(self, name: str) -> bool:
         if not self.seed:
@@ -112,24 +156,64 @@ class Warehouse:
                 self._seeds[name] = False
         return self._seeds[name]
 
-    def _paths(self, name: str) -> list[str] | None:
-        base, parts = self.published().get(name, (None, []))
-        if base is None:
+    # -- reading -------------------------------------------------------------
+    def _frames(self, name: str, only: set[int] | None = None) -> list[DataFrame] | None:
+        """One DataFrame per entry holding visible rows; ``only`` keeps just
+        those buckets."""
+        entries = self.entries(name)
+        if not entries or entries[0].kind != "replace":
             if self._seed_exists(name):
-                base = table_path(self.seed, name)
-            elif not parts:
+                entries = [Entry(0, table_path(self.seed, name), "replace")] + entries
+            elif not entries:
                 return None
-        return ([base] if base else []) + parts
+        bucketed = [e for e in entries if e.kind == "buckets"]
+        if only is not None and not bucketed:
+            raise ValueError(f"table {name} has no bucketed versions")
+        key, n = (bucketed[0].key, bucketed[0].n_buckets) if bucketed else (None, None)
+        frames = []
+        for i, e in enumerate(entries):
+            superseded = set().union(*[x.buckets for x in entries[i + 1:] if x.kind == "buckets"])
+            df = self.spark.read.parquet(e.path)
+            if e.kind == "buckets":
+                visible = set(e.buckets) - superseded
+                if only is not None:
+                    visible &= only
+                if visible:
+                    frames.append(df.where(F.col(BUCKET_COLUMN).isin(sorted(visible))).drop(BUCKET_COLUMN))
+                continue
+            if key is None:
+                frames.append(df)
+                continue
+            visible = set(range(n)) - superseded
+            if only is not None:
+                visible &= only
+            if visible == set(range(n)):
+                frames.append(df)
+            elif visible:
+                frames.append(df.where(bucket_of(key, n).isin(sorted(visible))))
+        return frames
 
     def read(self, name: str) -> DataFrame:
-        paths = self._paths(name)
-        if paths is None:
+        df = self.read_optional(name)
+        if df is None:
             raise KeyError(f"table {name} is neither published in {self.root} nor seeded")
-        return self.spark.read.parquet(*paths)
+        return df
 
     def read_optional(self, name: str) -> DataFrame | None:
-        paths = self._paths(name)
-        return None if paths is None else self.spark.read.parquet(*paths)
+        frames = self._frames(name)
+        if not frames:
+            return None
+        return functools.reduce(lambda a, b: a.unionByName(b), frames)
+
+    def read_buckets(self, name: str, key: str, n_buckets: int, buckets: set[int]) -> DataFrame:
+        """The current rows of ``buckets`` of table ``name`` keyed by ``key``."""
+        if any(e.kind == "buckets" for e in self.entries(name)):
+            frames = self._frames(name, only=set(buckets))
+        else:
+            frames = [f.where(bucket_of(key, n_buckets).isin(sorted(buckets))) for f in self._frames(name) or []]
+        if not frames:
+            return self.read(name).limit(0)
+        return functools.reduce(lambda a, b: a.unionByName(b), frames)
 
     # -- writing -------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -151,6 +235,17 @@ class Warehouse:
         self._staged[f"{name}\x00{path}"] = (path, "append")
         return self.spark.read.parquet(path)
 
+    def stage_buckets(self, name: str, df: DataFrame, key: str, n_buckets: int, buckets: set[int]) -> None:
+        """Writes the complete new rows of ``buckets`` of table ``name``
+        (keyed by ``key``), partitioned by bucket; with the next publish they
+        replace those buckets and leave every other bucket as it was."""
+        path = f"{self.root}/{name}/buckets-{new_run_id()}"
+        (df.withColumn(BUCKET_COLUMN, bucket_of(key, n_buckets))
+           .repartition(BUCKET_COLUMN)
+           .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
+        listed = ",".join(str(b) for b in sorted(buckets))
+        self._staged[f"{name}\x00{path}"] = (path, f"buckets:{key}:{n_buckets}:{listed}")
+
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
         """Writes an intermediate result of this run (never published) and
         returns it read back, cutting the lineage of long jobs."""

@@ -122,3 +122,30 @@ def test_quarantine_is_written_once(spark, synced):
         Tables(spark, data_dir(FOLDER)).bronze_recipes,
         model.read_mark(Tables(spark, data_dir(FOLDER)).sync_state))).count()
     assert n == expected
+
+
+def test_bucket_versions_replace_only_their_buckets(spark):
+    from larder.sources.warehouse import bucket_of
+
+    wh = Warehouse.fresh(spark, name="buckets")
+    base = spark.range(100).select(F.col("id").alias("recipe_id"), F.lit("old").alias("v"))
+    wh.stage("t", base)
+    wh.publish()
+    n = 8
+    touched = {r[0] for r in spark.createDataFrame([(3,), (42,)], "recipe_id long")
+               .select(bucket_of("recipe_id", n)).distinct().collect()}
+    old = wh.read_buckets("t", "recipe_id", n, touched)
+    assert {r.recipe_id for r in old.collect()} == {
+        i for i in range(100) if i in {r.recipe_id for r in base.where(bucket_of("recipe_id", n).isin(sorted(touched)))
+                                       .collect()}}
+    new = old.where(~F.col("recipe_id").isin(3, 42)).unionByName(
+        spark.createDataFrame([(3, "new"), (42, "new"), (1000, "new")], "recipe_id long, v string")
+        .where(bucket_of("recipe_id", n).isin(sorted(touched))))
+    wh.stage_buckets("t", new, "recipe_id", n, touched)
+    assert Warehouse(spark, wh.root).read("t").count() == 100  # not yet published
+    wh.publish()
+    rows = {r.recipe_id: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
+    assert rows[3] == "new" and rows[42] == "new" and rows[0] == "old"
+    assert len([k for k in rows if k < 100]) == 100
+    mode = [m for _, t, _, m in Warehouse(spark, wh.root)._catalog() if t == "t"][-1]
+    assert mode.startswith("buckets:recipe_id:8:")
