@@ -147,5 +147,5 @@ def test_bucket_versions_replace_only_their_buckets(spark):
     rows = {r.recipe_id: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
     assert rows[3] == "new" and rows[42] == "new" and rows[0] == "old"
     assert len([k for k in rows if k < 100]) == 100
-    mode = [m for _, t, _, m in Warehouse(spark, wh.root)._catalog() if t == "t"][-1]
-    assert mode.startswith("buckets:recipe_id:8:")
+    latest = Warehouse(spark, wh.root).entries("t")[-1]
+    assert latest.kind == "buckets" and latest.key == "recipe_id" and latest.buckets == frozenset(touched)
