@@ -21,10 +21,6 @@ from larder.rules import SILVER_PIPELINE
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse, bucket_of
 
-# Hash buckets of the recipe-keyed silver tables; a merge rewrites only the
-# buckets its increment touches. Size it so a bucket holds a few hundred MB.
-RECIPE_BUCKETS = 64
-
 SUMMARY_SCHEMA = "rows_read long, rows_valid long, rows_skipped long, recipes_upserted long, new_mark timestamp"
 
 
@@ -42,8 +38,7 @@ def _log(wh: Warehouse, events: list[tuple], when: datetime) -> None:
     wh.stage_append("job_log", rows)
 
 
-def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False,
-                    n_buckets: int = RECIPE_BUCKETS) -> dict:
+def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False) -> dict:
     """Conforms ``increment`` and merges it into the silver tables of ``wh``;
     stages (does not publish) every changed table. Returns the counts.
 
@@ -84,12 +79,13 @@ def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, gua
     # Only the buckets holding touched recipes are read and rewritten; the
     # bucket list has at most n_buckets entries.
     touched = latest.select("recipe_id")
-    buckets = {r[0] for r in touched.select(bucket_of("recipe_id", n_buckets)).distinct().collect()}
 
     def merge(name: str, build) -> None:
+        n = wh.bucket_count(name)
+        buckets = {r[0] for r in touched.select(bucket_of("recipe_id", n)).distinct().collect()}
         if buckets:
-            old = wh.read_buckets(name, "recipe_id", n_buckets, buckets)
-            wh.stage_buckets(name, build(old), "recipe_id", n_buckets, buckets)
+            old = wh.read_buckets(name, "recipe_id", n, buckets)
+            wh.stage_buckets(name, build(old), "recipe_id", n, buckets)
 
     merge("silver_recipes", lambda old: model.recipe_upsert(old, latest, run_time))
     merge("recipe_cuisines", lambda old: model.bridge_replace(

@@ -93,20 +93,27 @@ class Entry:
 
 
 class Warehouse:
-    """Versioned tables under ``root``; unpublished tables read from ``seed``."""
+    """Versioned tables under ``root``; unpublished tables read from ``seed``.
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    ``buckets`` is the bucket count given to a keyed table the first time it
+    is written by buckets; size it so one bucket holds a few hundred MB (a
+    few thousand for very large tables). A table keeps its count afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self.buckets = buckets
         self._staged: dict[str, tuple[str, str]] = {}
         self._catalog_rows: list[tuple] | None = None
         self._seeds: dict[str, bool] = {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse") -> "Warehouse":
+    def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse",
+              buckets: int = 16) -> "Warehouse":
         """A new, empty warehouse inside the shared checkpoint folder."""
-        return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed)
+        return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed, buckets)
 
     # -- catalog -------------------------------------------------------------
     def _catalog(self) -> list[tuple]:
@@ -135,6 +142,14 @@ class Warehouse:
             out.append(entry)
         return out
 
+    def bucket_count(self, name: str) -> int:
+        """The bucket count of table ``name``: the one it was written with,
+        else the warehouse default."""
+        for e in self.entries(name):
+            if e.kind == "buckets":
+                return e.n_buckets
+        return self.buckets
+
     def published(self) -> dict[str, list[Entry]]:
         """Per published table, its current catalog entries."""
         return {name: self.entries(name) for name in sorted({r[1] for r in self._catalog()})}
