@@ -21,6 +21,9 @@ from larder.rules import SILVER_PIPELINE
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse, bucket_of
 
+# Silver tables keyed by recipe_id and stored in hash buckets.
+BUCKETED_TABLES = ("silver_recipes", "recipe_cuisines", "recipe_diets", "recipe_ingredients")
+
 SUMMARY_SCHEMA = "rows_read long, rows_valid long, rows_skipped long, recipes_upserted long, new_mark timestamp"
 
 
@@ -118,6 +121,8 @@ def silver_sync_job(wh: Warehouse, run_time: datetime | None = None, upto: datet
     loaded_at read. A replay after a crash between the two publishes merges
     the same rows again and yields the same tables."""
     run_time = run_time or _now()
+    if any([wh.compact(name, "recipe_id") for name in BUCKETED_TABLES]):
+        wh.publish()
     sync_state = wh.read("sync_state")
     mark = model.read_mark(sync_state, pipeline)
     increment = model.incremental_scan(wh.read("bronze_recipes"), mark)

@@ -13,7 +13,8 @@ A catalog entry is one of:
 * ``append``: more rows for an insert-only table (bronze);
 * ``buckets``: the complete rows of some hash buckets of a table keyed by one
   column (the silver recipe tables, keyed by recipe_id), written partitioned
-  by bucket. A merge rewrites only the buckets its increment touches.
+  by bucket. A merge rewrites only the buckets its increment touches;
+* ``rebucket``: the whole table, partitioned by bucket (a compaction).
 
 A table reads as every entry's rows minus the buckets that a later
 ``buckets`` entry supersedes; partition pruning keeps reads of bucketed
@@ -89,6 +90,9 @@ class Entry:
             _, key, n, listed = mode.split(":", 3)
             return Entry(version, path, "buckets", key, int(n),
                          frozenset(int(b) for b in listed.split(",") if b))
+        if mode.startswith("rebucket:"):
+            _, key, n = mode.split(":", 2)
+            return Entry(version, path, "replace", key, int(n), frozenset(range(int(n))))
         return Entry(version, path, mode)
 
 
@@ -146,7 +150,7 @@ class Warehouse:
         """The bucket count of table ``name``: the one it was written with,
         else the warehouse default."""
         for e in self.entries(name):
-            if e.kind == "buckets":
+            if e.n_buckets:
                 return e.n_buckets
         return self.buckets
 
@@ -181,7 +185,7 @@ class Warehouse:
                 entries = [Entry(0, table_path(self.seed, name), "replace")] + entries
             elif not entries:
                 return None
-        bucketed = [e for e in entries if e.kind == "buckets"]
+        bucketed = [e for e in entries if e.n_buckets]
         if only is not None and not bucketed:
             raise ValueError(f"table {name} has no bucketed versions")
         key, n = (bucketed[0].key, bucketed[0].n_buckets) if bucketed else (None, None)
@@ -189,7 +193,7 @@ class Warehouse:
         for i, e in enumerate(entries):
             superseded = set().union(*[x.buckets for x in entries[i + 1:] if x.kind == "buckets"])
             df = self.spark.read.parquet(e.path)
-            if e.kind == "buckets":
+            if e.n_buckets:  # stored partitioned by bucket: prune directories
                 visible = set(e.buckets) - superseded
                 if only is not None:
                     visible &= only
@@ -222,7 +226,7 @@ class Warehouse:
 
     def read_buckets(self, name: str, key: str, n_buckets: int, buckets: set[int]) -> DataFrame:
         """The current rows of ``buckets`` of table ``name`` keyed by ``key``."""
-        if any(e.kind == "buckets" for e in self.entries(name)):
+        if any(e.n_buckets for e in self.entries(name)):
             frames = self._frames(name, only=set(buckets))
         else:
             frames = [f.where(bucket_of(key, n_buckets).isin(sorted(buckets))) for f in self._frames(name) or []]
@@ -255,11 +259,29 @@ class Warehouse:
         (keyed by ``key``), partitioned by bucket; with the next publish they
         replace those buckets and leave every other bucket as it was."""
         path = f"{self.root}/{name}/buckets-{new_run_id()}"
+        self._write_buckets(df, key, n_buckets, path)
+        listed = ",".join(str(b) for b in sorted(buckets))
+        self._staged[f"{name}\x00{path}"] = (path, f"buckets:{key}:{n_buckets}:{listed}")
+
+    def compact(self, name: str, key: str, max_entries: int = 24) -> bool:
+        """Stages table ``name`` (keyed by ``key``) as one complete set of
+        buckets when more than ``max_entries`` entries build it; reads then
+        touch one version per bucket again. Returns whether it did."""
+        if len(self.entries(name)) <= max_entries:
+            return False
+        n = self.bucket_count(name)
+        path = f"{self.root}/{name}/v-{new_run_id()}"
+        self._write_buckets(self.read(name), key, n, path)
+        self._staged[name] = (path, f"rebucket:{key}:{n}")
+        return True
+
+    @staticmethod
+    def _write_buckets(df: DataFrame, key: str, n_buckets: int, path: str) -> None:
+        # One task per bucket, so each bucket is one file set rather than
+        # one file per input task.
         (df.withColumn(BUCKET_COLUMN, bucket_of(key, n_buckets))
            .repartition(BUCKET_COLUMN)
            .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
-        listed = ",".join(str(b) for b in sorted(buckets))
-        self._staged[f"{name}\x00{path}"] = (path, f"buckets:{key}:{n_buckets}:{listed}")
 
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
         """Writes an intermediate result of this run (never published) and

@@ -149,3 +149,25 @@ def test_bucket_versions_replace_only_their_buckets(spark):
     assert len([k for k in rows if k < 100]) == 100
     latest = Warehouse(spark, wh.root).entries("t")[-1]
     assert latest.kind == "buckets" and latest.key == "recipe_id" and latest.buckets == frozenset(touched)
+
+
+def test_compaction_keeps_the_rows(spark):
+    wh = Warehouse.fresh(spark, name="compact", buckets=4)
+    wh.stage("t", spark.range(50).select(F.col("id").alias("recipe_id"), F.lit(0).alias("v")))
+    wh.publish()
+    for i in range(5):
+        old = wh.read_buckets("t", "recipe_id", 4, {i % 4})
+        wh.stage_buckets("t", old.withColumn("v", F.lit(i + 1)), "recipe_id", 4, {i % 4})
+        wh.publish()
+    before = sorted(map(tuple, wh.read("t").collect()))
+    assert wh.compact("t", "recipe_id", max_entries=3)
+    wh.publish()
+    reader = Warehouse(spark, wh.root)
+    assert sorted(map(tuple, reader.read("t").collect())) == before
+    assert len(reader.entries("t")) == 1 and reader.bucket_count("t") == 4
+    assert not wh.compact("t", "recipe_id", max_entries=3)
+    old = wh.read_buckets("t", "recipe_id", 4, {1})
+    wh.stage_buckets("t", old.withColumn("v", F.lit(9)), "recipe_id", 4, {1})
+    wh.publish()
+    after = {r.recipe_id: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
+    assert len(after) == 50 and {v for k, v in after.items() if k in {r.recipe_id for r in old.collect()}} == {9}
