@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from larder.operators import bronze, crawl
 from larder.plans.bronze_jobs import bronze_ingest_job
-from larder.plans.silver_jobs import merge_increment
+from larder.plans.silver_jobs import BUCKETED_TABLES, merge_increment
 from larder.operators import model
 from larder.rules import SILVER_PIPELINE
 from larder.sources.schemas import BRONZE_RECIPES, SEARCH_RESPONSES
@@ -140,6 +140,8 @@ def silver_stream_job(spark: SparkSession, folder: str, wh: Warehouse,
     def each(batch: DataFrame, batch_id: int) -> None:
         from datetime import datetime, timezone
 
+        if any([wh.compact(name, "recipe_id") for name in BUCKETED_TABLES]):
+            wh.publish()
         counts = merge_increment(wh, batch, datetime.now(timezone.utc), guard_versions=True)
         wh.publish()
         state = wh.read("sync_state")
