@@ -79,10 +79,12 @@ def attempts(search_responses: DataFrame) -> DataFrame:
         "attempt_id", *PAGE_KEY, "attempt", "http_status", "fetched_at",
         F.col("b.code").alias("code"),
         F.size(F.col("b.results")).alias("n_results"),
+        F.size(F.filter(F.col("b.results"), lambda r: r.isNull() | r["id"].isNull())).alias("n_without_id"),
         F.col("b.totalResults").alias("total_results"),
     )
     return narrow.dropDuplicates(["attempt_id"]).withColumn(
-        "n_results", F.when(F.col("n_results") >= 0, F.col("n_results")))
+        "n_results", F.when(F.col("n_results") >= 0, F.col("n_results"))).withColumn(
+        "n_without_id", F.when(F.col("n_results") >= 0, F.col("n_without_id")))
 
 
 def attempt_class(http_status: F.Column, code: F.Column) -> F.Column:
@@ -102,7 +104,7 @@ def page_outcomes(attempt_rows: DataFrame) -> DataFrame:
     """One outcome per page from its final (highest-numbered) attempt:
     quota (402), api_error (200 with a body code other than 200), exhausted
     (no response, 429 or another non-200 status) or ok."""
-    final = F.max_by(F.struct("http_status", "code", "n_results", "fetched_at", "attempt"), "attempt")
+    final = F.max_by(F.struct("http_status", "code", "n_results", "n_without_id", "fetched_at", "attempt"), "attempt")
     pages = attempt_rows.groupBy(*PAGE_KEY).agg(
         final.alias("f"), F.count_distinct("attempt").cast("int").alias("attempts"))
     status, code = F.col("f.http_status"), F.col("f.code")
@@ -117,6 +119,7 @@ def page_outcomes(attempt_rows: DataFrame) -> DataFrame:
         F.when(outcome == "ok", F.coalesce(F.col("f.n_results"), F.lit(0))).otherwise(0).cast("int").alias("results"),
         F.col("f.fetched_at").alias("final_fetched_at"),
         F.col("f.attempt").alias("final_attempt"),
+        F.coalesce(F.col("f.n_without_id"), F.lit(0)).alias("without_id"),
         F.col("f.n_results").isNotNull().alias("has_results"),
     )
 

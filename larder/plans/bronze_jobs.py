@@ -55,14 +55,16 @@ def counted_pages(outcomes: DataFrame, completed_axes: DataFrame | None) -> Data
 
 
 def ingest_frames(search_responses: DataFrame, bronze_recipes: DataFrame,
-                  completed_axes: DataFrame | None) -> dict[str, DataFrame]:
+                  completed_axes: DataFrame | None, attempt_rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """The new bronze rows (first sightings absent from bronze) and the
-    frames the bookkeeping needs. Nothing is written."""
-    outcomes = crawl.page_outcomes(crawl.attempts(search_responses))
+    frames the bookkeeping needs. Nothing is written; ``attempt_rows`` may
+    pass the narrow attempt rows already materialized."""
+    if attempt_rows is None:
+        attempt_rows = crawl.attempts(search_responses)
+    outcomes = crawl.page_outcomes(attempt_rows)
     pages = counted_pages(outcomes, completed_axes)
     final = pages.select(*crawl.PAGE_KEY, F.col("final_attempt").alias("attempt"))
     rows = bronze.join_pages(bronze.results(search_responses), final, (*crawl.PAGE_KEY, "attempt"))
-    dropped = rows.where(F.col("r.id").isNull()).select("attempt_id", "position").distinct()
     # The first sighting per id; min() is combined map-side, so copies and
     # repeated sightings of a recipe collapse before the shuffle.
     keyed = rows.where(F.col("r.id").isNotNull()).select(
@@ -72,6 +74,8 @@ def ingest_frames(search_responses: DataFrame, bronze_recipes: DataFrame,
     first = keyed.groupBy("recipe_id").agg(F.min("s").alias("s")).select(
         "s.row.*", F.col("s.o.axis_rank").alias("axis_rank"))
     new = first.join(bronze_recipes.select("recipe_id").distinct(), "recipe_id", "left_anti")
+    # Results without an id, counted on the narrow page rows.
+    dropped = pages.agg(F.coalesce(F.sum("without_id"), F.lit(0)).alias("n"))
     return {"outcomes": outcomes, "pages": pages, "new": new, "dropped": dropped}
 
 
@@ -131,8 +135,10 @@ def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: date
     """Ingests landed responses into the warehouse's bronze table. Returns
     the appended rows (read back) and the counts; safe to rerun."""
     run_time = run_time or datetime.now(timezone.utc)
-    att = crawl.attempts(search_responses)
-    frames = ingest_frames(search_responses, wh.read("bronze_recipes"), wh.read_optional("completed_axes"))
+    # Bodies are parsed once for the narrow attempt rows, which every
+    # bookkeeping step reads, and once more for the results of counted pages.
+    att = wh.scratch("attempts", crawl.attempts(search_responses))
+    frames = ingest_frames(search_responses, wh.read("bronze_recipes"), wh.read_optional("completed_axes"), att)
     # Start rows first: a batch in progress shows as running without a finish.
     start = ledger_rows(frames["outcomes"], att, None, running=True)
     wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), start))
@@ -147,7 +153,7 @@ def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: date
         "batch_id", F.col("first_fetch").alias("started_at"), F.col("last_fetch").alias("finished_at"),
         "status", "rows_written")
     wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), finish))
-    dropped = frames["dropped"].count()
+    dropped = int(frames["dropped"].first()["n"])
     written = appended.count()
     log = wh.spark.createDataFrame(
         [(run_time, "bronze", "rows_written", None, written), (run_time, "bronze", "results_without_id", None, dropped)],

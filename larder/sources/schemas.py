@@ -35,10 +35,10 @@ PAGE = T.StructType([
     T.StructField("totalResults", T.LongType()),
 ])
 
-# Only the page fields needed to classify an attempt.
+# Only the page fields needed to classify an attempt and count its results.
 PAGE_STATUS = T.StructType([
     T.StructField("code", T.LongType()),
-    T.StructField("results", T.ArrayType(T.StringType())),
+    T.StructField("results", T.ArrayType(T.StructType([T.StructField("id", T.LongType())]))),
     T.StructField("totalResults", T.LongType()),
 ])
 
