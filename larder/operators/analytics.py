@@ -229,14 +229,14 @@ def recipes_without_region(
     silver_recipes: DataFrame, recipe_cuisines: DataFrame, dim_cuisines: DataFrame
 ) -> DataFrame:
     """Silver recipes with no region pair, and whether they have any cuisine link."""
-    pairs = recipe_region(recipe_cuisines, dim_cuisines)
-    linked = recipe_cuisines.select("recipe_id").distinct().withColumn("has_cuisine", F.lit(True))
-    return (
-        silver_recipes.select("recipe_id", "title")
-        .join(pairs, "recipe_id", "left_anti")
-        .join(linked, "recipe_id", "left")
-        .select("recipe_id", "title", F.coalesce("has_cuisine", F.lit(False)).alias("has_cuisine"))
-    )
+    pairs = recipe_region(recipe_cuisines, dim_cuisines).select("recipe_id")
+    without = silver_recipes.select("recipe_id", "title").join(pairs, "recipe_id", "left_anti")
+    # Two semi/anti joins instead of a distinct over all links.
+    linked = without.join(recipe_cuisines.select("recipe_id"), "recipe_id", "left_semi").withColumn(
+        "has_cuisine", F.lit(True))
+    unlinked = without.join(recipe_cuisines.select("recipe_id"), "recipe_id", "left_anti").withColumn(
+        "has_cuisine", F.lit(False))
+    return linked.unionByName(unlinked)
 
 
 def unit_usage(recipe_ingredients: DataFrame) -> DataFrame:

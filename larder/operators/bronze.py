@@ -145,4 +145,4 @@ def first_seen_dedup(search_responses: DataFrame) -> DataFrame:
 
 def bronze_append(first_seen: DataFrame, bronze: DataFrame) -> DataFrame:
     """First-seen recipes whose id bronze does not hold yet."""
-    return first_seen.join(bronze.select("recipe_id").distinct(), "recipe_id", "left_anti")
+    return first_seen.join(bronze.select("recipe_id"), "recipe_id", "left_anti")

@@ -73,7 +73,7 @@ def ingest_frames(search_responses: DataFrame, bronze_recipes: DataFrame,
     )
     first = keyed.groupBy("recipe_id").agg(F.min("s").alias("s")).select(
         "s.row.*", F.col("s.o.axis_rank").alias("axis_rank"))
-    new = first.join(bronze_recipes.select("recipe_id").distinct(), "recipe_id", "left_anti")
+    new = first.join(bronze_recipes.select("recipe_id"), "recipe_id", "left_anti")
     # Results without an id, counted on the narrow page rows.
     dropped = pages.agg(F.coalesce(F.sum("without_id"), F.lit(0)).alias("n"))
     return {"outcomes": outcomes, "pages": pages, "new": new, "dropped": dropped}

@@ -125,7 +125,7 @@ def bronze_stream_ingest_job(spark: SparkSession, folder: str, wh: Warehouse,
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze rows appended by the stream: (recipe_id, batch_id, cuisine_filter)."""
     wh = Warehouse.fresh(spark, seed=folder, name="bronze-stream")
-    before = spark.read.parquet(table_path(folder, "bronze_recipes")).select("recipe_id").distinct()
+    before = spark.read.parquet(table_path(folder, "bronze_recipes")).select("recipe_id")
     after = bronze_stream_ingest_job(spark, folder, wh)
     return after.join(before, "recipe_id", "left_anti").select("recipe_id", "batch_id", "cuisine_filter")
 
