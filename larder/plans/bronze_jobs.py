@@ -182,14 +182,19 @@ def first_seen_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The first-seen recipes bronze lacks, appended to a new warehouse
-    seeded with ``folder``; returns the rows written."""
+    """Appends the first-seen recipes that bronze lacks, as full bronze rows,
+    to the bronze table of a new warehouse seeded with ``folder``; returns
+    (recipe_id, batch_id) of the rows actually written."""
     t = Tables(spark, folder)
-    rows = bronze.bronze_append(bronze.first_seen_dedup(t.search_responses), t.bronze_recipes)
+    new = bronze.bronze_append(bronze.first_seen_dedup(t.search_responses), t.bronze_recipes)
+    rows = bronze.results(t.search_responses).select(
+        "attempt_id", "position", *bronze.bronze_columns()).dropDuplicates(["attempt_id", "position"])
+    full = rows.join(new.select("attempt_id", "position"), ["attempt_id", "position"], "left_semi")
     wh = Warehouse.fresh(spark, seed=folder, name="bronze-append")
-    written = wh.stage_append("bronze_append_ids", rows.select("recipe_id", "batch_id"))
+    stamp = F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("loaded_at")
+    written = wh.stage_append("bronze_recipes", full.select(*[c for c in BRONZE_COLUMNS if c != "loaded_at"], stamp))
     wh.publish()
-    return written
+    return written.select("recipe_id", "batch_id")
 
 
 def pending_axes(spark: SparkSession, folder: str) -> DataFrame:
