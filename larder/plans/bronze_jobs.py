@@ -207,15 +207,45 @@ def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def axis_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.axis_progress(crawl.page_outcomes(crawl.attempts(Tables(spark, folder).search_responses)))
+    """Per batch and axis progress; axes found complete and not yet recorded
+    are appended once to completed_axes of a new warehouse seeded with
+    ``folder``."""
+    t = Tables(spark, folder)
+    wh = Warehouse.fresh(spark, seed=folder, name="axis-progress")
+    att = wh.scratch("attempts", crawl.attempts(t.search_responses))
+    progress = wh.scratch("axis_progress", crawl.axis_progress(crawl.page_outcomes(att)))
+    done = progress.where("complete").groupBy("cuisine", "diet").agg(F.count("*").alias("batches"))
+    ends = crawl.page_outcomes(att).groupBy("cuisine", "diet").agg(F.max("final_fetched_at").alias("completed_at"))
+    cond = done["cuisine"].eqNullSafe(ends["cuisine"]) & done["diet"].eqNullSafe(ends["diet"])
+    record = done.join(ends, cond).select(
+        crawl.stored_axis_of(done["cuisine"]).alias("cuisine"), crawl.stored_axis_of(done["diet"]).alias("diet"),
+        "completed_at", F.lit(0).cast("long").alias("rows_written"))
+    recorded = wh.read_optional("completed_axes")
+    if recorded is not None:
+        record = record.join(recorded.select("cuisine", "diet"), ["cuisine", "diet"], "left_anti")
+    wh.stage_append("completed_axes", record)
+    wh.publish()
+    return progress
 
 
 def batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One ledger row per landed batch. Start rows (status running, no
+    finish) and then finish rows are written to pipeline_batches of a new
+    warehouse seeded with ``folder``."""
     t = Tables(spark, folder)
-    att = crawl.attempts(t.search_responses)
+    wh = Warehouse.fresh(spark, seed=folder, name="batch-ledger")
+    att = wh.scratch("attempts", crawl.attempts(t.search_responses))
     outcomes = crawl.page_outcomes(att)
+    start = ledger_rows(outcomes, att, None, running=True)
+    wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), start))
+    wh.publish()
     new = bronze.bronze_append(bronze.first_seen_dedup(t.search_responses), t.bronze_recipes)
-    return ledger_rows(outcomes, att, new)
+    ledger = wh.scratch("ledger", ledger_rows(outcomes, att, new))
+    finish = ledger.select("batch_id", F.col("first_fetch").alias("started_at"),
+                           F.col("last_fetch").alias("finished_at"), "status", "rows_written")
+    wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), finish))
+    wh.publish()
+    return ledger
 
 
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:

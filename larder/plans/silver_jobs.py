@@ -227,8 +227,11 @@ def incremental_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return model.watermark_advance(t.sync_state, _increment(t))
+    """The new sync state after a sync on a new warehouse seeded with
+    ``folder``: the mark is saved only after the merge is published."""
+    wh = Warehouse.fresh(spark, seed=folder, name="watermark")
+    silver_sync_job(wh)
+    return wh.read("sync_state")
 
 
 def dim_cuisines_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,8 +270,14 @@ def ingredient_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recipe_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return model.recipe_upsert(t.silver_recipes, model.latest_conformed(_increment(t)), _now())
+    """The new silver recipe table after merging the increment into a new
+    warehouse seeded with ``folder``; its bridges are replaced in the same
+    publish."""
+    wh = Warehouse.fresh(spark, seed=folder, name="recipe-upsert")
+    increment = model.incremental_scan(wh.read("bronze_recipes"), model.read_mark(wh.read("sync_state")))
+    merge_increment(wh, increment, _now())
+    wh.publish()
+    return wh.read("silver_recipes")
 
 
 def bridge_replace(spark: SparkSession, folder: str) -> DataFrame:

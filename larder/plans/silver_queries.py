@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import silver
 from larder.sources.tables import Tables
+from larder.sources.warehouse import Warehouse
 
 
 def json_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +44,17 @@ def nutrient_round(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_split(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.validate_split(Tables(spark, folder).bronze_recipes)
+    """Every bronze row marked valid or not. The invalid rows go to the
+    quarantine table of a new warehouse, and their count to its job log."""
+    bronze = Tables(spark, folder).bronze_recipes
+    wh = Warehouse.fresh(spark, seed=folder, name="validate")
+    invalid = wh.stage_append("quarantine", silver.quarantine(bronze))
+    n = invalid.count()
+    wh.stage_append("job_log", spark.createDataFrame(
+        [(datetime.now(timezone.utc), "silver", "invalid_rows", None, n)],
+        "log_time timestamp, stage string, event string, detail string, count long"))
+    wh.publish()
+    return silver.validate_split(bronze)
 
 
 def silver_conform(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,3 +171,18 @@ def test_compaction_keeps_the_rows(spark):
     wh.publish()
     after = {r.recipe_id: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
     assert len(after) == 50 and {v for k, v in after.items() if k in {r.recipe_id for r in old.collect()}} == {9}
+
+
+def test_recipe_upsert_query_equals_the_pure_upsert(spark):
+    folder = data_dir(FOLDER)
+    t = Tables(spark, folder)
+    got = silver_jobs.recipe_upsert(spark, folder)
+    latest = model.latest_conformed(model.incremental_scan(t.bronze_recipes, model.read_mark(t.sync_state)))
+    want = model.recipe_upsert(t.silver_recipes, latest, datetime.now(timezone.utc))
+    assert sorted(map(tuple, got.select(*RECIPE_COLUMNS).collect()), key=repr) == sorted(
+        map(tuple, want.select(*RECIPE_COLUMNS).collect()), key=repr)
+    touched = {r.recipe_id for r in latest.select("recipe_id").collect()}
+    stamps = {r.updated_at for r in got.collect() if r.recipe_id in touched}
+    assert len(stamps) == 1
+    kept = {r.recipe_id: r.updated_at for r in t.silver_recipes.collect() if r.recipe_id not in touched}
+    assert all(kept[r.recipe_id] == r.updated_at for r in got.collect() if r.recipe_id in kept)
