@@ -38,15 +38,3 @@ def title_case(col: Column) -> Column:
     first letter and a lower-case rest (``tex-mex`` gives ``Tex-Mex``)."""
     pieces = F.regexp_extract_all(col, F.lit("(\\p{L}+|\\P{L}+)"), 1)
     return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
-
-
-def quote_regex(text: str) -> str:
-    """A Java regex matching ``text`` literally."""
-    return "".join("\\x{%X}" % ord(ch) if not (ch.isalnum() and ch.isascii()) else ch for ch in text)
-
-
-def any_of(texts, anchored: bool = False) -> str:
-    """A Java regex alternation of the literal ``texts`` in the given order."""
-    body = "|".join(quote_regex(t) for t in texts)
-    return ("^(?:%s)" if anchored else "(?:%s)") % body
-

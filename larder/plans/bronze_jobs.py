@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import bronze, crawl
-from larder.rules import DEFAULT_GRID, NO_FILTER, SearchGrid
+from larder.rules import DEFAULT_GRID, SearchGrid
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse
 
