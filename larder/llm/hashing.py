@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 # Texts are hashed in slices of about this many bytes, so memory stays bounded.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
@@ -53,7 +53,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(22, int(size).bit_length()))
+    return _powers(1 << max(21, int(size).bit_length()))
 
 
 @dataclass
