@@ -108,6 +108,6 @@ def scored(docs: DataFrame, model: CompressionModel, output: str = "_quality") -
     return docs.withColumn(output, score(F.col("text").cast("string")))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_good(docs: DataFrame, model: CompressionModel, least: float = 0.5) -> DataFrame:
     """The documents that are likelier good than bad, with all their columns."""
-    return scored(docs, fit_on(docs, labels)).where(F.col("_quality") >= least).drop("_quality")
+    return scored(docs, model).where(F.col("_quality") >= least).drop("_quality")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import compression_quality, fingerprints, html_text, packing, quality_rules, substring_dedup, token_files, toxicity
+from larder.llm import (
+    compression_quality, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
+)
 from larder.llm.labelled import fold
 from larder.llm.scratch import written
 from larder.sources.tables import read_table
@@ -67,3 +69,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"),
         F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document: at least 85 of 100 four-word shingles in common, directly or through others."""
+    groups = jaccard_groups.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A varied segmentation of every document, and whether it decodes to the text."""
+    rows = merge_dropout.segmented(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids", "lossless")
