@@ -141,6 +141,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     member = sets.select(F.explode("rare").alias("region"), "set_key", "n")
     regions = member.groupBy("region").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last")).where("pivot < last").select("region", "pivot")
     members = written(member.join(regions, "region").distinct(), "regions")
+    sizes = members.select(F.col("set_key").alias("pivot"), F.col("n").alias("pivot_n")).distinct()
+    met = members.where("set_key <> pivot").join(sizes, "pivot")
 
     # One text for each set that lies in a region.
     chosen = sets.join(members.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
@@ -152,20 +154,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     fits = F.lit(percent) * F.greatest("n", "other_n") <= 100 * F.least("n", "other_n")
 
-    # Everyone against the pivot of each of their regions.
-    to_pivot = members.where("set_key <> pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    # Everyone against the pivot of each of their regions, unless the sizes alone keep them apart.
+    near_size = F.lit(percent) * F.greatest("n", "pivot_n") <= 100 * F.least("n", "pivot_n")
+    to_pivot = met.where(near_size).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
     measured = written(_distances(to_pivot, texts, shingle_words), "pivot-distances")
     linked = 100 * F.col("common") >= percent * F.col("either")
 
     # Who is outside the pivot's border still has to meet the others, within the triangle inequality's window.
+    # Where only the sizes were compared, the distance lies between the bound that they give and 1.
+    distance = 1 - F.col("common") / F.col("either")
+    bound = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
     placed = (
-        members.join(measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), (1 - F.col("common") / F.col("either")).alias("distance"), linked.alias("inside")), ["pivot", "set_key"])
-        .select("region", "set_key", "n", "distance", "inside")
+        met.join(measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), distance.alias("distance"), linked.alias("linked")), ["pivot", "set_key"], "left")
+        .select("region", "set_key", "n", F.coalesce("distance", bound).alias("low"), F.coalesce("distance", F.lit(1.0)).alias("high"), F.coalesce("linked", F.lit(False)).alias("inside"))
     )
-    outside = placed.where("not inside").select("region", F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("distance").alias("other_distance"))
-    window = F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9
+    outside = placed.where("not inside").select("region", F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    apart = F.greatest(F.col("low") - F.col("other_high"), F.col("other_low") - F.col("high"))
     rest = (
-        placed.join(outside, "region").where((F.col("inside") | (F.col("set_key") < F.col("other"))) & window & fits)
+        placed.join(outside, "region").where((F.col("inside") | (F.col("set_key") < F.col("other"))) & (apart <= 1 - percent / 100 + 1e-9) & fits)
         .select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
     )
     links = measured.unionByName(_distances(rest, texts, shingle_words)).where(linked).select("a", "b")
