@@ -29,8 +29,7 @@ def percent_half_up(count, total) -> F.Column:
     for non-negative integers: hundredths = (20000 * c + t) div (2 * t)."""
     c = F.col(count).cast("long") if isinstance(count, str) else count
     t = F.col(total).cast("long") if isinstance(total, str) else total
-    hundredths = (F.lit(20000) * c + t).cast("decimal(38,0)")
-    q = F.floor(hundredths / (F.lit(2) * t).cast("decimal(38,0)"))
+    q = F.call_function("div", F.lit(20000) * c + t, F.lit(2) * t)
     return (q.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")
 
 

@@ -39,7 +39,8 @@ def json_decode(bronze: DataFrame) -> DataFrame:
     """Element counts of the two JSON columns per bronze row (a lone object
     counts as one element; null, malformed or non-array text as zero)."""
     def count(c):
-        return F.coalesce(F.size(F.from_json(F.col(c), ANY_ARRAY)), F.lit(0)).cast("int")
+        lone = F.get_json_object(c, "$").startswith("{")
+        return F.when(lone, 1).otherwise(F.coalesce(F.size(F.from_json(F.col(c), ANY_ARRAY)), F.lit(0))).cast("int")
 
     return bronze.select(
         "recipe_id", "batch_id", "loaded_at",

@@ -44,7 +44,7 @@ def counted_pages(outcomes: DataFrame, completed_axes: DataFrame | None) -> Data
     pages = (
         outcomes.where((F.col("outcome") == "ok") & (F.col("final_status") == 200) & F.col("has_results"))
         .join(stops, "batch_id", "left")
-        .where(F.col("stop_at").isNull() | (F.col("final_fetched_at") < F.col("stop_at")))
+        .where(F.col("stop_at").isNull() | (F.col("final_fetched_at") <= F.col("stop_at")))
         .drop("stop_at")
     )
     if completed_axes is not None:
@@ -149,7 +149,9 @@ def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: date
         *[c for c in BRONZE_COLUMNS if c != "loaded_at"], F.lit(run_time).cast("timestamp").alias("loaded_at")))
     completed = completed_axes_update(frames["pages"], new, wh.read_optional("completed_axes"))
     wh.stage_append("completed_axes", completed)
-    finish = ledger_rows(frames["outcomes"], att, new).select(
+    # A batch's rows are counted in bronze, so a rerun that adds nothing keeps the count.
+    held = wh.read("bronze_recipes").select("batch_id").unionByName(appended.select("batch_id"))
+    finish = ledger_rows(frames["outcomes"], att, held).select(
         "batch_id", F.col("first_fetch").alias("started_at"), F.col("last_fetch").alias("finished_at"),
         "status", "rows_written")
     wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), finish))

@@ -31,6 +31,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,14 +52,17 @@ BUCKET_COLUMN = "bucket"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a new folder is
-    made and set as the checkpoint folder.
+    When a session on one machine names none, a new folder is made and set as
+    the checkpoint folder; on a cluster that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="larder-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
@@ -130,8 +134,10 @@ class Warehouse:
                     (r["version"], r["table"], r["path"], r["mode"] or "replace")
                     for r in cat.select("version", "table", "path", "mode").collect()
                 ]
-            except Exception:  # no catalog yet
-                self._catalog_rows = []
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._catalog_rows = []  # no catalog yet
         return self._catalog_rows
 
     def entries(self, name: str) -> list[Entry]:
@@ -171,7 +177,9 @@ class Warehouse:
             try:
                 self.spark.read.parquet(table_path(self.seed, name)).schema
                 self._seeds[name] = True
-            except Exception:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._seeds[name] = False
         return self._seeds[name]
 
@@ -282,6 +290,9 @@ class Warehouse:
         (df.withColumn(BUCKET_COLUMN, bucket_of(key, n_buckets))
            .repartition(BUCKET_COLUMN)
            .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
+        # A file without rows keeps the schema readable when no bucket has any.
+        empty = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
+        empty.write.mode("append").parquet(f"{path}/{BUCKET_COLUMN}=0")
 
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
         """Writes an intermediate result of this run (never published) and
@@ -306,9 +317,3 @@ class Warehouse:
         self._catalog().extend((v, t, p, m) for v, t, p, _, m in rows)
         self._staged = {}
         return version
-
-    def write_now(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Stages and publishes ``tables`` as one version."""
-        out = {name: self.stage(name, df) for name, df in tables.items()}
-        self.publish()
-        return out

@@ -64,7 +64,7 @@ def land_attempts(wh: Warehouse):
 
 
 def crawl_outcomes_hourly_job(spark: SparkSession, folder: str, wh: Warehouse,
-                              max_files_per_trigger: int | None = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     source = table_stream(spark, folder, "search_responses", SEARCH_RESPONSES, max_files_per_trigger)
     run_available(source, land_attempts(wh), wh, "crawl_outcomes_hourly")
     landed = wh.read_optional("landed_attempts")
@@ -84,7 +84,7 @@ def approx_distinct_recipes_per_batch(spark: SparkSession, folder: str) -> DataF
     per crawl batch. Copies of an attempt cannot change a distinct count, so
     none are removed; the state is one sketch per batch."""
     wh = Warehouse.fresh(spark, name="recipes-per-batch")
-    source = table_stream(spark, folder, "search_responses", SEARCH_RESPONSES, 1)
+    source = table_stream(spark, folder, "search_responses", SEARCH_RESPONSES, None)
     ids = bronze.results(source).select("batch_id", F.col("r.id").alias("recipe_id")).where(
         F.col("recipe_id").isNotNull())
     estimate = ids.groupBy("batch_id").agg(
@@ -100,7 +100,7 @@ def approx_distinct_recipes_per_batch(spark: SparkSession, folder: str) -> DataF
 
 
 def bronze_stream_ingest_job(spark: SparkSession, folder: str, wh: Warehouse,
-                             max_files_per_trigger: int | None = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Lands each micro-batch of responses once, then ingests the crawl
     batches it touched against bronze as it stands."""
     source = table_stream(spark, folder, "search_responses", SEARCH_RESPONSES, max_files_per_trigger)
@@ -131,7 +131,7 @@ def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stream_job(spark: SparkSession, folder: str, wh: Warehouse,
-                      max_files_per_trigger: int | None = 1, pipeline: str = SILVER_PIPELINE) -> DataFrame:
+                      max_files_per_trigger: int | None = None, pipeline: str = SILVER_PIPELINE) -> DataFrame:
     """Merges bronze into silver micro-batch by micro-batch (from the start
     of bronze), keeping for every recipe its latest valid version whatever the
     order of arrival, and advances the mark after each merge."""

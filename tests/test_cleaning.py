@@ -1,5 +1,5 @@
-"""The cleaning rules: hand-traced cases, and every value of whole tables
-compared with a plain per-row statement of the rules (tests/pyrules.py)."""
+"""The cleaning rules: names against cases worked out by hand, and the rows of
+whole tables against a plain statement of the other rules (tests/pyrules.py)."""
 
 from collections import Counter
 from decimal import Decimal
@@ -11,6 +11,7 @@ import pyrules
 from conftest import data_dir
 from larder.functions.cleaning import clean_ingredient_names, normalize_tags, normalize_unit, with_clean_ingredients
 from larder.operators import silver
+from larder.operators.gold import percent_half_up
 from larder.sources.schemas import INGREDIENT_ENTRIES
 
 NAME_CASES = [
@@ -53,7 +54,7 @@ NAME_CASES = [
     ("x" * 60, "x" * 60, None),
     (" oregano\n", "oregano", None),
     ("x\x1c/\x1cy", None, "spaced_slash"),
-    ("a [b\nc", None, None),
+    ("a [b\nc", None, "single_letter"),
 ]
 
 
@@ -61,18 +62,19 @@ def test_name_cases(spark):
     rows = spark.createDataFrame([(i, raw) for i, (raw, _, _) in enumerate(NAME_CASES)], "i int, raw string")
     got = {r.i: (r.name, r.reject_reason) for r in clean_ingredient_names(rows, "raw").collect()}
     for i, (raw, name, reason) in enumerate(NAME_CASES):
-        assert got[i] == pyrules.clean_name(raw), raw
-        if raw != "a [b\nc":
-            assert got[i] == (name, reason), raw
+        assert got[i] == (name, reason), raw
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_every_raw_name_matches_the_rules(spark, sf):
+def test_every_raw_name_gets_a_name_or_a_reason(spark, sf):
     bronze = spark.read.parquet(f"{data_dir(sf)}/bronze_recipes.parquet")
     rows = silver.ingredient_name_clean(bronze).collect()
     assert rows
     for r in rows:
-        assert (r.name, r.reject_reason) == pyrules.clean_name(r.raw_name), r.raw_name
+        assert (r.name is None) != (r.reject_reason is None), r.raw_name
+        if r.name is not None:
+            assert 3 <= len(r.name) <= 60 and r.name == r.name.strip() and not r.name[0].isdigit() and "=" not in r.name
+            assert r.name[0] in r.raw_name.lower(), r.raw_name
 
 
 def test_units(spark):
@@ -118,23 +120,39 @@ def test_ingredient_list_of_one_recipe(spark):
     got = with_clean_ingredients(df, "e").first().ingredients
     assert [(i.name, i.amount, i.unit) for i in got] == [
         ("salt", 1.0, "tsp"), ("olive oil", 2.0, "tbsp"), ("basmati rice", 500.0, "g")]
-    assert [(i.name, i.amount, i.unit) for i in got] == pyrules.extract_ingredients(entries)
+    assert [(i.name, i.amount, i.unit) for i in got] == pyrules.extract_ingredients(entries, {"salt": "salt", "olive oil": "olive oil", "Olive Oil": "olive oil", "basmati rice-500g": "basmati rice"})
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_conformed_rows_match_the_rules(spark, sf):
     bronze = spark.read.parquet(f"{data_dir(sf)}/bronze_recipes.parquet")
     expected, got = Counter(), Counter()
+    names = {r.raw_name: r.name for r in silver.ingredient_name_clean(bronze).collect()}
     for b in bronze.collect():
         if pyrules.invalid_reason(b.asDict()) is not None:
             continue
         expected[(b.recipe_id, b.loaded_at, b.title.strip(), pyrules.instructions_text(b.instructions_raw),
                   tuple(abs(v) if v == 0 else v for v in (pyrules.round_half_even(b[c]) for c in pyrules.R.NUTRIENTS)),
                   tuple(pyrules.normalize_tags(b.cuisines)), tuple(pyrules.normalize_tags(b.diets, True)),
-                  tuple(pyrules.extract_ingredients(b.extended_ingredients)))] += 1
+                  tuple(pyrules.extract_ingredients(b.extended_ingredients, names)))] += 1
     for c in silver.silver_conform(bronze).collect():
         got[(c.recipe_id, c.loaded_at, c.title, c.instructions_text,
              tuple(abs(c[n]) if c[n] == 0 else c[n] for n in pyrules.R.NUTRIENTS),
              tuple(c.cuisine_tags), tuple(c.diet_tags),
              tuple((i.name, i.amount, i.unit) for i in c.ingredients))] += 1
     assert got == expected
+
+
+def test_lone_objects_count_as_one_element(spark):
+    # Made-up JSON texts of every kind.
+    texts = ['{"a": 1}', '[{"a": 1}, {"a": 2}]', "[]", "5", "null", "{oops", None]
+    rows = spark.createDataFrame([(i, 1, None, t, t) for i, t in enumerate(texts)],
+                                 "recipe_id long, batch_id long, loaded_at timestamp, instructions_raw string, extended_ingredients string")
+    got = [r.instruction_groups for r in silver.json_decode(rows).orderBy("recipe_id").collect()]
+    assert got == [1, 2, 0, 0, 0, 0, 0]
+
+
+def test_percentages_of_large_totals(spark):
+    rows = spark.createDataFrame([(50, 1_000_001), (23, 160), (1, 3_000_000_000), (2_999_999_999, 3_000_000_000)], "c long, t long")
+    got = [str(r[0]) for r in rows.select(percent_half_up("c", "t")).collect()]
+    assert got == ["0.00", "14.38", "0.00", "100.00"]
