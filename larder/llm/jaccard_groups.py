@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import mix, sequence_hashes, slices, split_words
@@ -28,6 +28,8 @@ from larder.llm.scratch import written
 # Counters that estimate how common a shingle is. Any order of shingles gives
 # exact results; rare ones first keeps regions small.
 COUNTERS = 1 << 16
+# 64-bit words of parity bits per set, which rule out most pairs without their texts.
+PARITY_WORDS = 16
 
 
 def shingle_sets(texts: list[str | None], length: int) -> list[np.ndarray]:
@@ -71,25 +73,50 @@ def _commonness(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, length: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: a key of its shingle set, the set's size, and the rarest shingles that similar sets cannot all miss."""
+    """Per document: a key of its shingle set, the set's size, parity bits, and the rarest shingles that similar sets cannot all miss."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, rare, sizes = [], [], []
+            keys, rare, sizes, bits = [], [], [], []
             for shingles in shingle_sets(batch["text"].tolist(), length):
                 n = len(shingles)
                 order = np.lexsort((shingles, shared.value[_counter(shingles)]))
                 rare.append(shingles[order[: n - (percent * n + 99) // 100 + 1 if n else 0]].view(np.int64))
                 keys.append(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)))
                 sizes.append(n)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "set_key": keys, "n": sizes, "rare": rare})
+                odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "set_key": keys, "n": sizes, "bits": bits, "rare": rare})
 
-    return docs.mapInPandas(describe, "doc_id bigint, text_hash bigint, set_key bigint, n int, rare array<bigint>")
+    return docs.mapInPandas(describe, "doc_id bigint, text_hash bigint, set_key bigint, n int, bits array<bigint>, rare array<bigint>")
 
 
-def _distances(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Size of the intersection and the union for pairs of sets ``a`` and ``b``."""
+def _first_meeting(other: str, percent: int) -> Column:
+    """Whether two members of a region can be similar if the region's shingle is the rarest that they share.
+
+    Neither set then has the other's rarer shingles. If they share a rarer one,
+    they meet in that one's region.
+    """
+    most = F.least(F.col("n") - F.col("place"), F.col(f"{other}n") - F.col(f"{other}place"))
+    return 100 * most >= percent * (F.col("n") + F.col(f"{other}n") - most)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that their parity bits do not rule out.
+
+    A bit differs only if the sets differ in a shingle of that bit, so differing
+    bits never outnumber the shingles that one set alone has.
+    """
+    one = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
+    two = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    differing = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    fits = (100 + percent) * F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b"))) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(one, "a").join(two, "b").where(fits).select("a", "b")
+
+
+def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+    """Size of the intersection and the union for pairs of sets ``a`` and ``b``. Only the texts of these sets move."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,9 +128,16 @@ def _distances(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
                 union = [len(sets[a]) + len(sets[b]) - c for a, b, c in zip(rows["a"], rows["b"], common)]
                 yield pd.DataFrame({"a": rows["a"].to_numpy(), "b": rows["b"].to_numpy(), "common": common, "either": union})
 
+    pairs = written(pairs, "pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    chosen = written(sets.join(used, "set_key").select("set_key", "doc_id", "text_hash"), "compared-sets")
+    texts = written(
+        docs.join(chosen, ["doc_id", "text_hash"]).select("set_key", packed(F.col("text")).alias("packed")).dropDuplicates(["set_key"]),
+        "compared-texts",
+    )
     first = texts.select(F.col("set_key").alias("a"), F.col("packed").alias("text_a"))
     second = texts.select(F.col("set_key").alias("b"), F.col("packed").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(measure, "a bigint, b bigint, common int, either int")
+    return written(pairs.join(first, "a").join(second, "b").mapInPandas(measure, "a bigint, b bigint, common int, either int"), "distances")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -124,6 +158,14 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The smallest document id that each set reaches by ``links``. Columns: set_key, group_id."""
+    first = sets.select(F.col("set_key").alias("a"), F.col("doc_id").alias("x"))
+    second = sets.select(F.col("set_key").alias("b"), F.col("doc_id").alias("y"))
+    found = components(links.join(first, "a").join(second, "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    return sets.join(found, F.col("doc_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc_id").alias("group_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` with the group that it belongs to.
 
@@ -135,52 +177,43 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"), F.col("text").cast("string").alias("text"))
     described = written(_described(source, shingle_words, percent, _commonness(source, shingle_words)), "shingle-sets")
-    sets = described.where("n > 0 and doc_id is not null")
-
-    # Regions with two different sets or more; equal sets are one member.
-    member = sets.select(F.explode("rare").alias("region"), "set_key", "n")
-    regions = member.groupBy("region").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last")).where("pivot < last").select("region", "pivot")
-    members = written(member.join(regions, "region").distinct(), "regions")
-    sizes = members.select(F.col("set_key").alias("pivot"), F.col("n").alias("pivot_n")).distinct()
-    met = members.where("set_key <> pivot").join(sizes, "pivot")
-
-    # One text for each set that lies in a region.
-    chosen = sets.join(members.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
-    texts = written(
-        source.select("doc_id", "text_hash", packed(F.col("text")).alias("packed"))
-        .join(chosen.select("set_key", "of.doc_id", "of.text_hash"), ["doc_id", "text_hash"])
-        .dropDuplicates(["set_key"]).select("set_key", "packed"),
-        "region-texts",
+    usable = described.where("n > 0 and doc_id is not null")
+    # Equal sets are one member, which the row with the smallest id stands for.
+    sets = written(
+        usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+        .select("set_key", "of.doc_id", "of.text_hash", "n", "bits"),
+        "sets",
     )
-    fits = F.lit(percent) * F.greatest("n", "other_n") <= 100 * F.least("n", "other_n")
-
-    # Everyone against the pivot of each of their regions, unless the sizes alone keep them apart.
-    near_size = F.lit(percent) * F.greatest("n", "pivot_n") <= 100 * F.least("n", "pivot_n")
-    to_pivot = met.where(near_size).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    measured = written(_distances(to_pivot, texts, shingle_words), "pivot-distances")
+    member = usable.select("set_key", "n", F.size("rare").alias("n_rare"), F.posexplode("rare").alias("place", "region")).distinct()
+    crowded = member.groupBy("region").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("region")
+    member = written(member.join(crowded, "region"), "region-members")
+    # The pivot is the member with the fewest rare shingles of its own: close to many others, so most need no further partner.
+    central = member.groupBy("set_key").agg((F.count("*") / F.first("n_rare")).alias("central"))
+    pivots = member.join(central, "set_key").groupBy("region").agg(F.max(F.struct("central", "set_key", "n", "place")).alias("of"))
+    pivots = pivots.select("region", F.col("of.set_key").alias("pivot"), F.col("of.n").alias("pivot_n"), F.col("of.place").alias("pivot_place"))
+    members = written(member.join(pivots, "region").select("region", "set_key", "n", "place", "pivot", "pivot_n", "pivot_place"), "regions")
     linked = 100 * F.col("common") >= percent * F.col("either")
 
-    # Who is outside the pivot's border still has to meet the others, within the triangle inequality's window.
-    # Where only the sizes were compared, the distance lies between the bound that they give and 1.
-    distance = 1 - F.col("common") / F.col("either")
-    bound = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
+    # Everyone against the pivot of each of their regions.
+    to_pivot = members.where("set_key <> pivot").where(_first_meeting("pivot_", percent)).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    measured = _distances(_possible(to_pivot, sets, percent), source, sets, shingle_words)
+    groups = _groups(measured.where(linked), sets)
+
+    # Within a region, only members of different groups can still add something.
+    distance = measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), (1 - F.col("common") / F.col("either")).alias("distance"))
     placed = (
-        met.join(measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), distance.alias("distance"), linked.alias("linked")), ["pivot", "set_key"], "left")
-        .select("region", "set_key", "n", F.coalesce("distance", bound).alias("low"), F.coalesce("distance", F.lit(1.0)).alias("high"), F.coalesce("linked", F.lit(False)).alias("inside"))
+        members.join(groups, "set_key").join(groups.select(F.col("set_key").alias("pivot"), F.col("group_id").alias("pivot_group")), "pivot")
+        .join(distance, ["pivot", "set_key"], "left")
     )
-    outside = placed.where("not inside").select("region", F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
-    apart = F.greatest(F.col("low") - F.col("other_high"), F.col("other_low") - F.col("high"))
+    outside = placed.where("group_id <> pivot_group").select("region", F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("group_id").alias("other_group"), F.col("distance").alias("other_distance"))
+    near = F.coalesce(F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    once = (F.col("group_id") == F.col("pivot_group")) | (F.col("set_key") < F.col("other"))
     rest = (
-        placed.join(outside, "region").where((F.col("inside") | (F.col("set_key") < F.col("other"))) & (apart <= 1 - percent / 100 + 1e-9) & fits)
+        placed.join(outside, "region").where((F.col("group_id") != F.col("other_group")) & once & (F.col("set_key") != F.col("pivot")) & near & _first_meeting("other_", percent))
         .select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
     )
-    links = measured.unionByName(_distances(rest, texts, shingle_words)).where(linked).select("a", "b")
-
-    first = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
-    named = links.join(first.select(F.col("set_key").alias("a"), F.col("first_doc").alias("x")), "a").join(first.select(F.col("set_key").alias("b"), F.col("first_doc").alias("y")), "b")
-    found = components(named.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    group = first.join(found, F.col("first_doc") == F.col("node"), "left").select("set_key", F.coalesce("component", "first_doc").alias("group_id"))
-    return described.join(group, "set_key", "left").select(
+    links = measured.unionByName(_distances(_possible(rest, sets, percent), source, sets, shingle_words)).where(linked)
+    return described.join(_groups(links, sets), "set_key", "left").select(
         "doc_id", "text_hash", F.col("n").cast("bigint").alias("n_shingles"),
         F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
