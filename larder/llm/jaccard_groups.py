@@ -184,12 +184,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .select("set_key", "of.doc_id", "of.text_hash", "n", "bits"),
         "sets",
     )
-    member = usable.select("set_key", "n", F.size("rare").alias("n_rare"), F.posexplode("rare").alias("place", "region")).distinct()
-    crowded = member.groupBy("region").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("region")
+    # Most rare shingles have one member only, so what moves for them is kept narrow.
+    rare = usable.groupBy("set_key").agg(F.first("rare").alias("rare"))
+    member = rare.select("set_key", F.posexplode("rare").alias("place", "region"))
+    crowded = member.groupBy("region").count().where("count > 1").select("region")
     member = written(member.join(crowded, "region"), "region-members")
     # The pivot is the member with the fewest rare shingles of its own: close to many others, so most need no further partner.
-    central = member.groupBy("set_key").agg((F.count("*") / F.first("n_rare")).alias("central"))
-    pivots = member.join(central, "set_key").groupBy("region").agg(F.max(F.struct("central", "set_key", "n", "place")).alias("of"))
+    central = member.groupBy("set_key").count().join(sets.select("set_key", "n"), "set_key").select("set_key", "n", (F.col("count") / F.col("n")).alias("central"))
+    member = member.join(central, "set_key")
+    pivots = member.groupBy("region").agg(F.max(F.struct("central", "set_key", "n", "place")).alias("of"))
     pivots = pivots.select("region", F.col("of.set_key").alias("pivot"), F.col("of.n").alias("pivot_n"), F.col("of.place").alias("pivot_place"))
     members = written(member.join(pivots, "region").select("region", "set_key", "n", "place", "pivot", "pivot_n", "pivot_place"), "regions")
     linked = 100 * F.col("common") >= percent * F.col("either")
