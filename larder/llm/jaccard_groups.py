@@ -8,7 +8,7 @@ documents share at least one. In each region one document is the pivot. All
 documents within the threshold of the pivot are in its group at once. For the
 others, the triangle inequality leaves only partners whose distance to the
 pivot differs from theirs by less than the threshold, on either side of the
-pivot's border.
+pivot's border. Only pairs of different groups are compared, as others add nothing.
 """
 
 from __future__ import annotations
@@ -173,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     all shingles that either has; groups are everything reachable by links.
     Columns: doc_id, text_hash (``xxhash64`` of the text), n_shingles, component_id
     (the group's smallest doc_id). Documents without words are linked with nothing;
-    rows without an id get no component_id. ``docs`` is read three times.
+    rows without an id get no component_id. ``docs`` is read four times.
     """
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"), F.col("text").cast("string").alias("text"))
     described = written(_described(source, shingle_words, percent, _commonness(source, shingle_words)), "shingle-sets")
