@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.crawl import PAGE_KEY, UNKNOWN_AXIS_RANK, axis_rank
-from larder.rules import NUTRIENT_API_NAMES
+from larder.rules import DEFAULT_GRID, NUTRIENT_API_NAMES, SearchGrid
 from larder.sources.schemas import NUTRIENT_DECIMAL, PAGE
 
 
@@ -102,9 +102,9 @@ def bronze_columns() -> list[F.Column]:
     ]
 
 
-def sighting_order() -> F.Column:
+def sighting_order(grid: SearchGrid = DEFAULT_GRID) -> F.Column:
     """Crawl order of a sighting: batch, axis rank, offset, position, attempt."""
-    rank = F.coalesce(axis_rank(F.col("cuisine"), F.col("diet")), F.lit(UNKNOWN_AXIS_RANK))
+    rank = F.coalesce(axis_rank(F.col("cuisine"), F.col("diet"), grid), F.lit(UNKNOWN_AXIS_RANK))
     return F.struct(F.col("batch_id"), rank.alias("axis_rank"), F.col("offset"), F.col("position"),
                     F.col("attempt_id"))
 

@@ -55,7 +55,8 @@ def counted_pages(outcomes: DataFrame, completed_axes: DataFrame | None) -> Data
 
 
 def ingest_frames(search_responses: DataFrame, bronze_recipes: DataFrame,
-                  completed_axes: DataFrame | None, attempt_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+                  completed_axes: DataFrame | None, attempt_rows: DataFrame | None = None,
+                  grid: SearchGrid = DEFAULT_GRID) -> dict[str, DataFrame]:
     """The new bronze rows (first sightings absent from bronze) and the
     frames the bookkeeping needs. Nothing is written; ``attempt_rows`` may
     pass the narrow attempt rows already materialized."""
@@ -69,7 +70,7 @@ def ingest_frames(search_responses: DataFrame, bronze_recipes: DataFrame,
     # repeated sightings of a recipe collapse before the shuffle.
     keyed = rows.where(F.col("r.id").isNotNull()).select(
         F.col("r.id").alias("recipe_id"),
-        F.struct(bronze.sighting_order().alias("o"), F.struct(*bronze.bronze_columns()).alias("row")).alias("s"),
+        F.struct(bronze.sighting_order(grid).alias("o"), F.struct(*bronze.bronze_columns()).alias("row")).alias("s"),
     )
     first = keyed.groupBy("recipe_id").agg(F.min("s").alias("s")).select(
         "s.row.*", F.col("s.o.axis_rank").alias("axis_rank"))
@@ -131,23 +132,48 @@ def _replace_batches(ledger: DataFrame | None, rows: DataFrame) -> DataFrame:
     return ledger.select(*rows.columns).join(rows.select("batch_id"), "batch_id", "left_anti").unionByName(rows)
 
 
-def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: datetime | None = None) -> dict:
+def _open_batches(ledger: DataFrame | None, start: DataFrame) -> DataFrame:
+    """The start rows of batches that no earlier run finished."""
+    if ledger is None:
+        return start
+    finished = ledger.where(F.col("finished_at").isNotNull() & (F.col("status") != "failed"))
+    return start.join(finished.select("batch_id"), "batch_id", "left_anti")
+
+
+def bronze_ingest_job(wh: Warehouse, search_responses: DataFrame, run_time: datetime | None = None,
+                      grid: SearchGrid = DEFAULT_GRID) -> dict:
     """Ingests landed responses into the warehouse's bronze table. Returns
-    the appended rows (read back) and the counts; safe to rerun."""
+    the appended rows (read back) and the counts; safe to rerun.
+
+    ``grid`` holds the cuisines and diets searched, in crawl order. If the run
+    raises, nothing of it is published and its open batches end as 'failed'.
+    """
     run_time = run_time or datetime.now(timezone.utc)
     # Bodies are parsed once for the narrow attempt rows, which every
     # bookkeeping step reads, and once more for the results of counted pages.
     att = wh.scratch("attempts", crawl.attempts(search_responses))
-    frames = ingest_frames(search_responses, wh.read("bronze_recipes"), wh.read_optional("completed_axes"), att)
+    frames = ingest_frames(search_responses, wh.read("bronze_recipes"), wh.read_optional("completed_axes"), att, grid)
     # Start rows first: a batch in progress shows as running without a finish.
-    start = ledger_rows(frames["outcomes"], att, None, running=True)
-    wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), start))
+    ledger = wh.read_optional("pipeline_batches")
+    opened = wh.scratch("opened", _open_batches(ledger, ledger_rows(frames["outcomes"], att, None, running=True)))
+    wh.stage("pipeline_batches", _replace_batches(ledger, opened))
     wh.publish()
-
+    try:
+        return _append_new(wh, frames, att, run_time, grid)
+    except Exception:
+        wh.discard()
+        failed = opened.withColumn("status", F.lit("failed")).withColumn("finished_at", F.lit(run_time).cast("timestamp"))
+        wh.stage("pipeline_batches", _replace_batches(wh.read("pipeline_batches"), failed))
+        wh.publish()
+        raise
+
+
+def _append_new(wh: Warehouse, frames: dict[str, DataFrame], att: DataFrame, run_time: datetime, grid: SearchGrid) -> dict:
+    """Publishes the new rows together with the axes, the ledger and the log."""
     new = wh.scratch("bronze_new", frames["new"])
     appended = wh.stage_append("bronze_recipes", new.select(
         *[c for c in BRONZE_COLUMNS if c != "loaded_at"], F.lit(run_time).cast("timestamp").alias("loaded_at")))
-    completed = completed_axes_update(frames["pages"], new, wh.read_optional("completed_axes"))
+    completed = completed_axes_update(frames["pages"], new, wh.read_optional("completed_axes"), grid)
     wh.stage_append("completed_axes", completed)
     # A batch's rows are counted in bronze, so a rerun that adds nothing keeps the count.
     held = wh.read("bronze_recipes").select("batch_id").unionByName(appended.select("batch_id"))
@@ -209,19 +235,23 @@ def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def axis_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and axis progress, recorded in a new warehouse seeded with ``folder``."""
+    return axis_progress_job(Warehouse.fresh(spark, seed=folder, name="axis-progress"), Tables(spark, folder))
+
+
+def axis_progress_job(wh: Warehouse, t: Tables) -> DataFrame:
     """Per batch and axis progress; axes found complete and not yet recorded
-    are appended once to completed_axes of a new warehouse seeded with
-    ``folder``."""
-    t = Tables(spark, folder)
-    wh = Warehouse.fresh(spark, seed=folder, name="axis-progress")
+    are appended once to completed_axes, with their number of new recipes."""
     att = wh.scratch("attempts", crawl.attempts(t.search_responses))
     progress = wh.scratch("axis_progress", crawl.axis_progress(crawl.page_outcomes(att)))
-    done = progress.where("complete").groupBy("cuisine", "diet").agg(F.count("*").alias("batches"))
-    ends = crawl.page_outcomes(att).groupBy("cuisine", "diet").agg(F.max("final_fetched_at").alias("completed_at"))
-    cond = done["cuisine"].eqNullSafe(ends["cuisine"]) & done["diet"].eqNullSafe(ends["diet"])
-    record = done.join(ends, cond).select(
-        crawl.stored_axis_of(done["cuisine"]).alias("cuisine"), crawl.stored_axis_of(done["diet"]).alias("diet"),
-        "completed_at", F.lit(0).cast("long").alias("rows_written"))
+    axis = [crawl.stored_axis("cuisine").alias("cuisine"), crawl.stored_axis("diet").alias("diet")]
+    done = progress.where("complete").select(*axis).distinct()
+    ends = crawl.page_outcomes(att).groupBy(*axis).agg(F.max("final_fetched_at").alias("completed_at"))
+    # New recipes count for the axis that saw them first.
+    new = bronze.bronze_append(bronze.first_seen_dedup(t.search_responses), t.bronze_recipes)
+    rows = new.select("attempt_id").join(att, "attempt_id").groupBy(*axis).agg(F.count("*").alias("rows_written"))
+    record = done.join(ends, ["cuisine", "diet"]).join(rows, ["cuisine", "diet"], "left").select(
+        "cuisine", "diet", "completed_at", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
     recorded = wh.read_optional("completed_axes")
     if recorded is not None:
         record = record.join(recorded.select("cuisine", "diet"), ["cuisine", "diet"], "left_anti")

@@ -7,26 +7,39 @@ catalog entry, so readers see either the previous set or the new one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import gold
+from larder.rules import EXCLUDED_INGREDIENTS, TOP_INGREDIENTS_PER_REGION, TOP_RECIPES_PER_NUTRIENT
 from larder.sources.tables import SILVER_TABLES
 from larder.sources.warehouse import Warehouse
 
 RESULT_SCHEMA = "report string, rows long"
 
 
-def _build(wh: Warehouse) -> dict[str, int]:
+@dataclass(frozen=True)
+class ReportSettings:
+    """Lengths of the top lists, and ingredients too common to report."""
+
+    ingredients_per_region: int = TOP_INGREDIENTS_PER_REGION
+    recipes_per_nutrient: int = TOP_RECIPES_PER_NUTRIENT
+    excluded_ingredients: tuple[str, ...] = EXCLUDED_INGREDIENTS
+
+
+def _build(wh: Warehouse, settings: ReportSettings) -> dict[str, int]:
     silver = {name: wh.read(name) for name in SILVER_TABLES}
     pairs = wh.scratch("recipe_region", gold.recipe_region(silver["recipe_cuisines"], silver["dim_cuisines"]))
     pairs.createOrReplaceTempView("recipe_region")
     reports = {
         "top_ingredients_by_region": gold.top_ingredients_by_region(
-            pairs, silver["recipe_ingredients"], silver["dim_ingredients"]),
+            pairs, silver["recipe_ingredients"], silver["dim_ingredients"],
+            settings.ingredients_per_region, settings.excluded_ingredients),
         "top_recipes_by_nutrient": gold.top_recipes_by_nutrient(
-            silver["silver_recipes"], silver["recipe_ingredients"], silver["dim_ingredients"]),
+            silver["silver_recipes"], silver["recipe_ingredients"], silver["dim_ingredients"],
+            settings.recipes_per_nutrient),
         "diet_options_by_region": gold.diet_options_by_region(pairs, silver["recipe_diets"], silver["dim_diets"]),
         "avg_nutrients_by_region": gold.avg_nutrients_by_region(pairs, silver["silver_recipes"]),
     }
@@ -39,20 +52,20 @@ def _log(wh: Warehouse, counts: dict[str, int], action: str, when: datetime) ->
     wh.stage_append("job_log", log)
 
 
-def gold_create_job(wh: Warehouse) -> dict[str, int]:
+def gold_create_job(wh: Warehouse, settings: ReportSettings = ReportSettings()) -> dict[str, int]:
     """Builds every report from scratch, replacing any existing copy."""
-    counts = _build(wh)
+    counts = _build(wh, settings)
     _log(wh, counts, "created", datetime.now(timezone.utc))
     wh.publish()
     return counts
 
 
-def gold_refresh_job(wh: Warehouse) -> tuple[dict[str, int], str]:
+def gold_refresh_job(wh: Warehouse, settings: ReportSettings = ReportSettings()) -> tuple[dict[str, int], str]:
     """Creates all reports when any is missing, else recomputes each from
     the current silver tables; the new set becomes visible at once."""
     published = wh.published()
     action = "refreshed" if all(name in published for name in gold.REPORTS) else "created"
-    counts = _build(wh)
+    counts = _build(wh, settings)
     _log(wh, counts, action, datetime.now(timezone.utc))
     wh.publish()
     return counts, action

@@ -143,10 +143,10 @@ class Warehouse:
     def entries(self, name: str) -> list[Entry]:
         """The table's catalog entries from its last whole-table replace on,
         oldest first."""
-        rows = sorted((r for r in self._catalog() if r[1] == name), key=lambda r: (r[0], r[2]))
+        found = [Entry.parse(version, path, mode) for version, table, path, mode in self._catalog() if table == name]
         out: list[Entry] = []
-        for version, _, path, mode in rows:
-            entry = Entry.parse(version, path, mode)
+        # Parts published together with a whole table add to it.
+        for entry in sorted(found, key=lambda e: (e.version, e.kind != "replace", e.path)):
             if entry.kind == "replace":
                 out = []
             out.append(entry)
@@ -301,6 +301,10 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def discard(self) -> None:
+        """Forgets what was staged since the last publish."""
+        self._staged = {}
+
     def publish(self) -> int:
         """Makes all staged versions visible together; returns the version."""
         if not self._staged:

@@ -4,9 +4,8 @@ monitoring jobs.
 Every stream reads a table folder as a file stream, checkpoints in its
 warehouse and runs with ``trigger(availableNow=True)``: it processes all data
 present at start in bounded micro-batches and stops; a restart reads only
-files it has not processed. Micro-batches are merged by ``foreachBatch``
-functions that are idempotent (anti-joins on keys already written), so a
-micro-batch replayed after a failure writes nothing twice.
+files it has not processed. A micro-batch replayed after a failure changes no
+result: it is merged by key, or lands rows whose copies later steps ignore.
 """
 
 from __future__ import annotations
@@ -52,13 +51,9 @@ def run_available(stream: DataFrame, each, wh: Warehouse, query: str, output_mod
 
 
 def land_attempts(wh: Warehouse):
-    """foreachBatch body: narrow attempt rows, copies and replays removed."""
+    """foreachBatch body: appends narrow attempt rows. Copies are left to the reader."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = crawl.attempts(batch)
-        known = wh.read_optional("landed_attempts")
-        if known is not None:
-            rows = rows.join(known.select("attempt_id"), "attempt_id", "left_anti")
-        wh.stage_append("landed_attempts", rows)
+        wh.stage_append("landed_attempts", crawl.attempts(batch))
         wh.publish()
     return each
 
@@ -70,7 +65,7 @@ def crawl_outcomes_hourly_job(spark: SparkSession, folder: str, wh: Warehouse,
     landed = wh.read_optional("landed_attempts")
     if landed is None:
         return spark.createDataFrame([], "hour timestamp, class string, attempts long")
-    return crawl.hourly_outcomes(landed)
+    return crawl.hourly_outcomes(landed.dropDuplicates(["attempt_id"]))
 
 
 def crawl_outcomes_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,24 +96,32 @@ def approx_distinct_recipes_per_batch(spark: SparkSession, folder: str) -> DataF
 
 def bronze_stream_ingest_job(spark: SparkSession, folder: str, wh: Warehouse,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lands each micro-batch of responses once, then ingests the crawl
-    batches it touched against bronze as it stands."""
+    """Lands the responses that are available, then ingests them in one run.
+
+    Which pages count, and where a recipe was seen first, depends on pages that
+    may land later. So micro-batches only append what they read, and bronze
+    gets its rows once all of it has landed: the result does not depend on how
+    the files were split or ordered. A run that stops in between is completed
+    by the next one. A crawl batch that gets more responses after its ingest
+    is ingested again, which adds only recipes that bronze lacks.
+    """
     source = table_stream(spark, folder, "search_responses", SEARCH_RESPONSES, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["attempt_id"])
-        known = wh.read_optional("landed_responses")
-        if known is not None:
-            rows = rows.join(known.select("attempt_id"), "attempt_id", "left_anti")
-        wh.stage_append("landed_responses", rows)
+        wh.stage_append("landed_responses", batch)
         wh.publish()
-        # The crawl batches touched: one row per crawl run in this micro-batch.
-        touched = [r[0] for r in batch.select("batch_id").distinct().collect()]
-        if touched:
-            landed = wh.read("landed_responses").where(F.col("batch_id").isin(touched))
-            bronze_ingest_job(wh, landed)
 
     run_available(source, each, wh, "bronze_ingest")
+    landed, done = wh.read_optional("landed_responses"), wh.read_optional("ingested_attempts")
+    if landed is not None:
+        fresh = landed.select("attempt_id", "batch_id").distinct()
+        if done is not None:
+            fresh = fresh.join(done.select("attempt_id"), "attempt_id", "left_anti")
+        fresh = wh.scratch("fresh_attempts", fresh)
+        if not fresh.isEmpty():
+            bronze_ingest_job(wh, landed.join(fresh.select("batch_id").distinct(), "batch_id", "left_semi"))
+            wh.stage_append("ingested_attempts", fresh)
+            wh.publish()
     return wh.read("bronze_recipes")
 
 

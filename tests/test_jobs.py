@@ -5,6 +5,7 @@ publish whole sets, and a staged table stays invisible until published."""
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -186,3 +187,76 @@ def test_recipe_upsert_query_equals_the_pure_upsert(spark):
     assert len(stamps) == 1
     kept = {r.recipe_id: r.updated_at for r in t.silver_recipes.collect() if r.recipe_id not in touched}
     assert all(kept[r.recipe_id] == r.updated_at for r in got.collect() if r.recipe_id in kept)
+
+
+def ingested(wh, before):
+    new = wh.read("bronze_recipes").join(before.select("recipe_id"), "recipe_id", "left_anti")
+    return sorted(map(tuple, new.select(*bronze_jobs.BRONZE_INGEST_COLUMNS).collect()), key=repr)
+
+
+@pytest.mark.parametrize("order", ["fetched", "reversed", "shuffled"])
+def test_bronze_stream_does_not_depend_on_file_arrival(spark, tmp_path, monkeypatch, order):
+    """Files of one response table land one by one; the first run breaks off before its ingest."""
+    seed = data_dir("sf0.01")
+    t = Tables(spark, seed)
+    want = sorted(map(tuple, bronze_jobs.bronze_ingest(spark, seed).collect()), key=repr)
+    key = {"fetched": F.col("fetched_at"), "reversed": F.col("fetched_at").desc(), "shuffled": F.xxhash64("attempt_id")}[order]
+    parts = t.search_responses.withColumn("part", F.ntile(4).over(Window.orderBy(key, "attempt_id"))).persist()
+
+    def land(*numbers):
+        for n in numbers:
+            parts.where(F.col("part") == n).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/search_responses.parquet")
+
+    wh = Warehouse.fresh(spark, seed=seed, name="arrival")
+    land(1, 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "bronze_ingest_job", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            streams.bronze_stream_ingest_job(spark, str(tmp_path), wh, max_files_per_trigger=1)
+    land(3, 4)
+    wh = Warehouse(spark, wh.root, seed=seed)
+    streams.bronze_stream_ingest_job(spark, str(tmp_path), wh, max_files_per_trigger=1)
+    assert want and ingested(wh, t.bronze_recipes) == want
+    streams.bronze_stream_ingest_job(spark, str(tmp_path), wh)
+    assert ingested(wh, t.bronze_recipes) == want
+
+
+def test_failed_ingest_closes_its_batches_and_a_rerun_completes_them(spark, monkeypatch):
+    folder = data_dir(FOLDER)
+    wh = Warehouse.fresh(spark, seed=folder, name="failing")
+    responses = Tables(spark, folder).search_responses.withColumn("batch_id", F.col("batch_id") + 1_000_000)
+    with monkeypatch.context() as patch:
+        patch.setattr(bronze_jobs, "completed_axes_update", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            bronze_jobs.bronze_ingest_job(wh, responses)
+    ours = lambda: {r.batch_id: (r.status, r.rows_written) for r in wh.read("pipeline_batches").where("batch_id > 1000000").collect()}
+    assert ours() and {status for status, _ in ours().values()} == {"failed"}
+    assert wh.read("bronze_recipes").where("batch_id > 1000000").isEmpty()
+    done = bronze_jobs.bronze_ingest_job(wh, responses)
+    finished = ours()
+    assert {status for status, _ in finished.values()} <= {"success", "quota_stopped"}
+    assert sum(rows for _, rows in finished.values()) == done["rows_written"] > 0
+    bronze_jobs.bronze_ingest_job(wh, responses)
+    assert ours() == finished
+
+
+def test_axis_progress_records_new_rows(spark):
+    folder = data_dir("sf0.01")
+    wh = Warehouse.fresh(spark, seed=folder, name="axes")
+    t = Tables(spark, folder)
+    bronze_jobs.axis_progress_job(wh, t)
+    recorded = wh.read("completed_axes").join(t.completed_axes.select("cuisine", "diet"), ["cuisine", "diet"], "left_anti")
+    first = bronze_jobs.bronze.bronze_append(bronze_jobs.bronze.first_seen_dedup(t.search_responses), t.bronze_recipes).collect()
+    axis = {r.attempt_id: (r.cuisine or "__none__", r.diet or "__none__") for r in t.search_responses.select("attempt_id", "cuisine", "diet").collect()}
+    seen = [axis[r.attempt_id] for r in first]
+    rows = recorded.collect()
+    assert rows and all(r.rows_written == seen.count((r.cuisine, r.diet)) for r in rows)
+
+
+def test_gold_settings_reach_the_reports(spark):
+    wh = Warehouse.fresh(spark, seed=data_dir(FOLDER), name="gold-settings")
+    gold_jobs.gold_create_job(wh, gold_jobs.ReportSettings(1, 2, ()))
+    top = wh.read("top_ingredients_by_region")
+    assert top.groupBy("region").count().where("count > 1").isEmpty()
+    assert not top.where("ingredient_name = 'salt'").isEmpty()
+    assert wh.read("top_recipes_by_nutrient").count() == 16
