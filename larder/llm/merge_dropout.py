@@ -24,6 +24,7 @@ MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SPACE = "▁"  # stands for a space inside pieces
 _NEVER = np.int64(1) << 40
+_SLICE_CHARACTERS = 1 << 18  # worked on together, few enough for a processor's cache
 
 
 class MergeModel:
@@ -71,7 +72,7 @@ class MergeModel:
     def encode(self, texts: Sequence[str | None], keys: np.ndarray, dropout: float = DROPOUT) -> list[np.ndarray]:
         """Piece ids of each text; ``keys`` (uint64) seed the dropout of each. A missing or empty text has none."""
         found: list[np.ndarray] = []
-        for part in slices(texts):
+        for part in slices(texts, _SLICE_CHARACTERS):
             found += self._encode_slice(texts[part], keys[part], dropout)
         return found
 
@@ -115,8 +116,9 @@ class MergeModel:
             rank[hit] = _NEVER
             before = hit[hit > 0] - 1
             rank[before[word[before] == word[before + 1]]] = _NEVER
-            fresh = np.unique(np.concatenate((before, hit[hit + 1 < len(word)])))
-            fresh = fresh[word[fresh] == word[fresh + 1]]
+            changed = np.zeros(len(word), dtype=bool)
+            changed[before] = changed[hit] = True
+            fresh = np.flatnonzero(changed[:-1] & (word[1:] == word[:-1]))
         at, symbol = np.concatenate(done_at), np.concatenate(done_symbol)
         order = np.argsort(at, kind="stable")
         at, symbol = at[order], symbol[order]
