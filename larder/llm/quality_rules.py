@@ -49,12 +49,22 @@ END
 """
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
+
+
+def _longest_repeat(lines: Column) -> Column:
+    """Words of the longest line that occurs twice or more. Sorting brings equal lines together."""
+    again = lambda s: F.filter(s, lambda line, i: line == F.get(s, i - 1))
+    longest = F.transform(F.array(F.sort_array(lines)), lambda s: F.array_max(F.transform(again(s), lambda line: F.size(_words(line)))))[0]
+    return F.when(F.size(lines) == F.size(F.array_distinct(lines)), 0).otherwise(longest)
+
+
 def measured(docs: DataFrame, output: str = "_rules") -> DataFrame:
     """``docs`` with a struct ``output`` of the measures of column ``text``. A missing text has no words."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES + " ", "")) > 0)
-    base = docs.select("*", words.alias("_words"), lines.alias("_lines"))
+    base = docs.select("*", _words(text).alias("_words"), lines.alias("_lines"))
     windows = F.expr(
         "CASE WHEN size(_words) < 3 THEN array() ELSE"
         " transform(sequence(2, size(_words) - 1), i -> xxhash64(_words[i - 2], _words[i - 1], _words[i])) END"
@@ -71,6 +81,7 @@ def measured(docs: DataFrame, output: str = "_rules") -> DataFrame:
             F.expr(_REPEATED).alias("n_repeat_words"),
             F.size("_lines").cast("bigint").alias("n_lines"),
             _count_of(text, CAPITALS).alias("n_capitals"),
+            _longest_repeat(F.col("_lines")).cast("bigint").alias("n_longest_repeat"),
         ))).alias(output),
     )
 
@@ -86,6 +97,15 @@ def _rates(m: str) -> dict[str, Column]:
     }
 
 
+def _one_repeat(m: str) -> dict[str, Column]:
+    """What the second occurrence of a document's longest repeated line adds to its rates.
+
+    Most documents repeat nothing, so the fences of these rates lie near 0. In a short text one line reaches them.
+    """
+    words, lines = (F.greatest(F.col(f"{m}.{c}"), F.lit(1)) for c in ("n_words", "n_lines"))
+    return {"repeated": 2 * F.col(f"{m}.n_longest_repeat") / words, "duplicate_lines": F.least(F.col(f"{m}.n_dup_lines"), F.lit(1)) / lines}
+
+
 def base_failed(m: str = "_rules") -> Column:
     share = round(100 * MOST_REPEATED)
     return (F.col(f"{m}.n_words") < LEAST_WORDS) | (100 * F.col(f"{m}.n_repeat_words") > share * F.col(f"{m}.n_words"))
@@ -121,14 +141,15 @@ def judged(base: DataFrame, output: str = "_rules") -> DataFrame:
     """The rows of ``measured`` with ``base_failed`` and ``kept`` in the struct of measures.
 
     A document is kept if it passes the base rules and each of its rates lies
-    within its group's fences; only the word length also has a lower one. A
-    missing language or source forms a group like any other. ``base`` is read twice.
+    within its group's fences; only the word length also has a lower one. One
+    repeated line does not count against a document. A missing language or
+    source forms a group like any other. ``base`` is read twice.
     """
     fences = written(thresholds(base, output), "rule-thresholds")
     key = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source")}
-    within = F.lit(True)
+    within, spare = F.lit(True), _one_repeat(output)
     for name, rate in _rates(output).items():
-        within = within & (rate <= F.col(f"_fences.high_{name}"))
+        within = within & (rate <= F.col(f"_fences.high_{name}") + spare.get(name, F.lit(0.0)))
     within = within & (_rates(output)["word_length"] >= F.col("_fences.low_word_length"))
     fences = fences.select(F.col("_lang").alias("_fence_lang"), F.col("_source").alias("_fence_source"), F.struct(*fences.columns[2:]).alias("_fences"))
     joined = base.join(fences, (key["lang"] == F.col("_fence_lang")) & (key["source"] == F.col("_fence_source")), "left")

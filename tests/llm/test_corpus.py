@@ -76,6 +76,17 @@ def test_rule_measures_equal_brute_force(docs, nothing):
     assert quality_rules.keep_good(nothing).count() == 0
 
 
+def test_one_repeated_line_rejects_no_document(spark):
+    rng = random.Random(5)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    closing, slogan = line(9), line(4)
+    texts = ["\n".join(line(15) for _ in range(5)) for _ in range(300)]
+    texts += ["\n".join([closing, line(30), line(30), closing]), "\n".join([line(60), *[slogan] * 7])]
+    rows = quality_rules.judged(quality_rules.measured(spark.createDataFrame([(i, t, "en", "s", 0, "x") for i, t in enumerate(texts)], SCHEMA)))
+    assert [r.doc_id for r in rows.where("not _rules.kept").collect()] == [301]
+    assert not rows.where("_rules.base_failed").count()
+
+
 def test_substring_removal_equals_brute_force(docs, nothing):
     first, expected = {}, {}
     for i, text, *_ in _rows():
