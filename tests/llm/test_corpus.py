@@ -63,6 +63,16 @@ def test_main_text_keeps_the_article_only():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>Menu</nav>") == ""
 
 
+def test_main_text_survives_closed_svg_and_words_in_attribute_values():
+    # Pages made up for this test.
+    icon = '<svg class="icon" aria-label="a > b" viewBox="0 0 8 8"/>'
+    assert html_text.main_text(f"<article><p>Before.</p>{icon}<p>After.</p></article>") == "Before. After."
+    assert html_text.main_text("<article><svg-icon name='x'></svg-icon><p>Text.</p><svg><path d='M0'/><text>No</text></svg></article>") == "Text."
+    assert html_text.main_text('<article data-title="The hidden valley"><p>Text.</p></article>') == "Text."
+    assert html_text.main_text("<div data-id='comments' title='role=search'><p>Text.</p></div>") == "Text."
+    assert html_text.main_text('<article><p>Text.</p><div class="a"hidden><p>No</p></div><div title=x HIDDEN><p>No</p></div></article>') == "Text."
+
+
 def test_rule_measures_equal_brute_force(docs, nothing):
     got = {r.doc_id: r._rules for r in quality_rules.judged(quality_rules.measured(docs)).collect()}
     for i, text, *_ in _rows():
