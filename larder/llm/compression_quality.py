@@ -73,20 +73,25 @@ def _dictionary(texts: Sequence[str]) -> bytes:
 
 
 def fit(rows: pd.DataFrame) -> CompressionModel:
-    """A model from columns text and label. Without rows of both labels every score is the labels' mean, or 0.5."""
+    """A model from columns text, label and, unless all rows count alike, weight.
+
+    Without rows of both labels every score is the labels' mean, or 0.5.
+    """
+    counts = rows["weight"].to_numpy(dtype=float) if "weight" in rows else np.ones(len(rows))
     index = np.arange(len(rows))
     build, check = rows[index % 2 == 0], rows[index % 2 == 1]
     model = CompressionModel(_dictionary(build["text"][build["label"] == 1].tolist()), _dictionary(build["text"][build["label"] == 0].tolist()))
-    mean = float(rows["label"].mean()) if len(rows) else 0.5
+    mean = float(np.average(rows["label"], weights=counts)) if len(rows) else 0.5
     if check["label"].nunique() < 2 or build["label"].nunique() < 2:
         mean = min(max(mean, 0.001), 0.999)
         model.weights = (float(np.log(mean / (1 - mean))), 0.0, 0.0)
         return model
     x, y = model.features(check["text"].tolist()), check["label"].to_numpy(dtype=float)
+    counts = counts[index % 2 == 1] / counts[index % 2 == 1].mean()
     w, ridge = np.zeros(3), np.diag([1e-4, 1e-2, 1e-2])
     for _ in range(50):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        w += np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (counts * (y - p)) - ridge @ w)
     model.weights = tuple(float(v) for v in w)
     return model
 

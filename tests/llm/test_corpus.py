@@ -18,6 +18,7 @@ from larder.llm import (
     compression_quality, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
 )
 from larder.llm.encoding import encoder
+from larder.llm.labelled import sample
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -197,3 +198,14 @@ def test_classifiers_on_held_out_rows():
     scorer = compression_quality.fit(quality[:200])
     assert ((scorer.scores(quality["text"][200:].tolist()) >= 0.5) == quality["label"][200:]).mean() > 0.95
     assert len(scorer.scores([None, ""])) == 2
+
+
+def test_quality_scores_keep_the_label_shares_of_the_table(spark):
+    # Invented texts that say nothing about their labels, of which six in seven are good.
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("people live here and work in the town near river".split(), k=60)) for _ in range(1400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(1400)], "doc_id bigint, quality int")
+    for per_class in (100, 2000):
+        model = compression_quality.fit(sample(docs, labels, "quality", 4, 2, per_class, 8000))
+        assert 0.78 < model.scores(texts).mean() < 0.92
