@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
-    compression_quality, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
+    compression_quality, fingerprints, html_text, jaccard_groups, manifest, merge_dropout, packing, quality_rules, simhash_groups, substring_dedup, token_files, toxicity,
+    whitening,
 )
 from larder.llm.labelled import fold
 from larder.llm.scratch import written
@@ -81,3 +82,29 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A varied segmentation of every document, and whether it decodes to the text."""
     rows = merge_dropout.segmented(read_table(spark, folder, "documents"))
     return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids", "lossless")
+
+
+def documents_alike_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of each document's four-word shingles, and its group: at most four bits apart, directly or through others."""
+    return simhash_groups.similar_groups(read_table(spark, folder, "documents"), shingle_words=4, radius=4)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in a hash tree over all of them, checked after a third of the ids had their text lower-cased."""
+    docs = read_table(spark, folder, "documents")
+    text = F.col("text").cast("string")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate(text, manifest.UPPER, manifest.LOWER)).otherwise(text)
+    leaves = [manifest.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), t) for t in (text, tampered)]
+    return manifest.manifest(docs, *leaves)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in the four directions in which embeddings vary most, scaled to unit variance."""
+    table = read_table(spark, folder, "embeddings")
+    model = whitening.fit(table)
+    rows = whitening.whitened(table.select("vec_id", "embedding"), model).where("_white is not null")
+    share = F.lit([float(v / model.total_variance) for v in model.variances] or None).cast("array<double>")
+    return rows.select("vec_id", "_white.deviation", F.posexplode("_white.values").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+        share[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
