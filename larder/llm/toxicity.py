@@ -18,10 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.labelled import sample
+from larder.llm.labelled import labelled_rows
 
 PER_CLASS = 4000
-LONGEST_SAMPLE = 20_000
 TOXIC = 0.7
 COUNTERFACTUAL_PENALTY = 10.0
 # A feature takes part if its rate differs between the labels by this many standard errors.
@@ -67,50 +66,62 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.array(totals, dtype=float), -30, 30)))
 
 
-def _telling(rows: pd.DataFrame, features: list[set[str]]) -> list[str]:
-    """Features whose log odds differ clearly between the labels; repeated texts count once."""
-    first = ~rows["text"].duplicated().to_numpy()
-    label = rows["label"].to_numpy()
-    counts = [Counter(f for fs, take in zip(features, first & (label == v)) if take for f in fs) for v in (0, 1)]
-    sizes = [int((first & (label == v)).sum()) for v in (0, 1)]
-    names = []
-    for f in counts[0].keys() | counts[1].keys():
-        n, t = counts[0][f] + 0.5, counts[1][f] + 0.5
-        odds = np.log(t / (sizes[1] + 1 - t)) - np.log(n / (sizes[0] + 1 - n))
-        if abs(odds) >= LEAST_EVIDENCE * np.sqrt(1 / n + 1 / t):
-            names.append(f)
-    return sorted(names)
+# Features of the terms above. They always take part, so that the penalty can act on them.
+_IDENTITY = _features(set(_SWAP))
 
 
-def fit(rows: pd.DataFrame, steps: int = 300, ridge: float = 0.02) -> ToxicityModel:
-    """A model from columns text and label. Without both labels every score is the labels' mean, or 0."""
+def _telling(features: list[np.ndarray], vocabulary: dict[str, int], label: np.ndarray) -> list[str]:
+    """Features whose log odds differ clearly between the labels, and those of identity terms."""
+    sizes = [int((label == v).sum()) for v in (0, 1)]
+    counts = [np.bincount(np.concatenate([np.zeros(0, dtype=np.int64), *[f for f, y in zip(features, label) if y == v]]), minlength=len(vocabulary)) + 0.5 for v in (0, 1)]
+    n, t = counts
+    odds = np.log(t / (sizes[1] + 1 - t)) - np.log(n / (sizes[0] + 1 - n))
+    telling = np.abs(odds) >= LEAST_EVIDENCE * np.sqrt(1 / n + 1 / t)
+    return sorted(f for f, k in vocabulary.items() if telling[k] or f in _IDENTITY)
+
+
+def fit(rows: pd.DataFrame, steps: int = 300, ridge: float = 0.02, penalty: float = COUNTERFACTUAL_PENALTY) -> ToxicityModel:
+    """A model from columns words (see ``distinct_words``) and label. Repeated word lists count once.
+
+    Without both labels every score is the labels' mean, or 0.
+    """
+    rows = rows.drop_duplicates(["words", "label"])
     if rows["label"].nunique() < 2:
         mean = min(max(float(rows["label"].mean()) if len(rows) else 0.0, 0.001), 0.999)
         return ToxicityModel(float(np.log(mean / (1 - mean))), {})
-    words = [set(_WORD.findall(t.lower())) for t in rows["text"]]
-    features = [_features(w) for w in words]
-    swapped = [(k, _features({_SWAP.get(x, x) for x in w})) for k, w in enumerate(words) if w & _SWAP.keys()]
-    names = _telling(rows, features)
-    index = {f: k for k, f in enumerate(names)}
+    vocabulary: dict[str, int] = {f: k for k, f in enumerate(sorted(_IDENTITY))}
 
-    def table(sets: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        columns = [[index[f] for f in fs if f in index] for fs in sets]
-        return np.repeat(np.arange(len(sets)), [len(c) for c in columns]), np.array([c for cs in columns for c in cs], dtype=np.int64)
+    def numbers(found: set[str]) -> np.ndarray:
+        return np.array(sorted(vocabulary.setdefault(f, len(vocabulary)) for f in found), dtype=np.int32)
 
-    row, column = table(features)
-    more_row, more = table([fs - features[k] for k, fs in swapped])
-    less_row, less = table([features[k] - fs for k, fs in swapped])
+    features = [numbers(_features(set(w.split()))) for w in rows["words"]]
+    swapped = [(k, numbers(_features({_SWAP.get(x, x) for x in w.split()}))) for k, w in enumerate(rows["words"]) if not _SWAP.keys().isdisjoint(w.split())]
     y = rows["label"].to_numpy(dtype=float)
+    names = _telling(features, vocabulary, y)
+    index = np.full(len(vocabulary), -1)
+    index[[vocabulary[f] for f in names]] = np.arange(len(names))
+
+    def table(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        column = index[np.concatenate([np.zeros(0, dtype=np.int64), *sets])]
+        return row[column >= 0], column[column >= 0]
+
+    def total(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(places, values, size).astype(float)  # whole numbers if there are no places
+
+    row, column = table(features)
+    more_row, more = table([np.setdiff1d(s, features[k]) for k, s in swapped])
+    less_row, less = table([np.setdiff1d(features[k], s) for k, s in swapped])
     cost = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
     w, bias, squares, bias_square = np.zeros(len(names)), 0.0, np.full(len(names), 1e-8), 1e-8
     for _ in range(steps):  # gradient steps with a rate per weight
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[column], len(y)) + bias, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(total(row, w[column], len(y)) + bias, -30, 30)))
         error = (p - y) * cost
-        slope = np.bincount(column, error[row], len(w)) + ridge * w / len(y)
+        slope = total(column, error[row], len(w)) + ridge * w / len(y)
         if swapped:
-            change = np.bincount(more_row, w[more], len(swapped)) - np.bincount(less_row, w[less], len(swapped))
-            change *= 2 * COUNTERFACTUAL_PENALTY / len(swapped)
-            slope += np.bincount(more, change[more_row], len(w)) - np.bincount(less, change[less_row], len(w))
+            change = total(more_row, w[more], len(swapped)) - total(less_row, w[less], len(swapped))
+            change *= 2 * penalty / len(swapped)
+            slope += total(more, change[more_row], len(w)) - total(less, change[less_row], len(w))
         squares += slope**2
         bias_square += error.sum() ** 2
         w -= 0.1 * slope / np.sqrt(squares)
@@ -118,9 +129,21 @@ def fit(rows: pd.DataFrame, steps: int = 300, ridge: float = 0.02) -> ToxicityMo
     return ToxicityModel(float(bias), {f: float(v) for f, v in zip(names, w) if abs(v) > 1e-3})
 
 
+def distinct_words(text: str | None) -> str:
+    """What the model looks at: the words of a text in lower case, each once, joined by spaces."""
+    return " ".join(sorted(set(_WORD.findall((text or "").lower()))))
+
+
 def fit_on(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> ToxicityModel:
-    """Fit on a bounded sample of labelled documents outside the held-out fold."""
-    return fit(sample(docs, labels, "toxic", folds, held_out, PER_CLASS, LONGEST_SAMPLE))
+    """Fit on up to ``PER_CLASS`` labelled documents of each class outside the held-out fold; whole texts, of which the words travel."""
+
+    @F.pandas_udf("string")
+    def words_of(texts: pd.Series) -> pd.Series:
+        return texts.map(distinct_words)
+
+    rows = labelled_rows(docs, labels, "toxic", folds, held_out, PER_CLASS)
+    words = rows.select("doc_id", words_of("text").alias("words"), "label").toPandas()
+    return fit(words.sort_values(["doc_id", "label"]).reset_index(drop=True))
 
 
 def scored(docs: DataFrame, model: ToxicityModel, output: str = "_toxicity") -> DataFrame:

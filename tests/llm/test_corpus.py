@@ -190,6 +190,7 @@ def test_classifiers_on_held_out_rows():
     plain, insults = "people live here and work in the town near river with friends".split(), "idiot moron scum".split()
     line = lambda extra: " ".join(rng.sample(plain, 8) + ([rng.choice(insults)] if extra else []))
     rows = pd.DataFrame([(line(k % 2), k % 2) for k in range(400)], columns=["text", "label"])
+    rows["words"] = [toxicity.distinct_words(t) for t in rows["text"]]
     model = toxicity.fit(rows[:300])
     assert ((model.scores(rows["text"][300:].tolist()) >= 0.5) == rows["label"][300:]).mean() > 0.95
     assert model.scores(["Muslim women and black men live here."])[0] < 0.5
@@ -200,6 +201,18 @@ def test_classifiers_on_held_out_rows():
     assert len(scorer.scores([None, ""])) == 2
 
 
+def test_penalty_clears_neutral_mentions_of_a_group():
+    # Invented sentences whose labels are biased against one group.
+    rng = random.Random(6)
+    plain = "people live here and work in the town near river with friends".split()
+    texts = [(" ".join(rng.sample(plain, 8) + [group]), label) for group, share in (("muslim", 0.8), ("christian", 0.2)) for label in (0, 1) for _ in range(int(200 * (share if label else 1 - share)))]
+    texts += [(" ".join(rng.sample(plain, 8) + ["scum"]), 1) for _ in range(100)]
+    rows = pd.DataFrame([(toxicity.distinct_words(t + f" w{chr(97 + k % 26)}{chr(97 + k // 26)}"), y) for k, (t, y) in enumerate(texts)], columns=["words", "label"])
+    mentions = ["a muslim family lives here", "a christian family lives here"]
+    biased, fair = (toxicity.fit(rows, penalty=p).scores(mentions) for p in (0.0, toxicity.COUNTERFACTUAL_PENALTY))
+    assert fair[0] < biased[0] - 0.05 and abs(fair[0] - fair[1]) < abs(biased[0] - biased[1]) / 3
+
+
 def test_quality_scores_keep_the_label_shares_of_the_table(spark):
     # Invented texts that say nothing about their labels, of which six in seven are good.
     rng = random.Random(4)
