@@ -1,230 +1,12 @@
-"""Cleaning rules as staged column expressions.
-
-Each rule runs on whole columns inside Spark; nothing is evaluated in Python.
-Steps that read their input more than once sit in their own projection, so the
-optimizer does not inline them into one exponentially growing expression.
-"""
+"""Cleaning rules for units, tags, instructions and nutrients as column expressions."""
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.text import DIGIT, WS, py_strip, title_case
-from larder.rules import DEFAULT_NAME_RULES, NUTRIENTS, UNIT_ALIASES, NameRules
-
-# Reject reasons, in the order their rules are tested.
-REJECT_REASONS = (
-    "empty", "leading_digit", "equals", "alternative", "spaced_slash",
-    "embedded_measure", "noise_opening", "unit_opening", "range_fragment",
-    "single_letter", "noise_phrase", "too_short", "too_long",
-)
-
-
-def _name_stages(rules: NameRules):
-    """The cleaning steps as stages over a dict of columns.
-
-    Each stage reads the fields of the previous one; callers materialize every
-    stage (as columns or as array elements) before the next, so no step's
-    expression is inlined into the next one.
-    """
-    measure = f"{WS}{DIGIT}+{WS}*(?:tbsp|tsp|cup|oz|ml|g|lb)"
-
-    # Literal tests run on the UTF-8 bytes (no regex, no string conversion).
-    def starts_with_any(n, texts):
-        return functools.reduce(lambda a, b: a | b, [n.startswith(t) for t in texts])
-
-    def contains_any(n, texts):
-        return functools.reduce(lambda a, b: a | b, [n.contains(t) for t in texts])
-
-    def opening(f):  # steps 0 and 1
-        raw = f["raw"]
-        return {
-            "reason": F.when(raw.isNull() | (raw == ""), F.lit("empty")),
-            "n": py_strip(F.replace(F.lower(py_strip(raw)), F.lit('"'), F.lit(""))),
-        }
-
-    def prefix(f):  # step 2: the first matching noise prefix, once
-        n = f["n"]
-        cut = None
-        for p in rules.prefixes:
-            rest = py_strip(F.substring(n, len(p) + 1, 1 << 30))
-            cut = F.when(n.startswith(p), rest) if cut is None else cut.when(n.startswith(p), rest)
-        return {"reason": f["reason"], "n": cut.otherwise(n)}
-
-    markers = F.array(*[F.lit(m) for m in rules.markers])
-
-    def cut_markers(f):  # step 3: cut at each marker in turn, guarded by byte tests
-        n = f["n"]
-        fold = F.aggregate(
-            markers, n,
-            lambda acc, m: F.when(
-                F.call_function("instr", acc, m) > 0,
-                py_strip(F.call_function("substring_index", acc, m, F.lit(1))),
-            ).otherwise(acc),
-        )
-        return {"reason": f["reason"], "n": F.when(contains_any(n, rules.markers), fold).otherwise(n)}
-
-    leading_digit, spaced_slash = f"^{DIGIT}", f"{WS}/{WS}"
-    range_fragment, single_letter = f"^to{WS}+{DIGIT}", f"^[a-z]{WS}"
-    any_reject = "|".join(f"(?:{r})" for r in (leading_digit, spaced_slash, measure, range_fragment, single_letter))
-
-    def reject(f):  # steps 4 to 11 on the cut text, then the '[' cut of step 12
-        n = f["n"]
-        reason = (
-            F.when(n.rlike(leading_digit), F.lit("leading_digit"))
-            .when(n.contains("="), F.lit("equals"))
-            .when(n.contains("-or-"), F.lit("alternative"))
-            .when(n.rlike(spaced_slash), F.lit("spaced_slash"))
-            .when(n.rlike(measure), F.lit("embedded_measure"))
-            .when(starts_with_any(n, rules.openings), F.lit("noise_opening"))
-            .when(starts_with_any(n, rules.unit_openings), F.lit("unit_opening"))
-            .when(n.rlike(range_fragment), F.lit("range_fragment"))
-            .when(n.rlike(single_letter), F.lit("single_letter"))
-        )
-        # One combined regex screens the name; the ordered tests run only
-        # when some test can fire.
-        screen = (n.contains("=") | n.contains("-or-") | starts_with_any(n, rules.openings)
-                  | starts_with_any(n, rules.unit_openings) | n.rlike(any_reject))
-        # (?d): '.' and '$' treat only '\n' as a line end, as Python's re does.
-        return {
-            "reason": F.coalesce(f["reason"], F.when(screen, reason)),
-            "n": F.when(n.contains("["), py_strip(F.regexp_replace(n, F.lit("(?d)\\[.*"), F.lit("")))).otherwise(n),
-        }
-
-    def tidy(f):  # rest of step 12, stripping after each cut
-        n = f["n"]
-        n = F.when(n.contains(")"), py_strip(F.regexp_replace(n, F.lit("(?d)\\)+$"), F.lit("")))).otherwise(n)
-        return {"reason": f["reason"], "n": n}
-
-    def dash_space(f):
-        n = f["n"]
-        n = F.when(n.contains("-"), py_strip(F.regexp_replace(n, F.lit(f"(?d)-{WS}.*$"), F.lit("")))).otherwise(n)
-        return {"reason": f["reason"], "n": n}
-
-    def split_dash(f):
-        n = f["n"]
-        n = F.when(F.instr(n, " - ") > 0, py_strip(F.substring_index(n, " - ", 1))).otherwise(n)
-        return {"reason": f["reason"], "n": n}
-
-    def trailing_measure(f):
-        n = f["n"]
-        n = F.when(n.contains("-"), py_strip(F.regexp_replace(n, F.lit(f"(?d)-{DIGIT}+[a-z]*$"), F.lit("")))
-                   ).otherwise(n)
-        return {"reason": f["reason"], "n": n}
-
-    def final(f):  # steps 13 and 14 on the tidied text
-        n = f["n"]
-        length = F.length(n)
-        reason = F.coalesce(
-            f["reason"],
-            F.when(contains_any(n, rules.phrases), F.lit("noise_phrase"))
-            .when(length < rules.min_length, F.lit("too_short"))
-            .when(length > rules.max_length, F.lit("too_long")),
-        )
-        return {"reason": reason, "n": F.when(reason.isNull(), n)}
-
-    return [opening, prefix, cut_markers, reject, tidy, dash_space, split_dash, trailing_measure, final]
-
-
-def clean_ingredient_names(
-    df: DataFrame,
-    raw_col: str,
-    name_col: str = "name",
-    reason_col: str = "reject_reason",
-    rules: NameRules = DEFAULT_NAME_RULES,
-) -> DataFrame:
-    """Adds the cleaned name and the reject reason of the column ``raw_col``.
-
-    Exactly one of the two new columns is non-null for each row. The fourteen
-    steps run in order: opening cleanup, one noise prefix, the cut markers,
-    the reject tests on the cut text, the tidy-up cuts, and the phrase and
-    length tests on the tidied text.
-    """
-    cols = df.columns
-    n_col, r_col = f"__{name_col}_n", f"__{name_col}_reason"
-    df = df.withColumn(n_col, F.col(raw_col))
-    fields = {"raw": F.col(n_col)}
-    for stage in _name_stages(rules):
-        out = stage(fields)
-        df = df.withColumns({n_col: out["n"], r_col: out.get("reason", F.lit(None).cast("string"))})
-        fields = {"n": F.col(n_col), "reason": F.col(r_col)}
-    out = df.select(*cols, F.col(n_col).alias(name_col), F.col(r_col).alias(reason_col))
-    return fence(out)
-
-
-def fence(df: DataFrame) -> DataFrame:
-    """Returns ``df`` unchanged behind a one-row-per-row generator.
-
-    A later filter on the cleaned columns would otherwise be pushed down
-    through the staged projections and rewritten into one expression that
-    repeats every earlier stage (exponential in the number of stages). A
-    filter cannot pass below a generator that produces the columns it reads.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def clean_ingredient_entries(
-    entries: DataFrame, key_cols: list[str], rules: NameRules = DEFAULT_NAME_RULES
-) -> DataFrame:
-    """The cleaned ingredient list in long form: one row per kept entry.
-
-    ``entries`` holds one row per ingredient entry with ``key_cols`` (the
-    owner of the list), ``pos`` (its place in the list), ``id``,
-    ``nameClean``, ``amount`` and ``unit``. Entries with a null or zero id and
-    rejected names are dropped; of several entries with one cleaned name the
-    first (lowest ``pos``) is kept. The rules run as whole-stage-generated
-    column expressions; the only shuffle groups (owner, name), which spreads
-    a very common name over all owners.
-    """
-    valid = entries.where(F.col("id").isNotNull() & (F.col("id") != 0))
-    named = clean_ingredient_names(valid, "nameClean", "name", "__reason").where(F.col("name").isNotNull())
-    first = named.groupBy(*key_cols, "name").agg(
-        F.min_by(F.struct("pos", "amount", normalize_unit(F.col("unit")).alias("unit")), F.col("pos")).alias("e"))
-    return first.select(*key_cols, F.col("e.pos").alias("pos"), "name", F.col("e.amount").alias("amount"),
-                        F.col("e.unit").alias("unit"))
-
-
-def with_clean_ingredients(
-    df: DataFrame, entries_col: str, out_col: str = "ingredients", rules: NameRules = DEFAULT_NAME_RULES
-) -> DataFrame:
-    """Adds the cleaned ingredient list of each row's ``entries_col``.
-
-    ``entries_col`` is an array of (id, nameClean, amount, unit) structs.
-    Entries whose id is null or 0 are dropped, names are cleaned by the same
-    stages as ``clean_ingredient_names``, rejects are dropped, and only the
-    first entry of each cleaned name is kept, with its amount and normalized
-    unit, in array order. Everything runs as array transforms inside the row,
-    so the largest data never needs a shuffle; each stage is its own
-    projection so no stage is evaluated twice.
-    """
-    tmp = f"__{out_col}_work"
-    arr = F.filter(F.coalesce(F.col(entries_col), F.array()),
-                   lambda e: e.isNotNull() & F.coalesce(e["id"] != 0, F.lit(False)))
-    df = df.withColumn(tmp, F.transform(arr, lambda e: F.struct(
-        e["nameClean"].alias("n"), F.lit(None).cast("string").alias("reason"),
-        e["amount"].alias("amount"), e["unit"].alias("unit"),
-    )))
-    def element_step(stage, first):
-        def step(e):
-            out = stage({"raw": e["n"]} if first else {"n": e["n"], "reason": e["reason"]})
-            return F.struct(out["n"].alias("n"), out["reason"].alias("reason"),
-                            e["amount"].alias("amount"), e["unit"].alias("unit"))
-        return step
-
-    for i, stage in enumerate(_name_stages(rules)):
-        df = df.withColumn(tmp, F.transform(F.col(tmp), element_step(stage, i == 0)))
-    df = df.withColumn(tmp, F.filter(F.col(tmp), lambda e: e["n"].isNotNull()))
-    names = f"__{out_col}_names"
-    df = df.withColumn(names, F.transform(F.col(tmp), lambda e: e["n"]))
-    firsts = F.filter(F.col(tmp), lambda e, i: F.array_position(F.col(names), e["n"]) == i + 1)
-    df = df.withColumn(out_col, F.transform(firsts, lambda e: F.struct(
-        e["n"].alias("name"), e["amount"].alias("amount"), normalize_unit(e["unit"]).alias("unit")
-    )))
-    return df.drop(tmp, names)
-
+from larder.functions.text import py_strip, title_case
+from larder.rules import NUTRIENTS, UNIT_ALIASES
 
 def unit_alias_map(aliases: dict[str, str] = UNIT_ALIASES) -> Column:
     return F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.json_text import json_object
 from larder.operators.crawl import PAGE_KEY, UNKNOWN_AXIS_RANK, axis_rank
 from larder.rules import DEFAULT_GRID, NUTRIENT_API_NAMES, SearchGrid
 from larder.sources.schemas import NUTRIENT_DECIMAL, PAGE
@@ -22,7 +23,7 @@ def results(search_responses: DataFrame) -> DataFrame:
     parses and holds a results array, with its 0-based position. Copies of
     an attempt are not removed here."""
     parsed = search_responses.where(F.col("http_status") == 200).select(
-        "attempt_id", *PAGE_KEY, "attempt", "fetched_at", F.from_json(F.col("body"), PAGE).alias("p"))
+        "attempt_id", *PAGE_KEY, "attempt", "fetched_at", json_object(F.col("body"), PAGE).alias("p"))
     return parsed.select(
         "attempt_id", *PAGE_KEY, "attempt", "fetched_at", F.col("p.code").alias("code"),
         F.posexplode(F.col("p.results")).alias("position", "r"),

@@ -118,6 +118,7 @@ WHERE NOT EXISTS (SELECT 1 FROM completed_axes c
 
 ATTEMPT_ROWS = f"""
 SELECT attempt_id, batch_id, cuisine, diet, "offset", attempt, http_status, fetched_at,
+  http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(CAST(CASE WHEN json_valid(body) THEN body END AS JSON)) = 'OBJECT' AS is_object,
   CASE WHEN http_status = 200 AND json_valid(body) THEN TRY_CAST(json_extract(body, '$.code') AS BIGINT) END AS code,
   CASE WHEN http_status = 200 AND json_valid(body) AND json_type(json_extract(body, '$.results')) = 'ARRAY'
        THEN CAST(json_array_length(json_extract(body, '$.results')) AS INTEGER) END AS n_results,
@@ -130,13 +131,14 @@ WITH t AS ({ATTEMPT_ROWS}),
 p AS (
   SELECT batch_id, cuisine, diet, "offset", CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
          arg_max(http_status, attempt) AS final_status, arg_max(code, attempt) AS code,
-         arg_max(n_results, attempt) AS n_results
+         arg_max(n_results, attempt) AS n_results, arg_max(coalesce(is_object, false), attempt) AS is_object,
+         max(attempt) AS final_attempt
   FROM t GROUP BY ALL
 )
-SELECT batch_id, cuisine, diet, "offset", attempts, final_status,
+SELECT batch_id, cuisine, diet, "offset", attempts, final_status, final_attempt,
   CASE WHEN final_status = 402 THEN 'quota'
        WHEN final_status = 200 AND code IS NOT NULL AND code <> 200 THEN 'api_error'
-       WHEN final_status IS NULL OR final_status <> 200 THEN 'exhausted'
+       WHEN final_status IS NULL OR final_status <> 200 OR NOT is_object THEN 'exhausted'
        ELSE 'ok' END AS outcome,
   n_results
 FROM p
@@ -207,24 +209,11 @@ FROM ({ATTEMPT_ROWS}) t GROUP BY ALL
 """
 
 BRONZE_INGEST_SQL = f"""
-WITH t AS ({ATTEMPT_ROWS}),
-p AS (
-  SELECT batch_id, cuisine, diet, "offset", max(attempt) AS final_attempt,
-         arg_max(http_status, attempt) AS final_status, arg_max(code, attempt) AS code,
-         arg_max(n_results, attempt) AS n_results, arg_max(fetched_at, attempt) AS final_fetched_at
-  FROM t GROUP BY ALL
-),
-o AS (
-  SELECT *, CASE WHEN final_status = 402 THEN 'quota'
-       WHEN final_status = 200 AND code IS NOT NULL AND code <> 200 THEN 'api_error'
-       WHEN final_status IS NULL OR final_status <> 200 THEN 'exhausted' ELSE 'ok' END AS outcome
-  FROM p
-),
-stops AS (SELECT batch_id, min(final_fetched_at) AS stop_at FROM o WHERE outcome <> 'ok' GROUP BY batch_id),
+WITH o AS (SELECT *, {AXIS_RANK} AS axis_rank FROM ({OUTCOMES}) x),
+stops AS (SELECT batch_id, min((axis_rank, "offset")) AS stop FROM o WHERE outcome <> 'ok' GROUP BY batch_id),
 counted AS (
   SELECT o.* FROM o LEFT JOIN stops USING (batch_id)
-  WHERE o.outcome = 'ok' AND o.final_status = 200 AND o.n_results IS NOT NULL
-    AND (stops.stop_at IS NULL OR o.final_fetched_at < stops.stop_at)
+  WHERE (stops.stop IS NULL OR (o.axis_rank, o."offset") < stops.stop)
     AND NOT EXISTS (SELECT 1 FROM completed_axes c WHERE c.cuisine = coalesce(o.cuisine, '__none__')
                     AND c.diet = coalesce(o.diet, '__none__'))
 ),

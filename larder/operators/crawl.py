@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.json_text import json_object
 from larder.rules import DEFAULT_GRID, NO_FILTER, SearchGrid
 from larder.sources.schemas import PAGE_STATUS
 
@@ -70,13 +71,15 @@ def pending_axes(plan: DataFrame, completed_axes: DataFrame) -> DataFrame:
 
 def attempts(search_responses: DataFrame) -> DataFrame:
     """One narrow row per landed attempt (copies removed): page key, attempt,
-    status, fetch time, the body's code, results size and totalResults."""
-    body = F.from_json(F.col("body"), PAGE_STATUS)
+    status, fetch time, whether the body is a JSON object, its code, results
+    size and totalResults."""
+    body = json_object(F.col("body"), PAGE_STATUS)
     narrow = search_responses.select(
         "attempt_id", *PAGE_KEY, "attempt", "http_status", "fetched_at",
         F.when(F.col("http_status") == 200, body).alias("b"),
     ).select(
         "attempt_id", *PAGE_KEY, "attempt", "http_status", "fetched_at",
+        F.col("b").isNotNull().alias("is_object"),
         F.col("b.code").alias("code"),
         F.size(F.col("b.results")).alias("n_results"),
         F.size(F.filter(F.col("b.results"), lambda r: r.isNull() | r["id"].isNull())).alias("n_without_id"),
@@ -103,15 +106,16 @@ def attempt_class(http_status: F.Column, code: F.Column) -> F.Column:
 def page_outcomes(attempt_rows: DataFrame) -> DataFrame:
     """One outcome per page from its final (highest-numbered) attempt:
     quota (402), api_error (200 with a body code other than 200), exhausted
-    (no response, 429 or another non-200 status) or ok."""
-    final = F.max_by(F.struct("http_status", "code", "n_results", "n_without_id", "fetched_at", "attempt"), "attempt")
+    (no response, 429 or another non-200 status, or 200 without a JSON object)
+    or ok. An object without results is the end of its axis: ok with 0 results."""
+    final = F.max_by(F.struct("http_status", "is_object", "code", "n_results", "n_without_id", "fetched_at", "attempt"), "attempt")
     pages = attempt_rows.groupBy(*PAGE_KEY).agg(
         final.alias("f"), F.count_distinct("attempt").cast("int").alias("attempts"))
     status, code = F.col("f.http_status"), F.col("f.code")
     outcome = (
         F.when(status == 402, F.lit("quota"))
         .when((status == 200) & code.isNotNull() & (code != 200), F.lit("api_error"))
-        .when(status.isNull() | (status != 200), F.lit("exhausted"))
+        .when(status.isNull() | (status != 200) | ~F.col("f.is_object"), F.lit("exhausted"))
         .otherwise(F.lit("ok"))
     )
     return pages.select(
@@ -120,14 +124,11 @@ def page_outcomes(attempt_rows: DataFrame) -> DataFrame:
         F.col("f.fetched_at").alias("final_fetched_at"),
         F.col("f.attempt").alias("final_attempt"),
         F.coalesce(F.col("f.n_without_id"), F.lit(0)).alias("without_id"),
-        F.col("f.n_results").isNotNull().alias("has_results"),
     )
 
 
-def axis_progress(outcomes: DataFrame, grid: SearchGrid = DEFAULT_GRID) -> DataFrame:
-    """Per batch and axis: counted pages and results, and whether the axis is
-    complete (a counted page under a full page, or every offset counted
-    full, which marks it truncated).
+def with_counted(outcomes: DataFrame, grid: SearchGrid = DEFAULT_GRID) -> DataFrame:
+    """``outcomes`` with ``counted``: whether the results of a page are used.
 
     Within a batch pages are ordered by axis rank, then offset; the first page
     that is not ok stops the batch, and it and every later page do not count.
@@ -137,8 +138,15 @@ def axis_progress(outcomes: DataFrame, grid: SearchGrid = DEFAULT_GRID) -> DataF
     order = F.struct("axis_rank", "offset")
     stops = ranked.where(F.col("outcome") != "ok").groupBy("batch_id").agg(F.min(order).alias("stop"))
     # One row per batch: the planner broadcasts it when it is small.
-    marked = ranked.join(stops, "batch_id", "left").withColumn(
-        "counted", F.col("stop").isNull() | (order < F.col("stop")))
+    return ranked.join(stops, "batch_id", "left").withColumn(
+        "counted", F.col("stop").isNull() | (order < F.col("stop"))).drop("stop", "axis_rank")
+
+
+def axis_progress(outcomes: DataFrame, grid: SearchGrid = DEFAULT_GRID) -> DataFrame:
+    """Per batch and axis: counted pages and results, and whether the axis is
+    complete (a counted page under a full page, or every offset counted
+    full, which marks it truncated)."""
+    marked = with_counted(outcomes, grid)
     full = grid.page_size
     n_offsets = grid.max_offset // grid.page_size + 1
     per_axis = marked.groupBy("batch_id", "cuisine", "diet").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.names import NameRules
 from larder.operators.silver import VERSION_COLUMNS, conform, with_validation
 from larder.rules import CUISINE_REGION, NUTRIENTS, SILVER_PIPELINE
 from larder.sources.schemas import SILVER_DECIMAL
@@ -83,12 +84,12 @@ def latest_valid_versions(increment: DataFrame) -> DataFrame:
     return best.select("v.*")
 
 
-def latest_conformed(increment: DataFrame) -> DataFrame:
+def latest_conformed(increment: DataFrame, rules: NameRules) -> DataFrame:
     """The conformed latest valid version of each recipe of the increment.
 
     The versions come out of an aggregate on recipe_id, so the ingredient
     cleaning keyed by recipe_id reuses that partitioning."""
-    return conform(latest_valid_versions(increment), key="recipe_id")
+    return conform(latest_valid_versions(increment), rules, key="recipe_id")
 
 
 # -- dimensions ----------------------------------------------------------------

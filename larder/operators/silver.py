@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.cleaning import (
-    clean_ingredient_entries,
-    clean_ingredient_names,
     instructions_text as build_instructions_text,
     invalid_reason,
     normalize_tags,
     normalize_unit,
     rounded_nutrients,
-    with_clean_ingredients,
 )
+from larder.functions.json_text import json_array
+from larder.functions.names import NameRules, with_clean_names
 from larder.functions.text import py_strip
 from larder.rules import NUTRIENTS
 from larder.sources.schemas import ANY_ARRAY, INGREDIENT_ENTRIES, INSTRUCTION_GROUPS
@@ -27,25 +26,21 @@ from larder.sources.schemas import ANY_ARRAY, INGREDIENT_ENTRIES, INSTRUCTION_GR
 
 def decode_groups(col: str = "instructions_raw") -> F.Column:
     """Instruction groups of a JSON text column; null or malformed gives []."""
-    return F.coalesce(F.from_json(F.col(col), INSTRUCTION_GROUPS), F.array().cast(INSTRUCTION_GROUPS))
+    return json_array(F.col(col), INSTRUCTION_GROUPS)
 
 
 def decode_entries(col: str = "extended_ingredients") -> F.Column:
     """Ingredient entries of a JSON text column; null or malformed gives []."""
-    return F.coalesce(F.from_json(F.col(col), INGREDIENT_ENTRIES), F.array().cast(INGREDIENT_ENTRIES))
+    return json_array(F.col(col), INGREDIENT_ENTRIES)
 
 
 def json_decode(bronze: DataFrame) -> DataFrame:
     """Element counts of the two JSON columns per bronze row (a lone object
     counts as one element; null, malformed or non-array text as zero)."""
-    def count(c):
-        lone = F.get_json_object(c, "$").startswith("{")
-        return F.when(lone, 1).otherwise(F.coalesce(F.size(F.from_json(F.col(c), ANY_ARRAY)), F.lit(0))).cast("int")
-
     return bronze.select(
         "recipe_id", "batch_id", "loaded_at",
-        F.greatest(count("instructions_raw"), F.lit(0)).alias("instruction_groups"),
-        F.greatest(count("extended_ingredients"), F.lit(0)).alias("ingredient_entries"),
+        F.size(json_array(F.col("instructions_raw"), ANY_ARRAY)).alias("instruction_groups"),
+        F.size(json_array(F.col("extended_ingredients"), ANY_ARRAY)).alias("ingredient_entries"),
     )
 
 
@@ -76,22 +71,22 @@ def unit_normalize(bronze: DataFrame) -> DataFrame:
     return counts.select("raw_unit", normalize_unit(F.col("raw_unit")).alias("unit"), "uses")
 
 
-def ingredient_name_clean(bronze: DataFrame) -> DataFrame:
+def ingredient_name_clean(bronze: DataFrame, rules: NameRules) -> DataFrame:
     """Each distinct raw ingredient name of bronze with its entry count, the
     cleaned name and the reject reason (exactly one of the two is set)."""
     counts = ingredient_entries(bronze).groupBy(F.col("nameClean").alias("raw_name")).agg(
         F.count("*").alias("entries"),
         F.count_distinct("recipe_id").alias("recipes"),
     )
-    return clean_ingredient_names(counts, "raw_name", "name", "reject_reason").select(
+    return with_clean_names(counts, "raw_name", rules).select(
         "raw_name", "name", "reject_reason", "entries", "recipes"
     )
 
 
-def reject_reason_summary(bronze: DataFrame, examples: int = 3) -> DataFrame:
+def reject_reason_summary(bronze: DataFrame, rules: NameRules, examples: int = 3) -> DataFrame:
     """Rejected raw names per reason: entries, distinct names and the first
     few names in binary order as examples."""
-    names = ingredient_name_clean(bronze).where(F.col("reject_reason").isNotNull())
+    names = ingredient_name_clean(bronze, rules).where(F.col("reject_reason").isNotNull())
     w = Window.partitionBy("reject_reason").orderBy(F.asc_nulls_first("raw_name"))
     first = names.withColumn("i", F.row_number().over(w)).where(F.col("i") <= examples)
     sample = first.groupBy("reject_reason").agg(
@@ -103,14 +98,11 @@ def reject_reason_summary(bronze: DataFrame, examples: int = 3) -> DataFrame:
     return totals.join(sample, "reject_reason").select("reject_reason", "entries", "distinct_names", "examples")
 
 
-def ingredient_extract(bronze: DataFrame) -> DataFrame:
+def ingredient_extract(bronze: DataFrame, rules: NameRules) -> DataFrame:
     """Per bronze row, the cleaned ingredient list: entries with a non-zero
     id, cleaned names, the first entry of each name with its amount and
     normalized unit, in array order."""
-    df = bronze.select("recipe_id", "batch_id", "loaded_at", decode_entries().alias("entries"))
-    return with_clean_ingredients(df, "entries", "ingredients").select(
-        "recipe_id", "batch_id", "loaded_at", "ingredients"
-    )
+    return with_ingredients(bronze.select("recipe_id", "batch_id", "loaded_at", "extended_ingredients"), rules).drop("extended_ingredients")
 
 
 def instructions_text(bronze: DataFrame) -> DataFrame:
@@ -150,56 +142,57 @@ def quarantine_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def ingredient_lists(rows: DataFrame, key_cols: list[str]) -> DataFrame:
+def ingredient_lists(rows: DataFrame, key_cols: list[str], rules: NameRules) -> DataFrame:
     """Per key, the cleaned ingredient list (name, amount, unit) of its
     ``extended_ingredients`` in entry order.
 
-    Entries are exploded and cleaned as generated column code, then grouped
-    back. Rows sharing a key must carry the same ingredient text. When
-    ``rows`` is already hash-partitioned by the key (as latest versions are
-    by recipe_id), neither grouping nor the join back needs a shuffle.
+    Entries without an id and rejected names drop out; of several entries with
+    one cleaned name the first stays. Rows sharing a key must carry the same
+    ingredient text. When ``rows`` is already hash-partitioned by the key (as
+    latest versions are by recipe_id), only the step that finds first entries
+    shuffles, and it spreads a very common name over all keys.
     """
-    entries = rows.select(*key_cols, F.posexplode(decode_entries()).alias("pos", "e")).select(
-        *key_cols, "pos", "e.*")
-    long = clean_ingredient_entries(entries, key_cols)
-    return long.groupBy(*key_cols).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", "name", "amount", "unit"))),
-                    lambda x: F.struct(x["name"].alias("name"), x["amount"].alias("amount"),
-                                       x["unit"].alias("unit"))).alias("ingredients"))
+    entries = rows.select(*key_cols, F.posexplode(decode_entries()).alias("pos", "e")).where("e.id <> 0")
+    named = with_clean_names(entries.select(*key_cols, "pos", "e.*"), "nameClean", rules).where("name is not null")
+    first = named.groupBy(*key_cols, "name").agg(
+        F.min(F.struct("pos", "amount", normalize_unit(F.col("unit")).alias("unit"))).alias("e"))
+    listed = F.sort_array(F.collect_list(F.struct("e.pos", "name", "e.amount", "e.unit")))
+    return first.groupBy(*key_cols).agg(
+        F.transform(listed, lambda x: F.struct(x["name"].alias("name"), x["amount"].alias("amount"), x["unit"].alias("unit"))).alias("ingredients"))
 
 
 INGREDIENTS_TYPE = "array<struct<name:string,amount:double,unit:string>>"
 
 
-def conform(bronze: DataFrame, keep: tuple[str, ...] = ("batch_id",), key: str | None = None) -> DataFrame:
-    """Conformed form of every bronze row (valid or not), with ``reason``:
-    stripped title, instructions text, rounded nutrients, tag arrays and the
-    cleaned ingredient list.
+def with_ingredients(rows: DataFrame, rules: NameRules, key: str | None = None) -> DataFrame:
+    """``rows`` with the column ``ingredients``, [] where no entry is left.
 
-    ``key`` names a column unique per row by which ``bronze`` is already
+    ``key`` names a column unique per row by which ``rows`` are already
     partitioned (recipe_id for latest versions). Without it, rows are keyed
     by recipe id and a digest of their ingredient text: copies share a key
     and a list, and their entries combine map-side before the shuffle.
     """
-    rows = with_validation(bronze)
-    if key is None:
+    keys = [key] if key else ["recipe_id", "__ingredients_key"]
+    if not key:
         rows = rows.withColumn("__ingredients_key", F.sha2(F.coalesce("extended_ingredients", F.lit("")), 256))
-        key_cols = ["recipe_id", "__ingredients_key"]
-    else:
-        key_cols = [key]
-    cols = ["recipe_id", "loaded_at", *keep, "reason"]
+    out = rows.join(ingredient_lists(rows, keys, rules), keys, "left")
+    return out.withColumn("ingredients", F.coalesce("ingredients", F.array().cast(INGREDIENTS_TYPE))).drop("__ingredients_key")
+
+
+def conform(bronze: DataFrame, rules: NameRules, keep: tuple[str, ...] = ("batch_id",), key: str | None = None) -> DataFrame:
+    """Conformed form of every bronze row (valid or not), with ``reason``:
+    stripped title, instructions text, rounded nutrients, tag arrays and the
+    cleaned ingredient list. ``key`` as in ``with_ingredients``."""
+    rows = with_validation(bronze)
     base = rows.select(
-        *[c for c in key_cols if c not in cols], *cols,
+        "recipe_id", "loaded_at", *keep, "reason", "extended_ingredients",
         py_strip(F.coalesce(F.col("title"), F.lit(""))).alias("title"),
         build_instructions_text(decode_groups()).alias("instructions_text"),
         *rounded_nutrients(),
         normalize_tags(F.col("cuisines"), lowercase=False).alias("cuisine_tags"),
         normalize_tags(F.col("diets"), lowercase=True).alias("diet_tags"),
     )
-    lists = ingredient_lists(rows, key_cols)
-    out = base.join(lists, key_cols, "left").withColumn(
-        "ingredients", F.coalesce("ingredients", F.array().cast(INGREDIENTS_TYPE)))
-    return out.drop(*[c for c in key_cols if c not in cols])
+    return with_ingredients(base, rules, key).drop("extended_ingredients")
 
 
 SILVER_CONFORM_COLUMNS = (
@@ -208,9 +201,9 @@ SILVER_CONFORM_COLUMNS = (
 )
 
 
-def silver_conform(bronze: DataFrame) -> DataFrame:
+def silver_conform(bronze: DataFrame, rules: NameRules) -> DataFrame:
     """The conformed recipe of every valid bronze row (repeats kept)."""
-    return conform(bronze).where(F.col("reason").isNull()).select(*SILVER_CONFORM_COLUMNS)
+    return conform(bronze, rules).where(F.col("reason").isNull()).select(*SILVER_CONFORM_COLUMNS)
 
 
 def unknown_cuisine_tags(bronze: DataFrame, dim_cuisines: DataFrame) -> DataFrame:

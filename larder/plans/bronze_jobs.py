@@ -3,8 +3,7 @@
 ``bronze_ingest_job`` turns landed search responses into new bronze rows:
 
 1. reduce landed attempts to one outcome per page (narrow rows only);
-2. count a page when its final attempt returned a results array without an
-   error code and no earlier page of its batch failed;
+2. count a page when no page of its batch failed before it in crawl order;
 3. skip axes already recorded complete;
 4. keep the first sighting of every recipe id in crawl order and drop ids
    bronze already holds (bronze is insert-only, so a rerun adds nothing);
@@ -35,18 +34,10 @@ BRONZE_COLUMNS = (
 )
 
 
-def counted_pages(outcomes: DataFrame, completed_axes: DataFrame | None) -> DataFrame:
-    """Pages whose results are ingested: final attempt 200 with a results
-    array and no error code, no earlier failed page (by fetch time) in the
-    batch, and an axis not yet complete."""
-    failed = outcomes.where(F.col("outcome") != "ok")
-    stops = failed.groupBy("batch_id").agg(F.min("final_fetched_at").alias("stop_at"))
-    pages = (
-        outcomes.where((F.col("outcome") == "ok") & (F.col("final_status") == 200) & F.col("has_results"))
-        .join(stops, "batch_id", "left")
-        .where(F.col("stop_at").isNull() | (F.col("final_fetched_at") <= F.col("stop_at")))
-        .drop("stop_at")
-    )
+def counted_pages(outcomes: DataFrame, completed_axes: DataFrame | None, grid: SearchGrid = DEFAULT_GRID) -> DataFrame:
+    """Pages whose results are ingested: no page of the batch failed before
+    them in crawl order, and their axis is not yet complete."""
+    pages = crawl.with_counted(outcomes, grid).where("counted").drop("counted")
     if completed_axes is not None:
         done = completed_axes.select(F.col("cuisine").alias("c_done"), F.col("diet").alias("d_done")).distinct()
         cond = (crawl.stored_axis("cuisine") == F.col("c_done")) & (crawl.stored_axis("diet") == F.col("d_done"))
@@ -63,7 +54,7 @@ def ingest_frames(search_responses: DataFrame, bronze_recipes: DataFrame,
     if attempt_rows is None:
         attempt_rows = crawl.attempts(search_responses)
     outcomes = crawl.page_outcomes(attempt_rows)
-    pages = counted_pages(outcomes, completed_axes)
+    pages = counted_pages(outcomes, completed_axes, grid)
     final = pages.select(*crawl.PAGE_KEY, F.col("final_attempt").alias("attempt"))
     rows = bronze.join_pages(bronze.results(search_responses), final, (*crawl.PAGE_KEY, "attempt"))
     # The first sighting per id; min() is combined map-side, so copies and

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.names import NameRules
 from larder.operators import model, silver
 from larder.rules import SILVER_PIPELINE
 from larder.sources.tables import Tables
@@ -62,7 +63,7 @@ def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, gua
             versions = versions.join(stored.withColumnRenamed("version", "stored"), "recipe_id", "left").where(
                 F.col("stored").isNull() | (F.col("version") > F.col("stored"))).drop("stored")
         versions = wh.scratch("latest_versions", versions)
-    latest = wh.scratch("latest_conformed", silver.conform(versions.drop("version"), key="recipe_id"))
+    latest = wh.scratch("latest_conformed", silver.conform(versions.drop("version"), NameRules.read(wh.read_optional("name_rules")), key="recipe_id"))
     upserted = latest.count()
     if guard_versions:
         stored = wh.read_optional("silver_versions")
@@ -192,7 +193,7 @@ def silver_rebuild_job(wh: Warehouse, run_time: datetime | None = None,
     spark = wh.spark
     run_time = run_time or _now()
     bronze = wh.read("bronze_recipes")
-    latest = wh.scratch("rebuild_versions", model.latest_conformed(bronze))
+    latest = wh.scratch("rebuild_versions", model.latest_conformed(bronze, NameRules.read(wh.read_optional("name_rules"))))
     empty_dim = spark.createDataFrame([], "cuisine_id long, cuisine_name string, region string")
     dim_cuisines = wh.stage("dim_cuisines", model.dim_cuisines_seed(empty_dim))
     dim_diets = wh.stage("dim_diets", model.dim_upsert(
@@ -221,6 +222,10 @@ def _increment(t: Tables) -> DataFrame:
     return model.incremental_scan(t.bronze_recipes, model.read_mark(t.sync_state))
 
 
+def _latest(t: Tables) -> DataFrame:
+    return model.latest_conformed(_increment(t), NameRules.read(t.name_rules))
+
+
 def incremental_scan(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return _increment(t).select("recipe_id", "batch_id", "loaded_at")
@@ -240,31 +245,31 @@ def dim_cuisines_seed(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest = model.latest_conformed(_increment(t))
+    latest = _latest(t)
     return model.dim_upsert(t.dim_diets, model.new_diet_names(latest), "diet_id", "diet_name")
 
 
 def ingredient_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest = model.latest_conformed(_increment(t))
+    latest = _latest(t)
     return model.dim_upsert(t.dim_ingredients, model.new_ingredient_names(latest), "ingredient_id", "ingredient_name")
 
 
 def cuisine_bridge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return model.cuisine_bridge(model.latest_conformed(_increment(t)), t.dim_cuisines)
+    return model.cuisine_bridge(_latest(t), t.dim_cuisines)
 
 
 def diet_bridge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest = model.latest_conformed(_increment(t))
+    latest = _latest(t)
     dims = model.dim_upsert(t.dim_diets, model.new_diet_names(latest), "diet_id", "diet_name")
     return model.diet_bridge(latest, dims)
 
 
 def ingredient_bridge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest = model.latest_conformed(_increment(t))
+    latest = _latest(t)
     dims = model.dim_upsert(t.dim_ingredients, model.new_ingredient_names(latest), "ingredient_id", "ingredient_name")
     return model.ingredient_bridge(latest, dims)
 
@@ -282,7 +287,7 @@ def recipe_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_replace(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest = model.latest_conformed(_increment(t))
+    latest = _latest(t)
     return model.bridge_replace(t.recipe_cuisines, latest.select("recipe_id"), model.cuisine_bridge(latest, t.dim_cuisines))
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.names import NameRules
 from larder.operators import silver
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse
@@ -24,15 +25,18 @@ def unit_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_name_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.ingredient_name_clean(Tables(spark, folder).bronze_recipes)
+    t = Tables(spark, folder)
+    return silver.ingredient_name_clean(t.bronze_recipes, NameRules.read(t.name_rules))
 
 
 def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.reject_reason_summary(Tables(spark, folder).bronze_recipes)
+    t = Tables(spark, folder)
+    return silver.reject_reason_summary(t.bronze_recipes, NameRules.read(t.name_rules))
 
 
 def ingredient_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.ingredient_extract(Tables(spark, folder).bronze_recipes)
+    t = Tables(spark, folder)
+    return silver.ingredient_extract(t.bronze_recipes, NameRules.read(t.name_rules))
 
 
 def instructions_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +62,8 @@ def validate_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_conform(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.silver_conform(Tables(spark, folder).bronze_recipes)
+    t = Tables(spark, folder)
+    return silver.silver_conform(t.bronze_recipes, NameRules.read(t.name_rules))
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,88 +1,85 @@
-"""The cleaning rules: names against cases worked out by hand, and the rows of
-whole tables against a plain statement of the other rules (tests/pyrules.py)."""
+"""The cleaning rules against cases worked out by hand."""
 
-from collections import Counter
+import json
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-import pyrules
 from conftest import data_dir
-from larder.functions.cleaning import clean_ingredient_names, normalize_tags, normalize_unit, with_clean_ingredients
+from larder.functions.cleaning import normalize_tags, normalize_unit
+from larder.functions.names import NameRules, with_clean_names
 from larder.operators import silver
 from larder.operators.gold import percent_half_up
-from larder.sources.schemas import INGREDIENT_ENTRIES
+from larder.rules import NUTRIENTS
+from larder.sources.schemas import BRONZE_RECIPES
 
+# Rules made up for the tests.
+RULES = NameRules((
+    ("prefix", "tins of "), ("prefix", "ripe "), ("marker", " if you like"), ("marker", " for frying"),
+    ("opening", "now "), ("unit", "dl "), ("phrase", "stir well"),
+))
+
+# Raw name, cleaned name, reject reason.
 NAME_CASES = [
     (None, None, "empty"),
-    ("", None, "empty"),
-    ('"Chicken" Broth', "chicken broth", None),
-    ("ea. eggs", "eggs", None),
-    ("some additional basil", "additional basil", None),
-    ("black bean garlic sauce from a jar", "black bean garlic sauce", None),
-    ("butter or margarine", "butter", None),
-    ("dried oregano", "dried", None),
-    ("peas from the freezer", "peas from the freezer", None),
-    ("tuna-drained", "tuna-drained", None),
-    ("peas from the freezer-drained", "peas", None),
-    ("lettuce torn into bite-sized pieces", None, "noise_phrase"),
-    ("yams -or- potatoes", "yams", None),
-    ("yams-or-potatoes", None, "alternative"),
-    ("6 garlic", None, "leading_digit"),
-    ("2% milk", None, "leading_digit"),
-    ("stock = water", None, "equals"),
-    ("flour 5 oz / 150g", None, "spaced_slash"),
-    ("boneless/skinless chicken", "boneless/skinless chicken", None),
-    ("sherry 1 tbsp. honey", None, "embedded_measure"),
-    ("about 2 garlic cloves", None, "embedded_measure"),
-    ("the dressing", None, "noise_opening"),
-    ("tsp pepper", None, "unit_opening"),
-    ("g sugar", None, "unit_opening"),
-    ("to 8 salmon", None, "range_fragment"),
-    ("f water", None, "single_letter"),
-    ("paprika [smoked]", "paprika", None),
-    ("coriander leaves)", "coriander leaves", None),
-    ("chili (red)", "chili (red", None),
-    ("tofu- a block", "tofu", None),
-    ("pesto- recipe below", "pesto", None),
+    (' " " ', None, "empty"),
+    ("\u2003Olive \t Oil\n", "olive oil", None),
+    ('"Fresh" basil', "fresh basil", None),
+    ("tins of ripe tomatoes", "tomatoes", None),
+    ("very ripe plums", "very ripe plums", None),
+    ("butter for frying if you like", "butter", None),
+    ("salt, finely ground", "salt", None),
+    ("chili (red)", "chili", None),
+    ("tofu - one block", "tofu", None),
+    ("semi-hard cheese", "semi-hard cheese", None),
     ("basmati rice-500g", "basmati rice", None),
-    ("juice of lemon", None, "noise_phrase"),
+    ("now add milk", None, "opening"),
+    ("dl cream", None, "unit"),
+    ("cream, stir well", None, "phrase"),
+    ("6 eggs", None, "amount"),
+    ("stock = water", None, "symbol"),
+    ("boneless/skinless chicken", "boneless/skinless chicken", None),
+    ("f water", None, "stray_letter"),
     ("to", None, "too_short"),
-    ("egg", "egg", None),
     ("x" * 61, None, "too_long"),
     ("x" * 60, "x" * 60, None),
-    (" oregano\n", "oregano", None),
-    ("x\x1c/\x1cy", None, "spaced_slash"),
-    ("a [b\nc", None, "single_letter"),
 ]
 
 
-def test_name_cases(spark):
-    rows = spark.createDataFrame([(i, raw) for i, (raw, _, _) in enumerate(NAME_CASES)], "i int, raw string")
-    got = {r.i: (r.name, r.reject_reason) for r in clean_ingredient_names(rows, "raw").collect()}
-    for i, (raw, name, reason) in enumerate(NAME_CASES):
-        assert got[i] == (name, reason), raw
+def clean(spark, names, rules):
+    rows = spark.createDataFrame(list(enumerate(names)), "i int, raw string")
+    return [(r.name, r.reject_reason) for r in with_clean_names(rows, "raw", rules).orderBy("i").collect()]
+
+
+def test_names(spark):
+    got = clean(spark, [raw for raw, _, _ in NAME_CASES], RULES)
+    assert got == [(name, reason) for _, name, reason in NAME_CASES]
+
+
+def test_a_changed_rule_row_changes_the_names(spark):
+    table = spark.createDataFrame([(2, "marker", " .*(x"), (1, "prefix", "Ripe "), (3, None, "y")], "rule_id long, kind string, pattern string")
+    assert clean(spark, ["ripe figs .*(x tra"], NameRules.read(table)) == [("figs", None)]
+    assert clean(spark, ["ripe figs"], NameRules.read(table.where("rule_id > 1"))) == [("ripe figs", None)]
+    assert clean(spark, ["ripe figs"], NameRules.read(None)) == [("ripe figs", None)]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_every_raw_name_gets_a_name_or_a_reason(spark, sf):
-    bronze = spark.read.parquet(f"{data_dir(sf)}/bronze_recipes.parquet")
-    rows = silver.ingredient_name_clean(bronze).collect()
-    assert rows
-    for r in rows:
-        assert (r.name is None) != (r.reject_reason is None), r.raw_name
-        if r.name is not None:
-            assert 3 <= len(r.name) <= 60 and r.name == r.name.strip() and not r.name[0].isdigit() and "=" not in r.name
-            assert r.name[0] in r.raw_name.lower(), r.raw_name
+def test_most_raw_names_clean_to_known_ingredients(spark, sf):
+    bronze, rules, known = (spark.read.parquet(f"{data_dir(sf)}/{n}.parquet") for n in ("bronze_recipes", "name_rules", "dim_ingredients"))
+    rows = silver.ingredient_name_clean(bronze, NameRules.read(rules)).collect()
+    assert all((r.name is None) != (r.reject_reason is None) for r in rows)
+    names = {r.ingredient_name for r in known.collect()}
+    entries = sum(r.entries for r in rows if r.name)
+    assert sum(r.entries for r in rows if r.name in names) > 0.95 * entries
 
 
 def test_units(spark):
     cases = ["T", "t", "Cup", "Tbsps", "tbsps", "Pinch", "  ", "", None, " grams ", "mL", "ML", "fluid ounces"]
     df = spark.createDataFrame([(c,) for c in cases], "u string")
     got = [r[0] for r in df.select(normalize_unit(F.col("u"))).collect()]
-    assert got == [pyrules.normalize_unit(c) for c in cases]
-    assert got[:6] == ["tbsp", "tsp", "cups", "tbsp", "tbsps", "pinch"]
+    assert got == ["tbsp", "tsp", "cups", "tbsp", "tbsps", "pinch", None, None, None, "g", "ml", "ml", "fl oz"]
 
 
 def test_tags(spark):
@@ -98,7 +95,7 @@ def test_nutrient_rounding_and_validation(spark):
     values = ["0.25", "0.35", "2.45", "-0.05", "-0.06", None]
     df = spark.createDataFrame([(v,) for v in values], "v string").select(
         F.col("v").cast("decimal(28,10)").alias("calories_kcal"),
-        *[F.lit(None).cast("decimal(28,10)").alias(c) for c in pyrules.R.NUTRIENTS[1:]],
+        *[F.lit(None).cast("decimal(28,10)").alias(c) for c in NUTRIENTS[1:]],
         F.lit("Soup").alias("title"), F.lit(1).cast("long").alias("recipe_id"),
         F.current_timestamp().alias("loaded_at"), F.lit(1).cast("long").alias("batch_id"),
     )
@@ -108,48 +105,47 @@ def test_nutrient_rounding_and_validation(spark):
     assert valid == [True, True, True, True, False, True]
 
 
-def test_ingredient_list_of_one_recipe(spark):
-    # Made-up ingredient entries: ids 0 and null drop out, repeats keep the first entry.
-    entries = ('[{"id": 1, "nameClean": "salt", "amount": 1, "unit": "t"},'
-               ' {"id": 2, "nameClean": "olive oil", "amount": 2, "unit": "T"},'
-               ' {"id": 3, "nameClean": "Olive Oil", "amount": 5, "unit": "cup"},'
-               ' {"id": 0, "nameClean": "basil", "amount": 1, "unit": "g"},'
-               ' {"id": null, "nameClean": "thyme", "amount": 1, "unit": "g"},'
-               ' {"id": -4, "nameClean": "basmati rice-500g", "amount": 500, "unit": "grams"}]')
-    df = spark.createDataFrame([(entries,)], "e string").select(F.from_json("e", INGREDIENT_ENTRIES).alias("e"))
-    got = with_clean_ingredients(df, "e").first().ingredients
-    assert [(i.name, i.amount, i.unit) for i in got] == [
-        ("salt", 1.0, "tsp"), ("olive oil", 2.0, "tbsp"), ("basmati rice", 500.0, "g")]
-    assert [(i.name, i.amount, i.unit) for i in got] == pyrules.extract_ingredients(entries, {"salt": "salt", "olive oil": "olive oil", "Olive Oil": "olive oil", "basmati rice-500g": "basmati rice"})
+def bronze_rows(spark, *rows):
+    """Bronze rows from (recipe_id, title, cuisines, diets, instructions_raw, extended_ingredients)."""
+    when = datetime(2025, 10, 1)
+    full = [(i, title, c, d, Decimal("0.25"), *[None] * 7, steps, entries, None, 1, when, when) for i, title, c, d, steps, entries in rows]
+    return spark.createDataFrame(full, BRONZE_RECIPES)
+
+
+def test_conformed_recipe(spark):
+    # Made-up entries: ids 0 and null drop out, repeats keep the first entry, a rejected name goes.
+    entries = json.dumps([
+        {"id": 1, "nameClean": "salt", "amount": 1, "unit": "t"}, {"id": 2, "nameClean": "olive oil", "amount": 2, "unit": "T"},
+        {"id": 3, "nameClean": "Olive Oil", "amount": 5, "unit": "cup"}, {"id": 0, "nameClean": "basil", "amount": 1, "unit": "g"},
+        {"id": None, "nameClean": "thyme", "amount": 1, "unit": "g"}, {"id": -4, "nameClean": "tins of beans", "amount": None, "unit": " "},
+        {"id": 5, "nameClean": "now stir", "amount": 1, "unit": "g"},
+    ])
+    steps = json.dumps([{"name": "", "steps": [{"number": 2, "step": " Boil.\u2003"}, {"step": None}, {"step": " "}]}, {"steps": None}, {"steps": [{"step": "Serve."}]}])
+    bronze = bronze_rows(spark, (1, " Pasta\n", "italian, GREEK,italian", "Vegan", steps, entries), (2, "Soup", None, None, "[]", None), (3, " ", None, None, "[]", entries))
+    got = {r.recipe_id: r for r in silver.silver_conform(bronze, RULES).collect()}
+    assert sorted(got) == [1, 2]
+    assert (got[1].title, got[1].instructions_text, got[1].calories_kcal) == ("Pasta", "Boil. Serve.", Decimal("0.2"))
+    assert (got[1].cuisine_tags, got[1].diet_tags) == (["Italian", "Greek"], ["vegan"])
+    assert [tuple(i) for i in got[1].ingredients] == [("salt", 1.0, "tsp"), ("olive oil", 2.0, "tbsp"), ("beans", None, None)]
+    assert (got[2].instructions_text, got[2].ingredients) == (None, [])
+    lists = {r.recipe_id: r.ingredients for r in silver.ingredient_extract(bronze, RULES).collect()}
+    assert lists[1] == lists[3] == got[1].ingredients and lists[2] == []
+
+
+# Made-up JSON texts of every kind, with the number of elements they hold.
+JSON_TEXTS = [
+    ('{"a": 1}', 1), ('[{"a": 1}, {"a": 2}]', 2), (" [1, null]\n", 2), ("[]", 0), ("5", 0), ('"x"', 0), ("null", 0), ("{oops", 0), (None, 0), ("", 0),
+    ("[1,2] x", 0), ("['a']", 0), ("[1],[2]", 0), ("[1]],[[2]", 0), ('{"a": 1}, {"a": 2}', 0), ("[1", 0), ("[NaN]", 0),
+]
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_conformed_rows_match_the_rules(spark, sf):
-    bronze = spark.read.parquet(f"{data_dir(sf)}/bronze_recipes.parquet")
-    expected, got = Counter(), Counter()
-    names = {r.raw_name: r.name for r in silver.ingredient_name_clean(bronze).collect()}
-    for b in bronze.collect():
-        if pyrules.invalid_reason(b.asDict()) is not None:
-            continue
-        expected[(b.recipe_id, b.loaded_at, b.title.strip(), pyrules.instructions_text(b.instructions_raw),
-                  tuple(abs(v) if v == 0 else v for v in (pyrules.round_half_even(b[c]) for c in pyrules.R.NUTRIENTS)),
-                  tuple(pyrules.normalize_tags(b.cuisines)), tuple(pyrules.normalize_tags(b.diets, True)),
-                  tuple(pyrules.extract_ingredients(b.extended_ingredients, names)))] += 1
-    for c in silver.silver_conform(bronze).collect():
-        got[(c.recipe_id, c.loaded_at, c.title, c.instructions_text,
-             tuple(abs(c[n]) if c[n] == 0 else c[n] for n in pyrules.R.NUTRIENTS),
-             tuple(c.cuisine_tags), tuple(c.diet_tags),
-             tuple((i.name, i.amount, i.unit) for i in c.ingredients))] += 1
-    assert got == expected
-
-
-def test_lone_objects_count_as_one_element(spark):
-    # Made-up JSON texts of every kind.
-    texts = ['{"a": 1}', '[{"a": 1}, {"a": 2}]', "[]", "5", "null", "{oops", None]
-    rows = spark.createDataFrame([(i, 1, None, t, t) for i, t in enumerate(texts)],
-                                 "recipe_id long, batch_id long, loaded_at timestamp, instructions_raw string, extended_ingredients string")
-    got = [r.instruction_groups for r in silver.json_decode(rows).orderBy("recipe_id").collect()]
-    assert got == [1, 2, 0, 0, 0, 0, 0]
+def test_only_whole_json_values_count(spark):
+    rows = bronze_rows(spark, *[(i, "x", None, None, text, text) for i, (text, _) in enumerate(JSON_TEXTS)])
+    got = [(r.instruction_groups, r.ingredient_entries) for r in silver.json_decode(rows).orderBy("recipe_id").collect()]
+    assert got == [(n, n) for _, n in JSON_TEXTS]
+    good, bad = '[{"steps": [{"step": "Mix."}]}]', "[{'steps': [{'step': 'Mix.'}]}]"
+    rows = bronze_rows(spark, *[(i, "x", None, None, text, None) for i, text in enumerate((good, good[1:-1], good + " x", bad))])
+    assert [r.instructions_text for r in silver.instructions_text(rows).orderBy("recipe_id").collect()] == ["Mix.", "Mix.", None, None]
 
 
 def test_percentages_of_large_totals(spark):

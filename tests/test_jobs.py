@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from larder.functions.names import NameRules
 from larder.operators import model, silver
 from larder.plans import bronze_jobs, gold_jobs, silver_jobs
 from larder.sources.tables import Tables
@@ -178,7 +179,7 @@ def test_recipe_upsert_query_equals_the_pure_upsert(spark):
     folder = data_dir(FOLDER)
     t = Tables(spark, folder)
     got = silver_jobs.recipe_upsert(spark, folder)
-    latest = model.latest_conformed(model.incremental_scan(t.bronze_recipes, model.read_mark(t.sync_state)))
+    latest = model.latest_conformed(model.incremental_scan(t.bronze_recipes, model.read_mark(t.sync_state)), NameRules.read(t.name_rules))
     want = model.recipe_upsert(t.silver_recipes, latest, datetime.now(timezone.utc))
     assert sorted(map(tuple, got.select(*RECIPE_COLUMNS).collect()), key=repr) == sorted(
         map(tuple, want.select(*RECIPE_COLUMNS).collect()), key=repr)
