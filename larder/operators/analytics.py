@@ -239,6 +239,28 @@ def recipes_without_region(
     return linked.unionByName(unlinked)
 
 
+PANTRY = ("salt", "olive oil", "garlic", "onion", "butter", "water", "sugar", "all purpose flour", "egg", "black pepper", "milk", "lemon juice")
+
+
+def recipes_from_pantry(
+    silver_recipes: DataFrame, recipe_ingredients: DataFrame, dim_ingredients: DataFrame,
+    pantry: tuple[str, ...] = PANTRY, max_missing: int = 2,
+) -> DataFrame:
+    """Recipes that lack at most ``max_missing`` ingredients of a pantry, and which.
+
+    Ingredients are counted first, which combines before the shuffle; names are
+    gathered only for the recipes that stay, so no list is longer than the limit.
+    """
+    names = dim_ingredients.select("ingredient_id", "ingredient_name", (~F.col("ingredient_name").isin(*pantry)).alias("lacking"))
+    used = recipe_ingredients.select("recipe_id", "ingredient_id").join(names, "ingredient_id").select("recipe_id", "ingredient_name", "lacking").distinct()
+    counts = used.groupBy("recipe_id").agg(F.count("*").cast("int").alias("n_ingredients"), F.count_if("lacking").alias("n_missing"))
+    fitting = counts.where(F.col("n_missing") <= max_missing)
+    lists = used.where("lacking").join(fitting.where("n_missing > 0").select("recipe_id"), "recipe_id", "left_semi").groupBy("recipe_id").agg(
+        F.sort_array(F.collect_list("ingredient_name")).alias("missing"))
+    return silver_recipes.select("recipe_id", "title").join(fitting, "recipe_id").join(lists, "recipe_id", "left").select(
+        "recipe_id", "title", "n_ingredients", F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
+
+
 def unit_usage(recipe_ingredients: DataFrame) -> DataFrame:
     """Links, distinct recipes and non-null amounts per normalized unit."""
     return recipe_ingredients.groupBy("unit").agg(
@@ -352,3 +374,14 @@ UNIT_USAGE_SQL = """
 SELECT unit, count(*) AS links, count(DISTINCT recipe_id) AS recipes, count(amount) AS amounts
 FROM recipe_ingredients GROUP BY unit
 """
+
+RECIPES_FROM_PANTRY_SQL = f"""
+WITH used AS (
+  SELECT DISTINCT recipe_id, ingredient_name, ingredient_name NOT IN ({", ".join(f"'{p}'" for p in PANTRY)}) AS lacking
+  FROM recipe_ingredients JOIN dim_ingredients USING (ingredient_id)
+)
+SELECT recipe_id, title, CAST(count(*) AS INTEGER) AS n_ingredients,
+       coalesce(list(ingredient_name ORDER BY ingredient_name COLLATE "binary") FILTER (WHERE lacking), []) AS missing
+FROM used JOIN silver_recipes USING (recipe_id)
+GROUP BY recipe_id, title HAVING count(*) FILTER (WHERE lacking) <= 2
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.cleaning import round_half_up
+from larder.operators.ordering import running_total
 from larder.rules import (
     EXCLUDED_INGREDIENTS,
     NUTRIENT_LABELS,
@@ -66,14 +67,14 @@ def recipe_ingredient_names(recipe_ingredients: DataFrame, dim_ingredients: Data
     )
 
 
-def ingredient_frequency(
+def ingredient_shares(
     pairs: DataFrame,
     recipe_ingredients: DataFrame,
     dim_ingredients: DataFrame,
     excluded: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every (region, ingredient_name) with its recipe count, the region total,
-    the share in percent and the rank within the region."""
+    """Every (region, ingredient_name) with its recipe count, the region total
+    and the share in percent."""
     names = recipe_ingredient_names(recipe_ingredients, dim_ingredients)
     if excluded:
         names = names.where(~F.col("ingredient_name").isin(list(excluded)))
@@ -82,13 +83,7 @@ def ingredient_frequency(
         .groupBy("region", "ingredient_name")
         .agg(F.count("*").alias("recipe_count"))
     )
-    totals = region_totals(pairs)
-    w = Window.partitionBy("region").orderBy(F.desc("recipe_count"), F.asc("ingredient_name"))
-    return (
-        counts.join(totals, "region")
-        .withColumn("frequency_pct", percent_half_up("recipe_count", "total_recipes"))
-        .withColumn("rank", F.row_number().over(w).cast("long"))
-    )
+    return counts.join(region_totals(pairs), "region").withColumn("frequency_pct", percent_half_up("recipe_count", "total_recipes"))
 
 
 def top_ingredients_by_region(
@@ -99,8 +94,9 @@ def top_ingredients_by_region(
     excluded: tuple[str, ...] = EXCLUDED_INGREDIENTS,
 ) -> DataFrame:
     """The n most common ingredients per region, excluded names left out."""
-    freq = ingredient_frequency(pairs, recipe_ingredients, dim_ingredients, tuple(excluded))
-    return freq.where(F.col("rank") <= n).select(
+    w = Window.partitionBy("region").orderBy(F.desc("recipe_count"), F.asc("ingredient_name"))
+    freq = ingredient_shares(pairs, recipe_ingredients, dim_ingredients, tuple(excluded))
+    return freq.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= n).select(
         "region", "rank", "ingredient_name",
         F.col("recipe_count").cast("long").alias("recipe_count"),
         F.col("total_recipes").cast("long").alias("total_recipes"),
@@ -111,9 +107,12 @@ def top_ingredients_by_region(
 def ingredient_frequency_by_region(
     pairs: DataFrame, recipe_ingredients: DataFrame, dim_ingredients: DataFrame
 ) -> DataFrame:
-    """The full ingredient share table per region, no exclusion or cutoff."""
-    freq = ingredient_frequency(pairs, recipe_ingredients, dim_ingredients, ())
-    return freq.select(
+    """The full ingredient share table per region, no exclusion or cutoff.
+
+    All tasks sort a share of the table, whatever the number of regions."""
+    freq = ingredient_shares(pairs, recipe_ingredients, dim_ingredients, ())
+    ranked = running_total(freq, ["region"], [F.desc("recipe_count"), F.asc("ingredient_name")], F.lit(1), "rank")
+    return ranked.select(
         "region", "ingredient_name",
         F.col("recipe_count").cast("long").alias("recipe_count"),
         F.col("total_recipes").cast("long").alias("total_recipes"),

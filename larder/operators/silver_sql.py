@@ -241,3 +241,43 @@ for _bridge, _dim, _id in (("recipe_cuisines", "dim_cuisines", "cuisine_id"), ("
                 _fk(_bridge, _id, _dim, _id)]
 _checks += [_not_null("silver_recipes", "title"), _not_null("bronze_recipes", "batch_id")]
 INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(_checks)
+
+
+VERSION_ASC = LATEST_ORDER.replace("DESC NULLS LAST", "ASC NULLS FIRST")
+CONTENT = ["title", "cuisines", "diets", *NUTRIENTS, "instructions_raw", "extended_ingredients"]
+
+
+def _differing(columns, one, two):
+    cases = ", ".join(f"CASE WHEN {one}.{c} IS DISTINCT FROM {two}.{c} THEN '{c}' END" for c in columns)
+    return f"list_filter([{cases}], lambda c: c IS NOT NULL)"
+
+
+RECIPE_HISTORY_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY recipe_id ORDER BY {VERSION_ASC}) AS k FROM bronze_recipes
+),
+opened AS (
+  SELECT n.*, CASE WHEN b.k IS NULL THEN [] ELSE {_differing(CONTENT, "b", "n")} END AS changed
+  FROM numbered n LEFT JOIN numbered b ON b.recipe_id = n.recipe_id AND b.k = n.k - 1
+)
+SELECT recipe_id, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to, batch_id, changed
+FROM opened WHERE k = 1 OR len(changed) > 0
+WINDOW w AS (PARTITION BY recipe_id ORDER BY k)
+"""
+
+SILVER_RECONCILE_SQL = f"""
+WITH want AS (
+  SELECT recipe_id, loaded_at, {strip("title")} AS title, {instructions('instructions_raw')} AS instructions_text,
+         {", ".join(rounded(c) + " AS " + c for c in NUTRIENTS)}
+  FROM ({ALL_LATEST}) l
+),
+compared AS (
+  SELECT coalesce(w.recipe_id, s.recipe_id) AS recipe_id, w.loaded_at,
+         CASE WHEN s.recipe_id IS NULL THEN 'missing' WHEN w.recipe_id IS NULL THEN 'unexplained' ELSE 'stale' END AS status,
+         CASE WHEN s.recipe_id IS NULL OR w.recipe_id IS NULL THEN []
+              ELSE {_differing(["title", "instructions_text", *NUTRIENTS], "w", "s")} END AS differing
+  FROM want w FULL JOIN silver_recipes s ON w.recipe_id = s.recipe_id
+)
+SELECT recipe_id, status, differing, status <> 'unexplained' AND ({MARK} IS NULL OR loaded_at > {MARK}) AS pending
+FROM compared WHERE status <> 'stale' OR len(differing) > 0
+"""

@@ -77,3 +77,8 @@ def recipes_without_region(spark: SparkSession, folder: str) -> DataFrame:
 def unit_usage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return analytics.unit_usage(t.recipe_ingredients)
+
+
+def recipes_from_pantry(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.recipes_from_pantry(t.silver_recipes, t.recipe_ingredients, t.dim_ingredients)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import bronze, crawl
+from larder.plans.run_log import log_events
 from larder.rules import DEFAULT_GRID, SearchGrid
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse
@@ -174,14 +175,37 @@ def _append_new(wh: Warehouse, frames: dict[str, DataFrame], att: DataFrame, run
     wh.stage("pipeline_batches", _replace_batches(wh.read_optional("pipeline_batches"), finish))
     dropped = int(frames["dropped"].first()["n"])
     written = appended.count()
-    log = wh.spark.createDataFrame(
-        [(run_time, "bronze", "rows_written", None, written), (run_time, "bronze", "results_without_id", None, dropped)],
-        "log_time timestamp, stage string, event string, detail string, count long")
-    wh.stage_append("job_log", log)
+    log_events(wh, "extract", run_time, [("run", {"subject": "ingested", "written": written}), ("skip", {"subject": "results without an id", "seen": dropped})])
     wh.publish()
     return {"appended": appended, "rows_written": written, "dropped": dropped}
 
 
+def recovered_ledger(ledger: DataFrame, bronze_recipes: DataFrame, now: datetime) -> DataFrame:
+    """The ledger with every run that is still open closed as 'failed', with the recipes that bronze has from it.
+
+    Only for a time when no crawl is active. Finished runs stay as they are, so a
+    second recovery changes nothing.
+    """
+    crashed = F.col("status") == "running"
+    # Few runs are open: the planner broadcasts them, and other runs' rows never move.
+    rows = bronze_recipes.select("batch_id", "recipe_id").join(ledger.where(crashed).select("batch_id"), "batch_id", "left_semi")
+    written = rows.distinct().groupBy("batch_id").agg(F.count("recipe_id").alias("found"))
+    return ledger.join(written, "batch_id", "left").select(
+        "batch_id", "started_at",
+        F.when(crashed, F.lit(now).cast("timestamp")).otherwise(F.col("finished_at")).alias("finished_at"),
+        F.when(crashed, F.lit("failed")).otherwise(F.col("status")).alias("status"),
+        F.when(crashed, F.coalesce("found", F.lit(0))).otherwise(F.col("rows_written")).cast("long").alias("rows_written"),
+    )
+
+
+def crash_recovery_job(wh: Warehouse, now: datetime | None = None) -> DataFrame:
+    """Closes crashed crawl runs in the ledger of ``wh``. Their search axes stay open for the next crawl."""
+    ledger = recovered_ledger(wh.read("pipeline_batches"), wh.read("bronze_recipes"), now or datetime.now(timezone.utc))
+    written = wh.stage("pipeline_batches", ledger)
+    wh.publish()
+    return written
+
+
 # -- queries over a folder --------------------------------------------------------
 
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,3 +307,8 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, seed=folder, name="bronze-ingest")
     out = bronze_ingest_job(wh, Tables(spark, folder).search_responses)
     return out["appended"].select(*BRONZE_INGEST_COLUMNS)
+
+
+def crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The new ledger after a recovery on a new warehouse seeded with ``folder``."""
+    return crash_recovery_job(Warehouse.fresh(spark, seed=folder, name="crash-recovery"))

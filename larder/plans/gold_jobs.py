@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import gold
+from larder.plans.run_log import log_events
 from larder.rules import EXCLUDED_INGREDIENTS, TOP_INGREDIENTS_PER_REGION, TOP_RECIPES_PER_NUTRIENT
 from larder.sources.tables import SILVER_TABLES
 from larder.sources.warehouse import Warehouse
@@ -47,9 +48,7 @@ def _build(wh: Warehouse, settings: ReportSettings) -> dict[str, int]:
 
 
 def _log(wh: Warehouse, counts: dict[str, int], action: str, when: datetime) -> None:
-    rows = [(when, "gold", action, name, n) for name, n in sorted(counts.items())]
-    log = wh.spark.createDataFrame(rows, "log_time timestamp, stage string, event string, detail string, count long")
-    wh.stage_append("job_log", log)
+    log_events(wh, "gold", when, [("refresh", {"subject": name, "written": n, "action": action}) for name, n in sorted(counts.items())])
 
 
 def gold_create_job(wh: Warehouse, settings: ReportSettings = ReportSettings()) -> dict[str, int]:

@@ -11,13 +11,16 @@ folder of tables without writing anything.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.names import NameRules
-from larder.operators import model, silver
+from larder.operators import model, silver, versions
+from larder.operators.ordering import running_total
+from larder.plans.run_log import log_events
 from larder.rules import SILVER_PIPELINE
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse, bucket_of
@@ -32,16 +35,6 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _log(wh: Warehouse, events: list[tuple], when: datetime) -> None:
-    """Appends (stage, event, detail, count) events to the warehouse's job
-    log, as part of the next publish."""
-    rows = wh.spark.createDataFrame(
-        [(when, *e) for e in events],
-        "log_time timestamp, stage string, event string, detail string, count long",
-    )
-    wh.stage_append("job_log", rows)
-
-
 def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, guard_versions: bool = False) -> dict:
     """Conforms ``increment`` and merges it into the silver tables of ``wh``;
     stages (does not publish) every changed table. Returns the counts.
@@ -130,8 +123,8 @@ def silver_sync_job(wh: Warehouse, run_time: datetime | None = None, upto: datet
     if upto is not None:
         increment = increment.where(F.col("loaded_at") <= F.lit(upto))
     counts = merge_increment(wh, increment, run_time)
-    _log(wh, [("silver", "processed", f"rows_read={counts['rows_read']}", counts["rows_valid"]),
-              ("silver", "skipped", f"rows_read={counts['rows_read']}", counts["rows_skipped"])], run_time)
+    log_events(wh, "transform", run_time, [
+        ("batch", {"seen": counts["rows_read"], "written": counts["recipes_upserted"]}), ("skip", {"subject": "invalid rows", "seen": counts["rows_skipped"]})])
     wh.publish()
     # The mark moves only after the merge is visible.
     new_state = model.watermark_advance(sync_state, increment, pipeline)
@@ -149,28 +142,28 @@ def summary_frame(spark: SparkSession, counts: dict) -> DataFrame:
     )
 
 
-def catch_up_cutoffs(increment: DataFrame, n: int) -> list[tuple[datetime, datetime, int]]:
-    """Round boundaries of a bounded catch-up: each round takes the remaining
-    rows at or before the n-th smallest remaining loaded_at, so rows sharing
-    a timestamp stay together. Returns (first, last, rows) per round.
+def catch_up_rounds(wh: Warehouse, increment: DataFrame, n: int) -> Iterator[tuple[int, datetime, datetime]]:
+    """Rows, first and last loaded_at of each round of a bounded catch-up.
 
-    Distinct timestamps stream to the driver in order, one partition at a
-    time; only the round boundaries are kept.
+    A round takes the remaining rows at or before the n-th smallest remaining
+    loaded_at, so rows sharing a timestamp stay together. Rows are counted per
+    timestamp and summed up once; each round then jumps to the first total that
+    is n greater, which a filter on a sorted table finds. Only that row
+    reaches Spark's driver.
     """
-    per_ts = increment.groupBy("loaded_at").agg(F.count("*").alias("n")).orderBy("loaded_at")
-    rounds: list[tuple[datetime, datetime, int]] = []
-    first, last, taken = None, None, 0
-    for row in per_ts.toLocalIterator():
-        if first is None:
-            first = row["loaded_at"]
-        last = row["loaded_at"]
-        taken += int(row["n"])
-        if taken >= n:
-            rounds.append((first, last, taken))
-            first, taken = None, 0
-    if first is not None:
-        rounds.append((first, last, taken))
-    return rounds
+    per_time = increment.groupBy("loaded_at").agg(F.count("*").alias("rows")).withColumn("all", F.lit(1))
+    totals = running_total(per_time, ["all"], ["loaded_at"], F.col("rows"), "total")
+    totals = wh.scratch("catch-up", totals.select("loaded_at", "rows", "total").repartitionByRange("total").sortWithinPartitions("total"))
+    end = F.struct("total", "loaded_at")
+    done = 0
+    while True:
+        ahead = totals.where(F.col("total") > done)
+        found = ahead.agg(F.min("loaded_at").alias("first"), F.min(F.when(F.col("total") >= done + n, end)).alias("full"), F.max(end).alias("last")).first()
+        if found["first"] is None:
+            return
+        total, last = found["full"] or found["last"]
+        yield total - done, found["first"], last
+        done = total
 
 
 def silver_catch_up_job(wh: Warehouse, n: int = 500, pipeline: str = SILVER_PIPELINE) -> list[tuple]:
@@ -179,7 +172,7 @@ def silver_catch_up_job(wh: Warehouse, n: int = 500, pipeline: str = SILVER_PIPE
     mark = model.read_mark(wh.read("sync_state"), pipeline)
     increment = model.incremental_scan(wh.read("bronze_recipes"), mark)
     out = []
-    for i, (first, last, rows) in enumerate(catch_up_cutoffs(increment, n), start=1):
+    for i, (rows, first, last) in enumerate(catch_up_rounds(wh, increment, n), start=1):
         silver_sync_job(wh, upto=last, pipeline=pipeline)
         out.append((i, rows, first, last))
     return out
@@ -298,6 +291,15 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return model.integrity_audit({n: t.get(n) for n in names})
 
 
+def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.recipe_history(Tables(spark, folder).bronze_recipes)
+
+
+def silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return versions.silver_reconcile(t.bronze_recipes, t.silver_recipes, model.read_mark(t.sync_state))
+
+
 def missed_by_mark(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return model.missed_by_mark(t.bronze_recipes, model.read_mark(t.sync_state), t.silver_recipes)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.names import NameRules
 from larder.operators import silver
+from larder.plans.run_log import log_events
 from larder.sources.tables import Tables
 from larder.sources.warehouse import Warehouse
 
@@ -54,9 +55,7 @@ def validate_split(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, seed=folder, name="validate")
     invalid = wh.stage_append("quarantine", silver.quarantine(bronze))
     n = invalid.count()
-    wh.stage_append("job_log", spark.createDataFrame(
-        [(datetime.now(timezone.utc), "silver", "invalid_rows", None, n)],
-        "log_time timestamp, stage string, event string, detail string, count long"))
+    log_events(wh, "transform", datetime.now(timezone.utc), [("skip", {"subject": "invalid rows", "seen": n})])
     wh.publish()
     return silver.validate_split(bronze)
 

@@ -51,6 +51,9 @@ CASES = {
     "silver_rebuild": (silver_jobs.silver_rebuild, silver_sql.SILVER_REBUILD_SQL),
     "silver_sync": (silver_jobs.silver_sync, silver_sql.SILVER_SYNC_SQL),
     "integrity_audit": (silver_jobs.integrity_audit, silver_sql.INTEGRITY_AUDIT_SQL),
+    "recipe_history": (silver_jobs.recipe_history, silver_sql.RECIPE_HISTORY_SQL),
+    "silver_reconcile": (silver_jobs.silver_reconcile, silver_sql.SILVER_RECONCILE_SQL),
+    "recipes_from_pantry": (analyses.recipes_from_pantry, analytics.RECIPES_FROM_PANTRY_SQL),
     "page_scan": (bronze_jobs.page_scan, bronze_sql.PAGE_SCAN_SQL),
     "nutrient_lookup": (bronze_jobs.nutrient_lookup, bronze_sql.NUTRIENT_LOOKUP_SQL),
     "bronze_flatten": (bronze_jobs.bronze_flatten, bronze_sql.BRONZE_FLATTEN_SQL),
