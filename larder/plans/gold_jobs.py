@@ -62,8 +62,7 @@ def gold_create_job(wh: Warehouse, settings: ReportSettings = ReportSettings())
 def gold_refresh_job(wh: Warehouse, settings: ReportSettings = ReportSettings()) -> tuple[dict[str, int], str]:
     """Creates all reports when any is missing, else recomputes each from
     the current silver tables; the new set becomes visible at once."""
-    published = wh.published()
-    action = "refreshed" if all(name in published for name in gold.REPORTS) else "created"
+    action = "refreshed" if all(wh.published(name) for name in gold.REPORTS) else "created"
     counts = _build(wh, settings)
     _log(wh, counts, action, datetime.now(timezone.utc))
     wh.publish()

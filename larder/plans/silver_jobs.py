@@ -23,10 +23,7 @@ from larder.operators.ordering import running_total
 from larder.plans.run_log import log_events
 from larder.rules import SILVER_PIPELINE
 from larder.sources.tables import Tables
-from larder.sources.warehouse import Warehouse, bucket_of
-
-# Silver tables keyed by recipe_id and stored in hash buckets.
-BUCKETED_TABLES = ("silver_recipes", "recipe_cuisines", "recipe_diets", "recipe_ingredients")
+from larder.sources.warehouse import Warehouse
 
 SUMMARY_SCHEMA = "rows_read long, rows_valid long, rows_skipped long, recipes_upserted long, new_mark timestamp"
 
@@ -73,23 +70,13 @@ def merge_increment(wh: Warehouse, increment: DataFrame, run_time: datetime, gua
         "dim_ingredients",
         model.dim_upsert(wh.read("dim_ingredients"), model.new_ingredient_names(latest),
                          "ingredient_id", "ingredient_name"))
-    # Only the buckets holding touched recipes are read and rewritten; the
-    # bucket list has at most n_buckets entries.
     touched = latest.select("recipe_id")
-
-    def merge(name: str, build) -> None:
-        n = wh.bucket_count(name)
-        buckets = {r[0] for r in touched.select(bucket_of("recipe_id", n)).distinct().collect()}
-        if buckets:
-            old = wh.read_buckets(name, "recipe_id", n, buckets)
-            wh.stage_buckets(name, build(old), "recipe_id", n, buckets)
-
-    merge("silver_recipes", lambda old: model.recipe_upsert(old, latest, run_time))
-    merge("recipe_cuisines", lambda old: model.bridge_replace(
-        old, touched, model.cuisine_bridge(latest, dim_cuisines)))
-    merge("recipe_diets", lambda old: model.bridge_replace(old, touched, model.diet_bridge(latest, dim_diets)))
-    merge("recipe_ingredients", lambda old: model.bridge_replace(
-        old, touched, model.ingredient_bridge(latest, dim_ingredients)))
+    wh.stage_merge("silver_recipes", "recipe_id", touched, lambda old: model.recipe_upsert(old, latest, run_time))
+    for name, links in (
+        ("recipe_cuisines", model.cuisine_bridge(latest, dim_cuisines)), ("recipe_diets", model.diet_bridge(latest, dim_diets)),
+        ("recipe_ingredients", model.ingredient_bridge(latest, dim_ingredients)),
+    ):
+        wh.stage_merge(name, "recipe_id", touched, lambda old, links=links: model.bridge_replace(old, touched, links))
 
     # Invalid rows go to the insert-only quarantine once, however often the
     # increment is replayed.
@@ -115,8 +102,6 @@ def silver_sync_job(wh: Warehouse, run_time: datetime | None = None, upto: datet
     loaded_at read. A replay after a crash between the two publishes merges
     the same rows again and yields the same tables."""
     run_time = run_time or _now()
-    if any([wh.compact(name, "recipe_id") for name in BUCKETED_TABLES]):
-        wh.publish()
     sync_state = wh.read("sync_state")
     mark = model.read_mark(sync_state, pipeline)
     increment = model.incremental_scan(wh.read("bronze_recipes"), mark)

@@ -1,52 +1,28 @@
-"""A folder of versioned Parquet tables with an append-only catalog.
-
-Plain Parquet has no MERGE or DELETE and a path cannot be overwritten while it
-is being read. Jobs therefore write every changed table to a new version
-folder and then *publish*: one small file appended to ``_catalog`` names the
-new versions of all tables of the run at once. Readers resolve each table from
-the catalog, so they see either the old or the new set of tables, never a
-partial one. Nothing is ever deleted; one writer at a time is assumed.
-
-A catalog entry is one of:
-
-* ``replace``: the whole table;
-* ``append``: more rows for an insert-only table (bronze);
-* ``buckets``: the complete rows of some hash buckets of a table keyed by one
-  column (the silver recipe tables, keyed by recipe_id), written partitioned
-  by bucket. A merge rewrites only the buckets its increment touches;
-* ``rebucket``: the whole table, partitioned by bucket (a compaction).
-
-A table reads as every entry's rows minus the buckets that a later
-``buckets`` entry supersedes; partition pruning keeps reads of bucketed
-entries to the buckets still visible. Tables that were never published fall
-back to a seed folder of ``<name>.parquet`` files, which is how a warehouse
-starts from existing data.
+"""Tables that jobs publish together.
+
+Parquet files can't be overwritten while they are read, and Spark replaces the
+partitions of one table at a time. So a job writes new folders and then
+publishes: one small file names the folders that each changed table now consists
+of. Readers see all tables as they were before or after, never a mix. Tables
+that were never published are read from a seed folder of ``<name>.parquet``
+files. Nothing is deleted, and one writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.sources.tables import table_path
 
-CATALOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("table", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("published_at", T.TimestampType()),
-    T.StructField("mode", T.StringType()),
-])
-
-BUCKET_COLUMN = "bucket"
+PUBLISHED = "version long, table string, paths array<string>, published_at timestamp"
+PART = "part"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -72,153 +48,64 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def bucket_of(key: Column | str, n_buckets: int) -> Column:
-    """The hash bucket (0 .. n_buckets - 1) of a key column."""
-    key = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
-
-@dataclass(frozen=True)
-class Entry:
-    version: int
-    path: str
-    kind: str                      # replace, append or buckets
-    key: str | None = None         # bucket key column (buckets entries)
-    n_buckets: int | None = None
-    buckets: frozenset = frozenset()
-
-    @staticmethod
-    def parse(version: int, path: str, mode: str | None) -> "Entry":
-        mode = mode or "replace"
-        if mode.startswith("buckets:"):
-            _, key, n, listed = mode.split(":", 3)
-            return Entry(version, path, "buckets", key, int(n),
-                         frozenset(int(b) for b in listed.split(",") if b))
-        if mode.startswith("rebucket:"):
-            _, key, n = mode.split(":", 2)
-            return Entry(version, path, "replace", key, int(n), frozenset(range(int(n))))
-        return Entry(version, path, mode)
+def part_of(key: str, parts: int) -> Column:
+    """The part of a table that holds a key, by hash: ``3-of-16``."""
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(parts)).cast("string"), F.lit(f"-of-{parts}"))
 
 
 class Warehouse:
-    """Versioned tables under ``root``; unpublished tables read from ``seed``.
+    """Tables under ``root``; ``seed`` is a folder to read unpublished ones from.
 
-    ``buckets`` is the bucket count given to a keyed table the first time it
-    is written by buckets; size it so one bucket holds a few hundred MB (a
-    few thousand for very large tables). A table keeps its count afterwards.
+    ``parts`` is how many folders a table gets when it is first merged; choose it
+    so that one part holds a few hundred MB. A table keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self.buckets = buckets
-        self._staged: dict[str, tuple[str, str]] = {}
-        self._catalog_rows: list[tuple] | None = None
-        self._seeds: dict[str, bool] = {}
+        self.parts = parts
+        self._staged: dict[str, list[str]] = {}
+        self._current: dict[str, tuple[int, list[str]]] | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse",
-              buckets: int = 16) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, seed: str | None = None, name: str = "warehouse", parts: int = 16) -> Warehouse:
         """A new, empty warehouse inside the shared checkpoint folder."""
-        return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed, buckets)
-
-    # -- catalog -------------------------------------------------------------
-    def _catalog(self) -> list[tuple]:
-        """(version, table, path, mode) rows of the catalog. Read once per
-        instance; this instance's own publishes are added as they happen."""
-        if self._catalog_rows is None:
-            try:
-                cat = self.spark.read.schema(CATALOG_SCHEMA).json(f"{self.root}/_catalog")
-                self._catalog_rows = [
-                    (r["version"], r["table"], r["path"], r["mode"] or "replace")
-                    for r in cat.select("version", "table", "path", "mode").collect()
-                ]
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._catalog_rows = []  # no catalog yet
-        return self._catalog_rows
-
-    def entries(self, name: str) -> list[Entry]:
-        """The table's catalog entries from its last whole-table replace on,
-        oldest first."""
-        found = [Entry.parse(version, path, mode) for version, table, path, mode in self._catalog() if table == name]
-        out: list[Entry] = []
-        # Parts published together with a whole table add to it.
-        for entry in sorted(found, key=lambda e: (e.version, e.kind != "replace", e.path)):
-            if entry.kind == "replace":
-                out = []
-            out.append(entry)
-        return out
-
-    def bucket_count(self, name: str) -> int:
-        """The bucket count of table ``name``: the one it was written with,
-        else the warehouse default."""
-        for e in self.entries(name):
-            if e.n_buckets:
-                return e.n_buckets
-        return self.buckets
-
-    def published(self) -> dict[str, list[Entry]]:
-        """Per published table, its current catalog entries."""
-        return {name: self.entries(name) for name in sorted({r[1] for r in self._catalog()})}
-
-    def version(self) -> int:
-        return max((r[0] for r in self._catalog()), default=0)
-
-    def exists(self, name: str) -> bool:
-        return bool(self.entries(name)) or self._seed_exists(name)
-
-    def _seed_exists(self, name: str) -> bool:
-        if not self.seed:
-            return False
-        if name not in self._seeds:
-            try:
-                self.spark.read.parquet(table_path(self.seed, name)).schema
-                self._seeds[name] = True
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._seeds[name] = False
-        return self._seeds[name]
+        return cls(spark, f"{shared_dir(spark).rstrip('/')}/{name}-{new_run_id()}", seed, parts)
 
     # -- reading -------------------------------------------------------------
-    def _frames(self, name: str, only: set[int] | None = None) -> list[DataFrame] | None:
-        """One DataFrame per entry holding visible rows; ``only`` keeps just
-        those buckets."""
-        entries = self.entries(name)
-        if not entries or entries[0].kind != "replace":
-            if self._seed_exists(name):
-                entries = [Entry(0, table_path(self.seed, name), "replace")] + entries
-            elif not entries:
-                return None
-        bucketed = [e for e in entries if e.n_buckets]
-        if only is not None and not bucketed:
-            raise ValueError(f"table {name} has no bucketed versions")
-        key, n = (bucketed[0].key, bucketed[0].n_buckets) if bucketed else (None, None)
-        frames = []
-        for i, e in enumerate(entries):
-            superseded = set().union(*[x.buckets for x in entries[i + 1:] if x.kind == "buckets"])
-            df = self.spark.read.parquet(e.path)
-            if e.n_buckets:  # stored partitioned by bucket: prune directories
-                visible = set(e.buckets) - superseded
-                if only is not None:
-                    visible &= only
-                if visible:
-                    frames.append(df.where(F.col(BUCKET_COLUMN).isin(sorted(visible))).drop(BUCKET_COLUMN))
-                continue
-            if key is None:
-                frames.append(df)
-                continue
-            visible = set(range(n)) - superseded
-            if only is not None:
-                visible &= only
-            if visible == set(range(n)):
-                frames.append(df)
-            elif visible:
-                frames.append(df.where(bucket_of(key, n).isin(sorted(visible))))
-        return frames
+    def _tables(self) -> dict[str, tuple[int, list[str]]]:
+        """Per published table, its latest version and folders; read once, then kept up by this instance's publishes."""
+        if self._current is None:
+            self._current = {}
+            rows = self._if_found(lambda: self.spark.read.schema(PUBLISHED).json(f"{self.root}/_published"))
+            if rows is not None:
+                latest = rows.groupBy("table").agg(F.max(F.struct("version", "paths")).alias("of"))
+                self._current = {r["table"]: (r["of"]["version"], r["of"]["paths"]) for r in latest.collect()}
+        return self._current
+
+    @staticmethod
+    def _if_found(read: Callable[[], DataFrame]) -> DataFrame | None:
+        try:
+            return read()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _paths(self, name: str) -> list[str]:
+        """The folders of a table: published ones, else the seed file if there is one."""
+        if name in self._tables():
+            return self._tables()[name][1]
+        path = table_path(self.seed, name) if self.seed else None
+        return [path] if path and self._if_found(lambda: self.spark.read.parquet(path)) is not None else []
+
+    def published(self, name: str) -> bool:
+        return name in self._tables()
+
+    def read_optional(self, name: str) -> DataFrame | None:
+        paths = self._paths(name)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read(self, name: str) -> DataFrame:
         df = self.read_optional(name)
@@ -226,98 +113,63 @@ class Warehouse:
             raise KeyError(f"table {name} is neither published in {self.root} nor seeded")
         return df
 
-    def read_optional(self, name: str) -> DataFrame | None:
-        frames = self._frames(name)
-        if not frames:
-            return None
-        return functools.reduce(lambda a, b: a.unionByName(b), frames)
+    # -- writing -------------------------------------------------------------
+    def _write(self, name: str, df: DataFrame, *partition_by: str) -> str:
+        path = f"{self.root}/{name}/{new_run_id()}"
+        df.write.partitionBy(*partition_by).parquet(path)
+        return path
 
-    def read_buckets(self, name: str, key: str, n_buckets: int, buckets: set[int]) -> DataFrame:
-        """The current rows of ``buckets`` of table ``name`` keyed by ``key``."""
-        if any(e.n_buckets for e in self.entries(name)):
-            frames = self._frames(name, only=set(buckets))
-        else:
-            frames = [f.where(bucket_of(key, n_buckets).isin(sorted(buckets))) for f in self._frames(name) or []]
-        if not frames:
-            return self.read(name).limit(0)
-        return functools.reduce(lambda a, b: a.unionByName(b), frames)
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """An intermediate result, written and read back, which cuts the lineage of long jobs."""
+        return self.spark.read.parquet(self._write(f"_work/{name}", df))
 
-    # -- writing -------------------------------------------------------------
-    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes ``df`` as a new, not yet visible version of ``name`` and
-        returns a DataFrame reading it back (lineage stops here)."""
-        path = f"{self.root}/{name}/v-{new_run_id()}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._staged[name] = (path, "replace")
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes ``df`` as the whole new table, visible with the next publish; returns it read back."""
+        path = self._write(name, df)
+        self._staged[name] = [path]
         return self.spark.read.parquet(path)
 
     def stage_append(self, name: str, df: DataFrame) -> DataFrame:
-        """Writes ``df`` as a new part of the insert-only table ``name``; it
-        becomes visible with the next publish."""
-        path = f"{self.root}/{name}/part-{new_run_id()}"
-        df.write.mode("errorifexists").parquet(path)
-        self._staged[f"{name}\x00{path}"] = (path, "append")
+        """Writes ``df`` as more rows of a table, visible with the next publish; returns them read back."""
+        path = self._write(name, df)
+        self._staged[name] = [*self._staged.get(name, self._paths(name)), path]
         return self.spark.read.parquet(path)
 
-    def stage_buckets(self, name: str, df: DataFrame, key: str, n_buckets: int, buckets: set[int]) -> None:
-        """Writes the complete new rows of ``buckets`` of table ``name``
-        (keyed by ``key``), partitioned by bucket; with the next publish they
-        replace those buckets and leave every other bucket as it was."""
-        path = f"{self.root}/{name}/buckets-{new_run_id()}"
-        self._write_buckets(df, key, n_buckets, path)
-        listed = ",".join(str(b) for b in sorted(buckets))
-        self._staged[f"{name}\x00{path}"] = (path, f"buckets:{key}:{n_buckets}:{listed}")
-
-    def compact(self, name: str, key: str, max_entries: int = 24) -> bool:
-        """Stages table ``name`` (keyed by ``key``) as one complete set of
-        buckets when more than ``max_entries`` entries build it; reads then
-        touch one version per bucket again. Returns whether it did."""
-        if len(self.entries(name)) <= max_entries:
-            return False
-        n = self.bucket_count(name)
-        path = f"{self.root}/{name}/v-{new_run_id()}"
-        self._write_buckets(self.read(name), key, n, path)
-        self._staged[name] = (path, f"rebucket:{key}:{n}")
-        return True
-
-    @staticmethod
-    def _write_buckets(df: DataFrame, key: str, n_buckets: int, path: str) -> None:
-        # One task per bucket, so each bucket is one file set rather than
-        # one file per input task.
-        (df.withColumn(BUCKET_COLUMN, bucket_of(key, n_buckets))
-           .repartition(BUCKET_COLUMN)
-           .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
-        # A file without rows keeps the schema readable when no bucket has any.
-        empty = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
-        empty.write.mode("append").parquet(f"{path}/{BUCKET_COLUMN}=0")
-
-    def scratch(self, name: str, df: DataFrame) -> DataFrame:
-        """Writes an intermediate result of this run (never published) and
-        returns it read back, cutting the lineage of long jobs."""
-        path = f"{self.root}/_work/{name}-{new_run_id()}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+    def stage_merge(self, name: str, key: str, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrites the parts of a table that can hold the ``touched`` keys; the others stay as they are.
+
+        ``merged`` turns the current rows of these parts into their new rows. The
+        first merge of a table deals all of its rows into parts.
+        """
+        paths = self._paths(name)
+        dealt = [p for p in paths if f"/{PART}=" in p]
+        parts = int(dealt[0].rsplit("-", 1)[1]) if dealt else self.parts
+        if dealt:
+            hit = {f"{PART}={r[0]}" for r in touched.select(part_of(key, parts)).distinct().collect()}
+            if not hit:
+                return
+            kept = [p for p in dealt if p.rsplit("/", 1)[1] not in hit]
+            # The first folder has no rows; it tells the columns when no part is left.
+            empty = [p for p in paths if p not in dealt]
+            old = self.spark.read.parquet(*empty, *[p for p in dealt if p not in kept])
+        else:
+            kept, old = [], self.read(name)
+            empty = [self._write(name, old.limit(0).coalesce(1))]
+        new = merged(old)
+        path = self._write(name, new.withColumn(PART, part_of(key, parts)).repartition(PART), PART)
+        files = self.spark.read.schema(new.schema).parquet(path).inputFiles()
+        self._staged[name] = [*empty, *kept, *sorted({f"{path}/{f.rsplit('/', 2)[1]}" for f in files})]
 
     def discard(self) -> None:
         """Forgets what was staged since the last publish."""
         self._staged = {}
 
-    def publish(self) -> int:
-        """Makes all staged versions visible together; returns the version."""
+    def publish(self) -> None:
+        """Makes everything staged visible at once."""
         if not self._staged:
-            return self.version()
-        version = self.version() + 1
-        now = datetime.now(timezone.utc)
-        rows = [(version, t.split("\x00")[0], p, now, mode) for t, (p, mode) in sorted(self._staged.items())]
-        (
-            self.spark.createDataFrame(rows, CATALOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.root}/_catalog")
-        )
-        self._catalog().extend((v, t, p, m) for v, t, p, _, m in rows)
+            return
+        version = max((v for v, _ in self._tables().values()), default=0) + 1
+        rows = [(version, name, paths, datetime.now(timezone.utc)) for name, paths in sorted(self._staged.items())]
+        self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").json(f"{self.root}/_published")
+        self._tables().update({name: (version, paths) for name, paths in self._staged.items()})
         self._staged = {}
-        return version

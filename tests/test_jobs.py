@@ -126,53 +126,32 @@ def test_quarantine_is_written_once(spark, synced):
     assert n == expected
 
 
-def test_bucket_versions_replace_only_their_buckets(spark):
-    from larder.sources.warehouse import bucket_of
-
-    wh = Warehouse.fresh(spark, name="buckets")
-    base = spark.range(100).select(F.col("id").alias("recipe_id"), F.lit("old").alias("v"))
-    wh.stage("t", base)
-    wh.publish()
-    n = 8
-    touched = {r[0] for r in spark.createDataFrame([(3,), (42,)], "recipe_id long")
-               .select(bucket_of("recipe_id", n)).distinct().collect()}
-    old = wh.read_buckets("t", "recipe_id", n, touched)
-    assert {r.recipe_id for r in old.collect()} == {
-        i for i in range(100) if i in {r.recipe_id for r in base.where(bucket_of("recipe_id", n).isin(sorted(touched)))
-                                       .collect()}}
-    new = old.where(~F.col("recipe_id").isin(3, 42)).unionByName(
-        spark.createDataFrame([(3, "new"), (42, "new"), (1000, "new")], "recipe_id long, v string")
-        .where(bucket_of("recipe_id", n).isin(sorted(touched))))
-    wh.stage_buckets("t", new, "recipe_id", n, touched)
-    assert Warehouse(spark, wh.root).read("t").count() == 100  # not yet published
+def test_a_merge_rewrites_only_the_parts_it_touches(spark):
+    wh = Warehouse.fresh(spark, name="merge", parts=8)
+    wh.stage("t", spark.range(100).select(F.col("id").alias("k"), F.lit("old").alias("v")))
     wh.publish()
-    rows = {r.recipe_id: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
-    assert rows[3] == "new" and rows[42] == "new" and rows[0] == "old"
-    assert len([k for k in rows if k < 100]) == 100
-    latest = Warehouse(spark, wh.root).entries("t")[-1]
-    assert latest.kind == "buckets" and latest.key == "recipe_id" and latest.buckets == frozenset(touched)
+    folders = lambda: {f.rsplit("/", 1)[0] for f in Warehouse(spark, wh.root).read("t").where("k is not null").inputFiles()}
 
+    def merge(keys, value):
+        new = spark.createDataFrame([(k, value) for k in keys], "k long, v string")
+        wh.stage_merge("t", "k", new, lambda old: old.join(new, "k", "left_anti").unionByName(new.where("v is not null")))
 
-def test_compaction_keeps_the_rows(spark):
-    wh = Warehouse.fresh(spark, name="compact", buckets=4)
-    wh.stage("t", spark.range(50).select(F.col("id").alias("recipe_id"), F.lit(0).alias("v")))
+    merge([3], "first")
+    assert {r.v for r in Warehouse(spark, wh.root).read("t").collect()} == {"old"}  # not yet published
     wh.publish()
-    for i in range(5):
-        old = wh.read_buckets("t", "recipe_id", 4, {i % 4})
-        wh.stage_buckets("t", old.withColumn("v", F.lit(i + 1)), "recipe_id", 4, {i % 4})
-        wh.publish()
-    before = sorted(map(tuple, wh.read("t").collect()))
-    assert wh.compact("t", "recipe_id", max_entries=3)
+    before = folders()
+    merge([42, 1000], "new")
     wh.publish()
-    reader = Warehouse(spark, wh.root)
-    assert sorted(map(tuple, reader.read("t").collect())) == before
-    assert len(reader.entries("t")) == 1 and reader.bucket_count("t") == 4
-    assert not wh.compact("t", "recipe_id", max_entries=3)
-    old = wh.read_buckets("t", "recipe_id", 4, {1})
-    wh.stage_buckets("t", old.withColumn("v", F.lit(9)), "recipe_id", 4, {1})
+    assert len(folders() & before) >= 6
+    rows = {r.k: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
+    assert len(rows) == 101 and (rows[3], rows[42], rows[1000], rows[0]) == ("first", "new", "new", "old")
+    merge([], "none")
+    merge(list(rows), None)
+    wh.publish()
+    assert Warehouse(spark, wh.root).read("t").columns == ["k", "v"] and wh.read("t").isEmpty()
+    merge([5], "again")
     wh.publish()
-    after = {r.recipe_id: r.v for r in Warehouse(spark, wh.root).read("t").collect()}
-    assert len(after) == 50 and {v for k, v in after.items() if k in {r.recipe_id for r in old.collect()}} == {9}
+    assert [tuple(r) for r in wh.read("t").collect()] == [(5, "again")]
 
 
 def test_recipe_upsert_query_equals_the_pure_upsert(spark):
