@@ -131,10 +131,9 @@ def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int)
     pairs = written(pairs, "pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = written(sets.join(used, "set_key").select("set_key", "doc_id", "text_hash"), "compared-sets")
-    texts = written(
-        docs.join(chosen, ["doc_id", "text_hash"]).select("set_key", packed(F.col("text")).alias("packed")).dropDuplicates(["set_key"]),
-        "compared-texts",
-    )
+    # Packed before the join, which may have to move every text.
+    small = docs.select("doc_id", "text_hash", packed(F.col("text")).alias("packed"))
+    texts = written(small.join(chosen, ["doc_id", "text_hash"]).select("set_key", "packed").dropDuplicates(["set_key"]), "compared-texts")
     first = texts.select(F.col("set_key").alias("a"), F.col("packed").alias("text_a"))
     second = texts.select(F.col("set_key").alias("b"), F.col("packed").alias("text_b"))
     return written(pairs.join(first, "a").join(second, "b").mapInPandas(measure, "a bigint, b bigint, common int, either int"), "distances")
@@ -186,7 +185,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     # Most rare shingles have one member only, so what moves for them is kept narrow.
     rare = usable.groupBy("set_key").agg(F.first("rare").alias("rare"))
-    member = rare.select("set_key", F.posexplode("rare").alias("place", "region"))
+    # Dealt by region once, for the count and for the join with it.
+    member = rare.select("set_key", F.posexplode("rare").alias("place", "region")).repartition("region")
     crowded = member.groupBy("region").count().where("count > 1").select("region")
     member = written(member.join(crowded, "region"), "region-members")
     # The pivot is the member with the fewest rare shingles of its own: close to many others, so most need no further partner.
