@@ -28,6 +28,9 @@ from larder.llm.scratch import written
 # Counters that estimate how common a shingle is. Any order of shingles gives
 # exact results; rare ones first keeps regions small.
 COUNTERS = 1 << 16
+# Bits of the filter that holds back texts which no pair needs. Its size is fixed; a fuller one lets more of them through.
+FILTER_BITS = 1 << 26
+_BITMAP = 1 << 15  # bits that Spark gathers in one bitmap
 # 64-bit words of parity bits per set, which rule out most pairs without their texts.
 PARITY_WORDS = 16
 
@@ -115,6 +118,23 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(fits).select("a", "b")
 
 
+def _marked(rows: DataFrame) -> Column:
+    """A condition that holds for every document of ``rows`` (doc_id, text_hash), and for few others."""
+    place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FILTER_BITS))
+    found = rows.select(place.alias("place")).groupBy(F.floor(F.col("place") / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(F.col("place") % _BITMAP).alias("bits"))
+    bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), dtype=np.uint8)
+    for r in found.toLocalIterator():
+        bits[r["part"]] = np.frombuffer(r["bits"], dtype=np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    return marked(place)
+
+
 def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
     """Size of the intersection and the union for pairs of sets ``a`` and ``b``. Only the texts of these sets move."""
 
@@ -131,8 +151,8 @@ def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int)
     pairs = written(pairs, "pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = written(sets.join(used, "set_key").select("set_key", "doc_id", "text_hash"), "compared-sets")
-    # Packed before the join, which may have to move every text.
-    small = docs.select("doc_id", "text_hash", packed(F.col("text")).alias("packed"))
+    # Only texts that some pair needs are packed and go into the join.
+    small = docs.where(_marked(chosen)).select("doc_id", "text_hash", packed(F.col("text")).alias("packed"))
     texts = written(small.join(chosen, ["doc_id", "text_hash"]).select("set_key", "packed").dropDuplicates(["set_key"]), "compared-texts")
     first = texts.select(F.col("set_key").alias("a"), F.col("packed").alias("text_a"))
     second = texts.select(F.col("set_key").alias("b"), F.col("packed").alias("text_b"))

@@ -62,9 +62,11 @@ def _longest_repeat(lines: Column) -> Column:
 
 def measured(docs: DataFrame, output: str = "_rules") -> DataFrame:
     """``docs`` with a struct ``output`` of the measures of column ``text``. A missing text has no words."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.coalesce(F.col("_row.text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES + " ", "")) > 0)
-    base = docs.select("*", _words(text).alias("_words"), lines.alias("_lines"))
+    # The rows' own columns stay in one struct, so that no name of theirs meets an inner one.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    base = rows.select("_row", _words(text).alias("_words"), lines.alias("_lines"))
     windows = F.expr(
         "CASE WHEN size(_words) < 3 THEN array() ELSE"
         " transform(sequence(2, size(_words) - 1), i -> xxhash64(_words[i - 2], _words[i - 1], _words[i])) END"
@@ -72,7 +74,7 @@ def measured(docs: DataFrame, output: str = "_rules") -> DataFrame:
     base = base.withColumn("windows", windows)
     # The generator keeps the optimizer from copying these expressions to every place that reads a measure.
     return base.select(
-        *(F.col(f"`{c}`") for c in docs.columns),
+        *(F.col(f"_row.`{c}`") for c in docs.columns),
         F.explode(F.array(F.struct(
             F.size("_words").cast("bigint").alias("n_words"),
             F.length(F.translate(text, SPACES + " ", "")).cast("bigint").alias("word_chars"),
@@ -160,4 +162,4 @@ def judged(base: DataFrame, output: str = "_rules") -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    return judged(measured(docs)).where("_rules.kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return judged(written(measured(docs), "rule-measures")).where("_rules.kept").select(*(F.col(f"`{c}`") for c in docs.columns))
