@@ -40,8 +40,8 @@ def tokenizer_file(path: str | None, name: str) -> str:
 class UnitEncoder:
     """Encodes texts exactly as the library does with ``add_special_tokens=False``.
 
-    The strings of special tokens count as ordinary text. ``end_id``, if given,
-    follows the ids of each text.
+    So the string of a special token in a text becomes that token. ``end_id``, if
+    given, follows the ids of each text.
     """
 
     def __init__(self, path: str, end_id: int | None = None):
@@ -50,6 +50,8 @@ class UnitEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Texts with one of these strings are left to the library whole.
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip)}
         self.mark_id, self.mark = next(iter(special.items()), (None, None))
         self.end = [] if end_id is None else [end_id]
@@ -85,12 +87,14 @@ class UnitEncoder:
         total = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.at[entry] - total + sizes, sizes) + np.arange(total[-1])]
         per_text = np.add.reduceat(sizes, words.first[:-1] + np.arange(len(texts)))
-        odd = _texts_with_other_space(words)
+        odd = sorted({*_texts_with_other_space(words), *(t for t, text in enumerate(texts) if text and any(m in text for m in self.marks))})
         if len(odd):
             pieces = np.split(ids, np.cumsum(per_text)[:-1])
+            self.tokenizer.encode_special_tokens = False
             for t, encoding in zip(odd, self.tokenizer.encode_batch([texts[t] for t in odd], add_special_tokens=False)):
                 pieces[t] = np.array(encoding.ids + self.end, dtype=np.uint32)
                 per_text[t] = len(pieces[t])
+            self.tokenizer.encode_special_tokens = True
             ids = np.concatenate(pieces)
         return ids, per_text
 

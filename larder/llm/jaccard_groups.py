@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import mix, sequence_hashes, slices, split_words
-from larder.llm.packed_text import packed, unpacked
+from larder.llm.packed_text import packed_texts, unpacked
 from larder.llm.scratch import written
 
 # Counters that estimate how common a shingle is. Any order of shingles gives
@@ -118,8 +118,8 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(fits).select("a", "b")
 
 
-def _marked(rows: DataFrame) -> Column:
-    """A condition that holds for every document of ``rows`` (doc_id, text_hash), and for few others."""
+def _packed_if_in(rows: DataFrame) -> Column:
+    """The packed text of every document of ``rows`` (doc_id, text_hash), and null for nearly all others."""
     place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FILTER_BITS))
     found = rows.select(place.alias("place")).groupBy(F.floor(F.col("place") / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(F.col("place") % _BITMAP).alias("bits"))
     bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), dtype=np.uint8)
@@ -127,12 +127,12 @@ def _marked(rows: DataFrame) -> Column:
         bits[r["part"]] = np.frombuffer(r["bits"], dtype=np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    @F.pandas_udf("boolean")
-    def marked(places: pd.Series) -> pd.Series:
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series, places: pd.Series) -> pd.Series:
         at = places.to_numpy()
-        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+        return packed_texts(texts.where(shared.value[at >> 3] >> (at & 7) & 1 == 1, None))
 
-    return marked(place)
+    return pack(F.col("text"), place)
 
 
 def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
@@ -151,8 +151,8 @@ def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int)
     pairs = written(pairs, "pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = written(sets.join(used, "set_key").select("set_key", "doc_id", "text_hash"), "compared-sets")
-    # Only texts that some pair needs are packed and go into the join.
-    small = docs.where(_marked(chosen)).select("doc_id", "text_hash", packed(F.col("text")).alias("packed"))
+    # Only texts that some pair needs go into the join.
+    small = docs.select("doc_id", "text_hash", _packed_if_in(chosen).alias("packed"))
     texts = written(small.join(chosen, ["doc_id", "text_hash"]).select("set_key", "packed").dropDuplicates(["set_key"]), "compared-texts")
     first = texts.select(F.col("set_key").alias("a"), F.col("packed").alias("text_a"))
     second = texts.select(F.col("set_key").alias("b"), F.col("packed").alias("text_b"))

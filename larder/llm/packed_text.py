@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def packed_texts(texts: pd.Series) -> pd.Series:
+    """The UTF-8 bytes of each text, compressed; null stays null."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pd.Series([None if t is None or t != t else compress(t.encode("utf-8", "replace")) for t in texts], dtype=object)
+
+
 def packed(text: Column) -> Column:
     """The UTF-8 bytes of a text column, compressed; null stays null."""
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return pd.Series([None if t is None or t != t else compress(t.encode("utf-8", "replace")) for t in texts], dtype=object)
+        return packed_texts(texts)
 
     return pack(text.cast("string"))
 

@@ -11,13 +11,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 
 from larder.llm import (
     compression_quality, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
 )
-from larder.llm.encoding import encoder
 from larder.llm.labelled import sample
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string"
@@ -35,6 +35,7 @@ def _rows():
     texts = [
         base, base, " ".join(near), text(30) + " " + passage + " " + text(30), text(40) + "\n" + passage, passage, None, "", "  \n ", "one two",
         "one two", "again " * 300, text(3000), "漢字  and\ttabs\r\n" + text(60), text(49), text(50), "A # b | c\nA # b | c\n" + text(55),
+        "one <|endoftext|> two",
     ]
     rows = [(i, t, "en", "s", None if t is None else len(t), "x") for i, t in enumerate(texts)]
     return [*rows, (100, "text without language " * 3, None, None, None, None)]
@@ -134,7 +135,7 @@ def test_groups_equal_brute_force(docs, nothing):
 
 
 def test_token_files_and_packing(spark, docs, nothing):
-    library = encoder(tokenizer("byte_bpe_50k.json"), 2).tokenizer
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     expected, start = {}, 0
     for i, text, *_ in _rows():
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], dtype="<u4")
