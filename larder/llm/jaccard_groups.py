@@ -18,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import mix, sequence_hashes, slices, split_words
@@ -28,7 +29,7 @@ from larder.llm.scratch import written
 # Counters that estimate how common a shingle is. Any order of shingles gives
 # exact results; rare ones first keeps regions small.
 COUNTERS = 1 << 16
-# Bits of the filter that holds back texts which no pair needs. Its size is fixed; a fuller one lets more of them through.
+# Bits of the filters that hold back rows which a shuffle does not need. Their size is fixed; a fuller one lets more rows through.
 FILTER_BITS = 1 << 26
 _BITMAP = 1 << 15  # bits that Spark gathers in one bitmap
 # 64-bit words of parity bits per set, which rule out most pairs without their texts.
@@ -106,26 +107,31 @@ def _first_meeting(other: str, percent: int) -> Column:
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that their parity bits do not rule out.
+    """Pairs ``a``, ``b`` that their parity bits do not rule out, with the documents ``of_a``, ``of_b`` that have these sets.
 
     A bit differs only if the sets differ in a shingle of that bit, so differing
     bits never outnumber the shingles that one set alone has.
     """
-    one = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    two = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    one = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"), F.struct("doc_id", "text_hash").alias("of_a"))
+    two = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"), F.struct("doc_id", "text_hash").alias("of_b"))
     differing = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(PARITY_WORDS)), F.lit(0))
     fits = (100 + percent) * F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b"))) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    return pairs.join(one, "a").join(two, "b").where(fits).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(fits).select("a", "b", "of_a", "of_b")
 
 
-def _packed_if_in(rows: DataFrame) -> Column:
-    """The packed text of every document of ``rows`` (doc_id, text_hash), and null for nearly all others."""
-    place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FILTER_BITS))
+def _filter_of(rows: DataFrame, *key: str) -> tuple[Broadcast, Column]:
+    """A bitmap of the keys of ``rows``, and the place of a row's key in it. It has every such key and few others."""
+    place = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS))
     found = rows.select(place.alias("place")).groupBy(F.floor(F.col("place") / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(F.col("place") % _BITMAP).alias("bits"))
     bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), dtype=np.uint8)
     for r in found.toLocalIterator():
         bits[r["part"]] = np.frombuffer(r["bits"], dtype=np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+    return rows.sparkSession.sparkContext.broadcast(bits.ravel()), place
+
+
+def _packed_if_in(rows: DataFrame) -> Column:
+    """The packed text of every document of ``rows`` (doc_id, text_hash), and null for nearly all others."""
+    shared, place = _filter_of(rows, "doc_id", "text_hash")
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -135,7 +141,20 @@ def _packed_if_in(rows: DataFrame) -> Column:
     return pack(F.col("text"), place)
 
 
-def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+def _one_row_a_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rare shingles of each set once. Only sets that several documents have are shuffled for it."""
+    shared, place = _filter_of(sets.where("copies > 1"), "set_key")
+
+    @F.pandas_udf("boolean")
+    def repeated(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    rows = rows.select("set_key", "rare", repeated(place).alias("repeated"))
+    return rows.where("not repeated").select("set_key", "rare").unionByName(rows.where("repeated").groupBy("set_key").agg(F.first("rare").alias("rare")))
+
+
+def _distances(pairs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Size of the intersection and the union for pairs of sets ``a`` and ``b``. Only the texts of these sets move."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,14 +168,13 @@ def _distances(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int)
                 yield pd.DataFrame({"a": rows["a"].to_numpy(), "b": rows["b"].to_numpy(), "common": common, "either": union})
 
     pairs = written(pairs, "pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    chosen = written(sets.join(used, "set_key").select("set_key", "doc_id", "text_hash"), "compared-sets")
-    # Only texts that some pair needs go into the join.
-    small = docs.select("doc_id", "text_hash", _packed_if_in(chosen).alias("packed"))
-    texts = written(small.join(chosen, ["doc_id", "text_hash"]).select("set_key", "packed").dropDuplicates(["set_key"]), "compared-texts")
-    first = texts.select(F.col("set_key").alias("a"), F.col("packed").alias("text_a"))
-    second = texts.select(F.col("set_key").alias("b"), F.col("packed").alias("text_b"))
-    return written(pairs.join(first, "a").join(second, "b").mapInPandas(measure, "a bigint, b bigint, common int, either int"), "distances")
+    needed = pairs.select(F.explode(F.array("of_a", "of_b")).alias("of")).select("of.*")
+    # Both joins read the same shuffle of the texts; those that no pair needs are null there.
+    texts = docs.select("doc_id", "text_hash", _packed_if_in(needed).alias("packed")).groupBy("doc_id", "text_hash").agg(F.first("packed").alias("packed"))
+    for side in ("a", "b"):
+        of = texts.select(F.col("doc_id").alias(f"doc_{side}"), F.col("text_hash").alias(f"hash_{side}"), F.col("packed").alias(f"text_{side}"))
+        pairs = pairs.withColumns({f"doc_{side}": F.col(f"of_{side}.doc_id"), f"hash_{side}": F.col(f"of_{side}.text_hash")}).join(of, [f"doc_{side}", f"hash_{side}"]).drop(f"doc_{side}", f"hash_{side}", f"of_{side}")
+    return written(pairs.mapInPandas(measure, "a bigint, b bigint, common int, either int"), "distances")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -199,43 +217,45 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     usable = described.where("n > 0 and doc_id is not null")
     # Equal sets are one member, which the row with the smallest id stands for.
     sets = written(
-        usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("n").alias("n"), F.first("bits").alias("bits"))
-        .select("set_key", "of.doc_id", "of.text_hash", "n", "bits"),
+        usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.count("*").alias("copies"))
+        .select("set_key", "of.doc_id", "of.text_hash", "n", "bits", "copies"),
         "sets",
     )
     # Most rare shingles have one member only, so what moves for them is kept narrow.
-    rare = usable.groupBy("set_key").agg(F.first("rare").alias("rare"))
-    # Dealt by region once, for the count and for the join with it.
-    member = rare.select("set_key", F.posexplode("rare").alias("place", "region")).repartition("region")
-    crowded = member.groupBy("region").count().where("count > 1").select("region")
-    member = written(member.join(crowded, "region"), "region-members")
+    rare = _one_row_a_set(usable, sets)
+    region = Window.partitionBy("region")
+    member = rare.select("set_key", F.posexplode("rare").alias("place", "region")).withColumn("members", F.count("*").over(region))
+    member = written(member.where("members > 1").drop("members"), "region-members")
     # The pivot is the member with the fewest rare shingles of its own: close to many others, so most need no further partner.
     central = member.groupBy("set_key").count().join(sets.select("set_key", "n"), "set_key").select("set_key", "n", (F.col("count") / F.col("n")).alias("central"))
     member = member.join(central, "set_key")
-    pivots = member.groupBy("region").agg(F.max(F.struct("central", "set_key", "n", "place")).alias("of"))
-    pivots = pivots.select("region", F.col("of.set_key").alias("pivot"), F.col("of.n").alias("pivot_n"), F.col("of.place").alias("pivot_place"))
-    members = written(member.join(pivots, "region").select("region", "set_key", "n", "place", "pivot", "pivot_n", "pivot_place"), "regions")
+    pivot = F.max(F.struct("central", "set_key", "n", "place")).over(region)
+    members = member.withColumn("of", pivot).select("region", "set_key", "n", "place", F.col("of.set_key").alias("pivot"), F.col("of.n").alias("pivot_n"), F.col("of.place").alias("pivot_place"))
+    members = written(members, "regions")
     linked = 100 * F.col("common") >= percent * F.col("either")
 
     # Everyone against the pivot of each of their regions.
     to_pivot = members.where("set_key <> pivot").where(_first_meeting("pivot_", percent)).select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    measured = _distances(_possible(to_pivot, sets, percent), source, sets, shingle_words)
+    measured = _distances(_possible(to_pivot, sets, percent), source, shingle_words)
     groups = _groups(measured.where(linked), sets)
 
     # Within a region, only members of different groups can still add something.
-    distance = measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), (1 - F.col("common") / F.col("either")).alias("distance"))
+    distance = F.map_from_entries(F.collect_list(F.struct(F.col("a"), 1 - F.col("common") / F.col("either"))))
+    known = groups.join(measured.groupBy(F.col("b").alias("set_key")).agg(distance.alias("distances")), "set_key", "left")
     placed = (
-        members.join(groups, "set_key").join(groups.select(F.col("set_key").alias("pivot"), F.col("group_id").alias("pivot_group")), "pivot")
-        .join(distance, ["pivot", "set_key"], "left")
+        members.select("region", "set_key", "n", "place", "pivot").join(known, "set_key")
+        .select("region", "set_key", "n", "place", "group_id", (F.col("set_key") == F.col("pivot")).alias("is_pivot"), F.col("distances")[F.col("pivot")].alias("distance"))
+        .withColumn("pivot_group", F.max(F.when(F.col("is_pivot"), F.col("group_id"))).over(region))
     )
-    outside = placed.where("group_id <> pivot_group").select("region", F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("group_id").alias("other_group"), F.col("distance").alias("other_distance"))
+    # Both sides keep the same columns, so that one shuffle serves the join of a region with itself.
+    outside = placed.where("group_id <> pivot_group").select("region", F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("group_id").alias("other_group"), F.col("distance").alias("other_distance"), F.col("is_pivot").alias("other_is_pivot"))
     near = F.coalesce(F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     once = (F.col("group_id") == F.col("pivot_group")) | (F.col("set_key") < F.col("other"))
     rest = (
-        placed.join(outside, "region").where((F.col("group_id") != F.col("other_group")) & once & (F.col("set_key") != F.col("pivot")) & near & _first_meeting("other_", percent))
+        placed.join(outside, "region").where((F.col("group_id") != F.col("other_group")) & once & ~F.col("is_pivot") & ~F.col("other_is_pivot") & near & _first_meeting("other_", percent))
         .select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
     )
-    links = measured.unionByName(_distances(_possible(rest, sets, percent), source, sets, shingle_words)).where(linked)
+    links = measured.unionByName(_distances(_possible(rest, sets, percent), source, shingle_words)).where(linked)
     return described.join(_groups(links, sets), "set_key", "left").select(
         "doc_id", "text_hash", F.col("n").cast("bigint").alias("n_shingles"),
         F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"),
