@@ -35,6 +35,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def mix_one(value: int) -> int:
+    """``mix`` of one value, taken modulo 2**64."""
+    x = value % _MODULUS
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % _MODULUS
+    x = (x ^ x >> 27) * 0x94D049BB133111EB % _MODULUS
+    return x ^ x >> 31
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _BYTE_VALUES[_SPACE] = 0
 _FOLD_CASE = np.arange(256, dtype=np.uint8)

@@ -9,6 +9,7 @@ outside the vocabulary become bytes, so decoding restores the text exactly.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.encoding import tokenizer_file
-from larder.llm.hashing import mix, slices
+from larder.llm.hashing import mix, mix_one, slices
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SPACE = "▁"  # stands for a space inside pieces
 _NEVER = np.int64(1) << 40
+_LONG_WORD = 256  # characters from which a word gets an agenda of its own
 _SLICE_CHARACTERS = 1 << 18  # worked on together, few enough for a processor's cache
 
 
@@ -56,6 +58,7 @@ class MergeModel:
                 left, right = ids.get(piece[:k]), ids.get(piece[k:])
                 if left is not None and right is not None:
                     merges[left << 32 | right] = (rank, i)
+        self.merges = merges
         self.pairs = np.array(sorted(merges), dtype=np.int64)
         self.ranks = np.array([merges[p][0] for p in self.pairs.tolist()], dtype=np.int64)
         self.merged = np.array([merges[p][1] for p in self.pairs.tolist()], dtype=np.int64)
@@ -69,6 +72,42 @@ class MergeModel:
             found &= mix(keys + (begin * 1_000_003 + end).astype(np.uint64)) >= np.uint64(int(dropout * (2**64 - 1)))
         return np.where(found, self.ranks[at], _NEVER), self.merged[at]
 
+    def _merge_long_word(self, symbol: list[int], offset: int, key: int, dropout: float) -> tuple[list[int], list[int]]:
+        """Start and id of the pieces of one word, by a heap of all candidate merges. ``offset`` is its place in the text."""
+        n, least = len(symbol), int(dropout * (2**64 - 1))
+        end, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        rank, agenda = [-1] * n, []  # rank of the merge of each symbol with the next one
+
+        def consider(at: int) -> None:
+            rank[at], middle = -1, end[at]
+            if middle == n or symbol[at] < 0 or symbol[middle] < 0:
+                return
+            merge = self.merges.get(symbol[at] << 32 | symbol[middle])
+            if merge and (dropout <= 0 or mix_one(key + (offset + at) * 1_000_003 + offset + end[middle]) >= least):
+                rank[at] = merge[0]
+                heapq.heappush(agenda, merge[0] << 40 | at)
+
+        for at in range(n):
+            consider(at)
+        while agenda:
+            best = heapq.heappop(agenda)
+            at = best & (1 << 40) - 1
+            if rank[at] != best >> 40:
+                continue  # one of the two has merged with another symbol since
+            middle = end[at]
+            symbol[at], end[at] = self.merges[symbol[at] << 32 | symbol[middle]][1], end[middle]
+            rank[middle] = -1
+            if end[at] < n:
+                before[end[at]] = at
+            consider(at)
+            if before[at] >= 0:
+                consider(before[at])
+        starts, at = [], 0
+        while at < n:
+            starts.append(at)
+            at = end[at]
+        return starts, [symbol[k] for k in starts]
+
     def encode(self, texts: Sequence[str | None], keys: np.ndarray, dropout: float = DROPOUT) -> list[np.ndarray]:
         """Piece ids of each text; ``keys`` (uint64) seed the dropout of each. A missing or empty text has none."""
         found: list[np.ndarray] = []
@@ -92,8 +131,17 @@ class MergeModel:
         word, at = np.cumsum(opens) - 1, np.arange(len(codes))
         end, offset, seed = at + 1, at - starts[text], keys[text]
         done_at, done_symbol = [], []
-        rank = np.full(len(codes), _NEVER, dtype=np.int64)
-        result = np.zeros(len(codes), dtype=np.int64)
+        edges = np.append(np.flatnonzero(opens), len(codes))
+        long = np.diff(edges) > _LONG_WORD
+        for a, b in zip(edges[:-1][long].tolist(), edges[1:][long].tolist()):
+            begins, merged = self._merge_long_word(symbol[a:b].tolist(), int(offset[a]), int(seed[a]), dropout)
+            done_at.append(np.array(begins, dtype=np.int64) + a)
+            done_symbol.append(np.array(merged, dtype=np.int64))
+        if long.any():
+            short = ~long[word]
+            symbol, end, at, offset, word, seed = (x[short] for x in (symbol, end, at, offset, word, seed))
+        rank = np.full(len(at), _NEVER, dtype=np.int64)
+        result = np.zeros(len(at), dtype=np.int64)
         fresh = np.flatnonzero(word[1:] == word[:-1])
         while len(at):
             if len(fresh):

@@ -173,6 +173,21 @@ def test_merge_dropout_is_lossless_and_varied():
     assert any(a.tolist() != b.tolist() for a, b in zip(one, other))
 
 
+def test_long_words_merge_like_short_ones(monkeypatch):
+    model = merge_dropout.merge_model(tokenizer("piece_bpe_32k.model"))
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("aeinorst漢字", k=n)) + " then more words" for n in (40, 300, 900)]
+    keys = np.arange(3, dtype=np.uint64) + np.uint64(2**64 - 2)
+    found = []
+    for limit in (0, 10**9):  # every word by its agenda, then none
+        monkeypatch.setattr(merge_dropout, "_LONG_WORD", limit)
+        found.append([[i.tolist() for i in model.encode(texts, keys, p)] for p in (0.0, 0.3)])
+    assert found[0] == found[1] and found[0][0] == [model.library.encode(t) for t in texts]
+    monkeypatch.undo()
+    endless = "".join(rng.choices("aeinorst", k=300_000))
+    assert model.decode(model.encode([endless], keys[:1])[0]) == endless
+
+
 def test_fingerprints_add_up_and_compare(docs):
     a, b = "one two three four\nfive six seven", "eight nine ten"
     whole, swapped, first, last = fingerprints.as_text(*fingerprints.vectors([a + "\n" + b, b + "\n" + a, a, b]))
