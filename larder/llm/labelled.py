@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +30,3 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, he
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
     return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"), F.first("weight").alias("weight"))
-
-
-def sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, per_class: int, longest: int) -> pd.DataFrame:
-    """The sampled texts themselves, each up to ``longest`` characters, for models that are fitted on texts."""
-    rows = labelled_rows(docs, labels, label, folds, held_out, per_class)
-    rows = rows.withColumn("text", F.substring("text", 1, longest)).toPandas()
-    return rows.sort_values(["doc_id", "text", "label"])[["text", "label", "weight"]].reset_index(drop=True)

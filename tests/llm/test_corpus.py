@@ -18,7 +18,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 from larder.llm import (
     compression_quality, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
 )
-from larder.llm.labelled import sample
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,7 +199,7 @@ def test_fingerprints_add_up_and_compare(docs):
         assert 0 <= r.near_edited <= 1 and (r.near_next == 1) == (text == following)
 
 
-def test_classifiers_on_held_out_rows():
+def test_classifiers_on_held_out_rows(spark):
     # Invented sentences; the insults stand for toxic text.
     rng = random.Random(3)
     plain, insults = "people live here and work in the town near river with friends".split(), "idiot moron scum".split()
@@ -211,10 +210,20 @@ def test_classifiers_on_held_out_rows():
     assert ((model.scores(rows["text"][300:].tolist()) >= 0.5) == rows["label"][300:]).mean() > 0.95
     assert model.scores(["Muslim women and black men live here."])[0] < 0.5
     junk = lambda: " ".join(f"{w}$$$ ###" for w in rng.choices(plain, k=40))
-    quality = pd.DataFrame([(junk() if k % 3 == 0 else " ".join(rng.choices(plain, k=60)), int(k % 3 > 0)) for k in range(300)], columns=["text", "label"])
-    scorer = compression_quality.fit(quality[:200])
-    assert ((scorer.scores(quality["text"][200:].tolist()) >= 0.5) == quality["label"][200:]).mean() > 0.95
+    texts = [junk() if k % 3 == 0 else " ".join(rng.choices(plain, k=60)) for k in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    quality = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(300)], "doc_id bigint, quality int")
+    scorer = compression_quality.fit_on(table, quality)
+    held_out = [k for k in range(300) if zlib.crc32(str(k).encode()) % 4 == 2]
+    assert ((scorer.scores([texts[k] for k in held_out]) >= 0.5) == [k % 3 > 0 for k in held_out]).mean() > 0.95
     assert len(scorer.scores([None, ""])) == 2
+    assert compression_quality.fit_on(table.limit(0), quality).scores(["any", None]).tolist() == [0.5, 0.5]
+
+
+def test_dictionary_excerpts_reach_the_end_of_a_long_text():
+    long = compression_quality.excerpt("a" * 100_000 + "the end")
+    assert long.endswith(b"the end") and len(long) == compression_quality.PIECES * compression_quality.PIECE_BYTES
+    assert compression_quality.excerpt("short") == b"short" and compression_quality.excerpt(None) == b""
 
 
 def test_penalty_clears_neutral_mentions_of_a_group():
@@ -236,5 +245,5 @@ def test_quality_scores_keep_the_label_shares_of_the_table(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(1400)], "doc_id bigint, quality int")
     for per_class in (100, 2000):
-        model = compression_quality.fit(sample(docs, labels, "quality", 4, 2, per_class, 8000))
+        model = compression_quality.fit_on(docs, labels, per_class=per_class)
         assert 0.78 < model.scores(texts).mean() < 0.92
