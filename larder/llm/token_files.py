@@ -27,6 +27,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
 CHECKPOINT = 256
+# Ids that are coded at once, a multiple of CHECKPOINT: working arrays take several times the room of their ids.
+CODED_AT_ONCE = 1 << 16
 LONGEST_CODE = 18
 
 _RAW = "part int, block int, first_doc bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
@@ -76,16 +78,22 @@ def encode_block(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tup
     """The bits of all ids in 32-bit words, and the bit offset of every ``CHECKPOINT``-th id."""
     if not len(ids):
         return b"", b""
-    sizes = lengths[ids].astype(np.int64)
-    begin = np.cumsum(sizes) - sizes
-    word = begin >> 5
-    placed = codes[ids] << (64 - (begin & 31) - sizes).astype(np.uint64)
-    runs = np.concatenate(([0], np.flatnonzero(np.diff(word)) + 1))
-    # Codes are shorter than a word: each word has a first code, and only its last one reaches the next word.
-    words = np.zeros(int(word[-1]) + 2, dtype=np.uint64)
-    words[:-1] = np.add.reduceat(placed >> np.uint64(32), runs)
-    words[1:] += np.add.reduceat(placed & np.uint64(0xFFFFFFFF), runs)
-    return words.astype("<u4").tobytes(), begin[::CHECKPOINT].astype("<u8").tobytes()
+    total = int(lengths[ids].sum(dtype=np.int64))
+    words = np.zeros((total - int(lengths[ids[-1]]) >> 5) + 2, dtype=np.uint64)
+    offsets, done = [], 0
+    for k in range(0, len(ids), CODED_AT_ONCE):
+        some = ids[k : k + CODED_AT_ONCE]
+        sizes = lengths[some].astype(np.int64)
+        begin = done + np.cumsum(sizes) - sizes
+        word = begin >> 5
+        placed = codes[some] << (64 - (begin & 31) - sizes).astype(np.uint64)
+        runs = np.concatenate(([0], np.flatnonzero(np.diff(word)) + 1))
+        # Codes are shorter than a word: only the last one that starts in a word reaches the next word.
+        words[word[runs]] += np.add.reduceat(placed >> np.uint64(32), runs)
+        words[word[runs] + 1] += np.add.reduceat(placed & np.uint64(0xFFFFFFFF), runs)
+        offsets.append(begin[::CHECKPOINT])
+        done = int(begin[-1] + sizes[-1])
+    return words.astype("<u4").tobytes(), np.concatenate(offsets).astype("<u8").tobytes()
 
 
 def decode_block(payload: bytes, checkpoints: bytes, n: int, ids_of_code: np.ndarray, sizes_of_code: np.ndarray, width: int) -> np.ndarray:
@@ -118,12 +126,12 @@ def _raw_blocks(path: str | None, end_id: int):
         encode = encoder(tokenizer_file(path, TOKENIZER), end_id).encode
         part, block = TaskContext.get().partitionId(), 0
         doc_ids, sizes, held, count = [], [], [], 0
-        unpack = zstandard.ZstdDecompressor()
+        unpack, pack = zstandard.ZstdDecompressor(), zstandard.ZstdCompressor(level=1)
 
         def row() -> pd.DataFrame:
             return pd.DataFrame({
                 "part": [part], "block": [block], "first_doc": pd.array([doc_ids[0]], dtype="Int64"), "n_tokens": [count],
-                "doc_ids": [doc_ids], "doc_tokens": [sizes], "ids": [np.concatenate(held).astype("<u4").tobytes()],
+                "doc_ids": [doc_ids], "doc_tokens": [sizes], "ids": [pack.compress(np.concatenate(held).astype("<u4"))],
             })
 
         for batch in batches:
@@ -144,11 +152,16 @@ def _raw_blocks(path: str | None, end_id: int):
     return blocks
 
 
+def _unpacked(ids: bytes) -> np.ndarray:
+    """The ids of a raw block. They travel compressed, as a task's blocks reach Python in one batch."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(ids), dtype="<u4")
+
+
 def _histogram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
         for raw in batch["ids"]:
-            counts = np.bincount(np.frombuffer(raw, dtype="<u4"))
+            counts = np.bincount(_unpacked(raw))
             if len(counts) > len(total):
                 counts[: len(total)] += total
                 total = counts
@@ -164,7 +177,7 @@ def _coded_blocks(lengths: np.ndarray):
         for batch in batches:
             for k in range(len(batch)):
                 row = batch.iloc[k : k + 1].copy()
-                payload, checkpoints = encode_block(np.frombuffer(row.pop("ids").iloc[0], dtype="<u4"), lengths, codes)
+                payload, checkpoints = encode_block(_unpacked(row.pop("ids").iloc[0]), lengths, codes)
                 yield row.assign(payload=[payload], checkpoints=[checkpoints])
 
     return blocks
@@ -182,7 +195,7 @@ def write_token_files(docs: DataFrame, folder: str | None = None, tokenizer: str
     folder = folder or f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = narrow.mapInPandas(_compressed, "doc_id bigint, text binary").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    raw = written(ordered.mapInPandas(_raw_blocks(tokenizer, end_id), _RAW), "token-blocks")
+    raw = written(ordered.mapInPandas(_raw_blocks(tokenizer, end_id), _RAW), "token-blocks", codec="none")
     # At most one row per vocabulary entry reaches the driver.
     counted = raw.select("ids").mapInPandas(_histogram, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, dtype=np.int64)

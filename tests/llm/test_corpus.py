@@ -5,6 +5,7 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -162,6 +163,21 @@ def test_huffman_blocks_round_trip():
     assert (token_files.decode_block(*token_files.encode_block(ids, lengths, codes), len(ids), of_code, sizes, width) == ids).all()
 
 
+def test_coding_a_large_block_takes_little_memory():
+    ids = np.minimum(np.random.default_rng(2).geometric(0.001, token_files.BLOCK_TOKENS), 9000).astype(np.uint32)
+    lengths = token_files.code_lengths(np.bincount(ids))
+    codes, symbols, width = token_files.canonical_codes(lengths)
+    tracemalloc.start()
+    payload, checkpoints = token_files.encode_block(ids, lengths, codes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * ids.nbytes
+    spans = 1 << (width - lengths[symbols].astype(np.int64))
+    of_code, sizes = np.zeros(1 << width, np.uint32), np.ones(1 << width, np.int64)
+    of_code[: spans.sum()], sizes[: spans.sum()] = np.repeat(symbols, spans), np.repeat(lengths[symbols], spans)
+    assert (token_files.decode_block(payload, checkpoints, len(ids), of_code, sizes, width) == ids).all()
+
+
 def test_merge_dropout_is_lossless_and_varied():
     model = merge_dropout.merge_model(tokenizer("piece_bpe_32k.model"))
     texts = [t for _, t, *_ in _rows() if t != "  \n "]
