@@ -130,3 +130,18 @@ def test_a_run_that_broke_off_is_completed_by_the_next(spark, whole_run, monkeyp
     scheduled.scheduled_run_job(wh, responses)
     assert report(wh) == report(done)
     assert wh.read("bronze_recipes").count() == done.read("bronze_recipes").count()
+
+
+def test_catch_up_cleans_rows_once_for_all_rounds(spark, tmp_path, monkeypatch):
+    """Recipe 1 changes within a round and again in a later one; recipe 2 ends with an invalid version."""
+    rows = [(1, "A", 0, 1), (1, "B", 1, 1), (2, "C", 2, 1), (3, "D", 3, 1), (1, "E", 4, 1), (2, None, 5, 1), (1, "F", 5, 2), (1, "G", 5, 1)]
+    bronze(spark, rows).write.parquet(f"{tmp_path}/bronze_recipes.parquet")
+    t = Tables(spark, data_dir("sf0.001"))
+    for name in ("sync_state", "silver_recipes", "dim_cuisines", "dim_diets", "dim_ingredients", "recipe_cuisines", "recipe_diets", "recipe_ingredients", "name_rules"):
+        t.get(name).limit(0 if name != "name_rules" else 1000).write.parquet(f"{tmp_path}/{name}.parquet")
+    calls, conform = [], silver_jobs.silver.conform
+    monkeypatch.setattr(silver_jobs.silver, "conform", lambda *a, **k: calls.append(1) or conform(*a, **k))
+    wh = Warehouse.fresh(spark, seed=str(tmp_path), name="clean-once")
+    assert [r[:2] for r in silver_jobs.silver_catch_up_job(wh, 3)] == [(1, 3), (2, 5)]
+    assert len(calls) == 1
+    assert {(r.recipe_id, r.title) for r in wh.read("silver_recipes").collect()} == {(1, "F"), (2, "C"), (3, "D")}
