@@ -17,9 +17,12 @@ import xxhash
 
 from larder.llm.hashing import Words, mix, slices, split_words
 
-# Units kept per worker process, at about 30 bytes each. A full cache starts anew.
-CACHE_UNITS = 4_000_000
-SLOT_BITS = 23
+# Units and ids kept per worker process, at 16 bytes a unit and 4 an id. A full cache starts anew.
+CACHE_UNITS = 1 << 20
+CACHE_IDS = 6 << 20
+SLOT_BITS = 22
+# Texts are encoded in slices of about this many characters: working arrays take many times the room of their text.
+SLICE_CHARS = 1 << 18
 
 # UTF-8 lead bytes of the white space beyond the six ASCII characters that the
 # split pattern also knows, with the bytes that may follow: U+001C to U+001F,
@@ -58,10 +61,12 @@ class UnitEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys = np.zeros(0, dtype=np.uint64)
-        self.at = np.zeros(0, dtype=np.int64)
-        self.sizes = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.uint32)
+        # The first n_units and n_ids places are in use.
+        self.n_units = self.n_ids = 0
+        self.keys = np.zeros(CACHE_UNITS, dtype=np.uint64)
+        self.at = np.zeros(CACHE_UNITS, dtype=np.int32)
+        self.sizes = np.zeros(CACHE_UNITS, dtype=np.int32)
+        self.ids = np.zeros(CACHE_IDS, dtype=np.uint32)
         # Most entries are found by the first bits of their key, the rest in a sorted list.
         self.slots = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         self.other_keys = np.zeros(0, dtype=np.uint64)
@@ -73,7 +78,7 @@ class UnitEncoder:
         A missing text counts as empty.
         """
         ids, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)]
-        for part in slices(texts):
+        for part in slices(texts, SLICE_CHARS):
             part_ids, part_sizes = self._encode_slice(texts[part])
             ids.append(part_ids)
             sizes.append(part_sizes)
@@ -83,7 +88,7 @@ class UnitEncoder:
         words = split_words(texts)
         keys, begins, ends, closing = self._units(words)
         entry = self._entries(words.buffer, keys, begins, ends, closing)
-        sizes = self.sizes[entry]
+        sizes = self.sizes[entry].astype(np.int64)
         total = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.at[entry] - total + sizes, sizes) + np.arange(total[-1])]
         per_text = np.add.reduceat(sizes, words.first[:-1] + np.arange(len(texts)))
@@ -129,7 +134,7 @@ class UnitEncoder:
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """The cache entry of each key, -1 where there is none."""
         entry = self.slots[keys >> np.uint64(64 - SLOT_BITS)]
-        if not len(self.keys):
+        if not self.n_units:
             return entry
         missed = np.flatnonzero(self.keys[entry] != keys)
         entry[missed] = -1
@@ -144,21 +149,23 @@ class UnitEncoder:
         entry = self._find(keys)
         if entry.min(initial=0) >= 0:
             return entry
-        if len(self.keys) > CACHE_UNITS:
+        if self.n_units >= CACHE_UNITS or self.n_ids >= CACHE_IDS:
             self._forget()
             entry[:] = -1
         new = np.flatnonzero(entry < 0)
         new_keys, at = np.unique(keys[new], return_index=True)
         at = new[at]
-        encoded = self._library_ids([buffer[a:b].tobytes().decode("utf-8") for a, b in zip(begins[at].tolist(), ends[at].tolist())])
-        for k in np.flatnonzero(closing[at]).tolist():
-            encoded[k] = np.concatenate((encoded[k], np.array(self.end, dtype=np.uint32)))
-        sizes = np.array([len(e) for e in encoded], dtype=np.int64)
-        entries = np.arange(len(self.keys), len(self.keys) + len(at), dtype=np.int32)
-        self.at = np.concatenate((self.at, len(self.ids) + np.cumsum(sizes) - sizes))
-        self.sizes = np.concatenate((self.sizes, sizes))
-        self.keys = np.concatenate((self.keys, new_keys))
-        self.ids = np.concatenate((self.ids, *encoded))
+        ids, sizes = self._library_ids([buffer[a:b].tobytes().decode("utf-8") for a, b in zip(begins[at].tolist(), ends[at].tolist())])
+        if self.end:
+            ids = np.insert(ids, np.cumsum(sizes)[closing[at]], self.end[0])
+            sizes = sizes + closing[at]
+        entries = np.arange(self.n_units, self.n_units + len(at), dtype=np.int32)
+        self.keys = _put(self.keys, self.n_units, new_keys)
+        self.at = _put(self.at, self.n_units, self.n_ids + np.cumsum(sizes) - sizes)
+        self.sizes = _put(self.sizes, self.n_units, sizes)
+        self.ids = _put(self.ids, self.n_ids, ids)
+        self.n_units += len(at)
+        self.n_ids += len(ids)
         slot = new_keys >> np.uint64(64 - SLOT_BITS)
         free = self.slots[slot] < 0
         self.slots[slot[free]] = entries[free]
@@ -168,18 +175,28 @@ class UnitEncoder:
         self.other_entries = np.insert(self.other_entries, spots, entries[other])
         return self._find(keys)
 
-    def _library_ids(self, units: list[str]) -> list[np.ndarray]:
-        """The ids of each unit. Units joined by a special token are one call and stay apart."""
+    def _library_ids(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units and how many each has. Units joined by a special token are one call and stay apart."""
         if self.mark is None or any(self.mark in u for u in units):
-            return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(units, add_special_tokens=False)]
+            encoded = [e.ids for e in self.tokenizer.encode_batch(units, add_special_tokens=False)]
+            return np.array([i for ids in encoded for i in ids], dtype=np.uint32), np.array([len(ids) for ids in encoded], dtype=np.int64)
         self.tokenizer.encode_special_tokens = False
-        encoded = []
+        parts, sizes = [], []
         for k in range(0, len(units), 20_000):
             ids = np.array(self.tokenizer.encode(self.mark.join(units[k : k + 20_000]), add_special_tokens=False).ids, dtype=np.uint32)
             cuts = np.flatnonzero(ids == self.mark_id)
-            encoded += [ids[a:b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
+            sizes.append(np.diff(np.concatenate(([-1], cuts, [len(ids)]))) - 1)
+            parts.append(np.delete(ids, cuts))
         self.tokenizer.encode_special_tokens = True
-        return encoded
+        return np.concatenate(parts), np.concatenate(sizes)
+
+
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from place ``at`` on, made longer where they need it."""
+    if at + len(values) > len(array):
+        array = np.concatenate((array[:at], np.zeros(len(values), dtype=array.dtype)))
+    array[at : at + len(values)] = values
+    return array
 
 
 def _texts_with_other_space(words: Words) -> list[int]:

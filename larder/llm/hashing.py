@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
@@ -49,7 +48,6 @@ _FOLD_CASE = np.arange(256, dtype=np.uint8)
 _FOLD_CASE[65:91] += 32
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 .. size - 1 of the base and of its inverse modulo 2**64."""
     tables = []
@@ -60,8 +58,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
+_longest_powers = _powers(1)
+
+
 def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(21, int(size).bit_length()))
+    """Tables of at least ``size`` powers. The process keeps the longest that it needed."""
+    global _longest_powers
+    if len(_longest_powers[0]) < size:
+        _longest_powers = _powers(1 << max(19, int(size).bit_length()))
+    return _longest_powers
 
 
 @dataclass

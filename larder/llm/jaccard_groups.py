@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.hashing import mix, sequence_hashes, slices, split_words
 from larder.llm.packed_text import packed_texts, unpacked
-from larder.llm.scratch import written
+from larder.llm.scratch import remove, written
 
 # Counters that estimate how common a shingle is. Any order of shingles gives
 # exact results; rare ones first keeps regions small.
@@ -167,14 +167,16 @@ def _distances(pairs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
                 union = [len(sets[a]) + len(sets[b]) - c for a, b, c in zip(rows["a"], rows["b"], common)]
                 yield pd.DataFrame({"a": rows["a"].to_numpy(), "b": rows["b"].to_numpy(), "common": common, "either": union})
 
-    pairs = written(pairs, "pairs")
+    pairs = possible = written(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("of_a", "of_b")).alias("of")).select("of.*")
     # Both joins read the same shuffle of the texts; those that no pair needs are null there.
     texts = docs.select("doc_id", "text_hash", _packed_if_in(needed).alias("packed")).groupBy("doc_id", "text_hash").agg(F.first("packed").alias("packed"))
     for side in ("a", "b"):
         of = texts.select(F.col("doc_id").alias(f"doc_{side}"), F.col("text_hash").alias(f"hash_{side}"), F.col("packed").alias(f"text_{side}"))
         pairs = pairs.withColumns({f"doc_{side}": F.col(f"of_{side}.doc_id"), f"hash_{side}": F.col(f"of_{side}.text_hash")}).join(of, [f"doc_{side}", f"hash_{side}"]).drop(f"doc_{side}", f"hash_{side}", f"of_{side}")
-    return written(pairs.mapInPandas(measure, "a bigint, b bigint, common int, either int"), "distances")
+    distances = written(pairs.mapInPandas(measure, "a bigint, b bigint, common int, either int"), "distances")
+    remove(possible)
+    return distances
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -189,10 +191,11 @@ def components(edges: DataFrame) -> DataFrame:
         lower = labels.join(near, labels["node"] == near["a"]).select("node", F.col("component").alias("old"), F.least("component", "near").alias("low"))
         jump = labels.select(F.col("node").alias("low"), F.col("component").alias("beyond"))
         after = written(lower.join(jump, "low", "left").select("node", "old", F.least("low", F.coalesce("beyond", "low")).alias("component")), "labels")
-        changed = after.where("component < old").limit(1).count()
-        labels = after.select("node", "component")
-        if not changed:
-            return labels
+        remove(labels)
+        if not after.where("component < old").limit(1).count():
+            remove(both)
+            return after.select("node", "component")
+        labels = after
 
 
 def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:
@@ -225,13 +228,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rare = _one_row_a_set(usable, sets)
     region = Window.partitionBy("region")
     member = rare.select("set_key", F.posexplode("rare").alias("place", "region")).withColumn("members", F.count("*").over(region))
-    member = written(member.where("members > 1").drop("members"), "region-members")
+    member = shared = written(member.where("members > 1").drop("members"), "region-members")
     # The pivot is the member with the fewest rare shingles of its own: close to many others, so most need no further partner.
     central = member.groupBy("set_key").count().join(sets.select("set_key", "n"), "set_key").select("set_key", "n", (F.col("count") / F.col("n")).alias("central"))
     member = member.join(central, "set_key")
     pivot = F.max(F.struct("central", "set_key", "n", "place")).over(region)
     members = member.withColumn("of", pivot).select("region", "set_key", "n", "place", F.col("of.set_key").alias("pivot"), F.col("of.n").alias("pivot_n"), F.col("of.place").alias("pivot_place"))
     members = written(members, "regions")
+    remove(shared)
     linked = 100 * F.col("common") >= percent * F.col("either")
 
     # Everyone against the pivot of each of their regions.
@@ -255,11 +259,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         placed.join(outside, "region").where((F.col("group_id") != F.col("other_group")) & once & ~F.col("is_pivot") & ~F.col("other_is_pivot") & near & _first_meeting("other_", percent))
         .select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
     )
-    links = measured.unionByName(_distances(_possible(rest, sets, percent), source, shingle_words)).where(linked)
-    return described.join(_groups(links, sets), "set_key", "left").select(
+    others = _distances(_possible(rest, sets, percent), source, shingle_words)
+    remove(members)
+    found = described.join(_groups(measured.unionByName(others).where(linked), sets), "set_key", "left").select(
         "doc_id", "text_hash", F.col("n").cast("bigint").alias("n_shingles"),
         F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+    # The sets take far more room than the groups, which callers may keep for long.
+    result = written(found, "groups")
+    remove(described, sets, measured, others)
+    return result
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

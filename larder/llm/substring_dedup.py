@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.hashing import Words, mix, range_hashes, sequence_hashes, slices, split_words
 from larder.llm.packed_text import packed, unpacked
-from larder.llm.scratch import written
+from larder.llm.scratch import remove, written
 
 WINDOW = 50
 GRAM = 20  # words that a place's hash covers
@@ -142,6 +142,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .mapInPandas(_factors, "doc_id bigint, text_hash bigint, at int, n int, window bigint, place bigint"),
         "factors",
     )
+    remove(places)
     asked = parsed.where("n is null").select("doc_id", "text_hash", "at", "window", "place")
     answers = asked.groupBy("window", "place").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window", "place", "low")
     single = asked.join(answers, ["window", "place"]).where("low < doc_id").select("doc_id", "text_hash", "at", F.lit(1).alias("n"))
