@@ -4,6 +4,8 @@ A byte-level tokenizer splits a text before it merges bytes, and it always
 splits where white space follows other characters. A word with the white space
 before it is therefore encoded the same wherever it stands. The library encodes
 each distinct unit once per worker process; numpy joins the texts' ids from them.
+For the same reason the library gets new units joined to short texts, which takes
+much less time than one call for each, and the ids are cut where a unit's bytes end.
 """
 
 from __future__ import annotations
@@ -15,14 +17,16 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-from larder.llm.hashing import Words, mix, slices, split_words
+from larder.llm.hashing import SPACE, Words, mix, slices, split_words
 
 # Units and ids kept per worker process, at 16 bytes a unit and 4 an id. A full cache starts anew.
-CACHE_UNITS = 1 << 20
-CACHE_IDS = 6 << 20
+CACHE_UNITS = 1 << 21
+CACHE_IDS = 12 << 20
 SLOT_BITS = 22
 # Texts are encoded in slices of about this many characters: working arrays take many times the room of their text.
 SLICE_CHARS = 1 << 18
+# New units that the library gets as one text.
+UNITS_JOINED = 50
 
 # UTF-8 lead bytes of the white space beyond the six ASCII characters that the
 # split pattern also knows, with the bytes that may follow: U+001C to U+001F,
@@ -55,8 +59,11 @@ class UnitEncoder:
         self.tokenizer.encode_special_tokens = True
         # Texts with one of these strings are left to the library whole.
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip)}
-        self.mark_id, self.mark = next(iter(special.items()), (None, None))
+        # Special tokens are plain text inside units; other added tokens could reach from one joined unit into the next.
+        self.joins = all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # bytes per id
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.end = [] if end_id is None else [end_id]
         self._forget()
 
@@ -155,7 +162,7 @@ class UnitEncoder:
         new = np.flatnonzero(entry < 0)
         new_keys, at = np.unique(keys[new], return_index=True)
         at = new[at]
-        ids, sizes = self._library_ids([buffer[a:b].tobytes().decode("utf-8") for a, b in zip(begins[at].tolist(), ends[at].tolist())])
+        ids, sizes = self._library_ids(buffer, begins[at], ends[at], closing[at])
         if self.end:
             ids = np.insert(ids, np.cumsum(sizes)[closing[at]], self.end[0])
             sizes = sizes + closing[at]
@@ -175,20 +182,28 @@ class UnitEncoder:
         self.other_entries = np.insert(self.other_entries, spots, entries[other])
         return self._find(keys)
 
-    def _library_ids(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all units and how many each has. Units joined by a special token are one call and stay apart."""
-        if self.mark is None or any(self.mark in u for u in units):
-            encoded = [e.ids for e in self.tokenizer.encode_batch(units, add_special_tokens=False)]
-            return np.array([i for ids in encoded for i in ids], dtype=np.uint32), np.array([len(ids) for ids in encoded], dtype=np.int64)
-        self.tokenizer.encode_special_tokens = False
-        parts, sizes = [], []
-        for k in range(0, len(units), 20_000):
-            ids = np.array(self.tokenizer.encode(self.mark.join(units[k : k + 20_000]), add_special_tokens=False).ids, dtype=np.uint32)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            sizes.append(np.diff(np.concatenate(([-1], cuts, [len(ids)]))) - 1)
-            parts.append(np.delete(ids, cuts))
-        self.tokenizer.encode_special_tokens = True
-        return np.concatenate(parts), np.concatenate(sizes)
+    def _library_ids(self, buffer, begins, ends, closing) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units and how many each has."""
+        sizes = ends - begins
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        joined = buffer[np.repeat(begins - bounds[:-1], sizes) + np.arange(bounds[-1])].tobytes()
+        if self.joins:
+            # Only white space separates units, and closing white space is encoded as the end of a text.
+            opens = ~SPACE[buffer[begins]]
+            opens[1:] |= closing[:-1]
+            opens[::UNITS_JOINED] = True
+            ids = self._joined_ids(joined, np.append(bounds[:-1][opens], bounds[-1]))[0]
+            reached = np.concatenate(([0], np.cumsum(self.widths[ids])))
+            cuts = np.searchsorted(reached, bounds)
+            if reached[-1] == bounds[-1] and (reached[cuts] == bounds).all():
+                return ids, np.diff(cuts)
+        return self._joined_ids(joined, bounds)
+
+    def _joined_ids(self, joined: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of the texts between ``bounds``, and how many each has."""
+        at = bounds.tolist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([joined[a:b].decode("utf-8") for a, b in zip(at, at[1:])], add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found], dtype=np.int64)
 
 
 def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:

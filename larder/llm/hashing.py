@@ -19,8 +19,8 @@ SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ def mix_one(value: int) -> int:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_BYTE_VALUES[_SPACE] = 0
+_BYTE_VALUES[SPACE] = 0
 _FOLD_CASE = np.arange(256, dtype=np.uint8)
 _FOLD_CASE[65:91] += 32
 
@@ -93,7 +93,7 @@ def split_words(texts: Sequence[str | None], fold_case: bool = False) -> Words:
     buffer = np.frombuffer(b" ".join([*encoded, b""]) or b" ", dtype=np.uint8)
     if fold_case:
         buffer = _FOLD_CASE[buffer]
-    solid = ~_SPACE[buffer]
+    solid = ~SPACE[buffer]
     edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
     if solid[0]:
         edges = np.concatenate(([0], edges))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 
 from larder.llm import (
-    compression_quality, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
+    compression_quality, encoding, fingerprints, html_text, jaccard_groups, merge_dropout, packing, quality_rules, substring_dedup, token_files, toxicity,
 )
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string"
@@ -151,6 +151,39 @@ def test_token_files_and_packing(spark, docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_new_units_reach_the_library_joined_and_once():
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.__dict__.update(tokenizer=tokenizer, texts=[])
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.tokenizer, name, value)
+
+        def encode(self, text, **options):
+            self.texts.append(text)
+            return self.tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    rng = random.Random(9)
+    units = [gap + "".join(rng.choices("aeinorst漢é'.,19", k=rng.randint(1, 9))) for gap in (" ", "\n", " \n\t ") for _ in range(2000)]
+    texts = ["".join(rng.choices(units, k=300)) + end for end in ("", " ", "\n", "\n\n  ") * 20]
+    texts += [t[1:] for t in texts] + ["", None, " ", "x", "\x00y z"]
+    units = encoding.UnitEncoder(tokenizer("byte_bpe_50k.json"), 2)
+    library = units.tokenizer
+    units.tokenizer = Recorder(library)
+    for _ in range(2):
+        ids, at = units.encode(texts)
+        assert [i.tolist() for i in np.split(ids, at[1:-1])] == [library.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    sent = units.tokenizer.texts
+    assert len(sent) < units.n_units / 10 and not any("<|" in t for t in sent)
+
+
 def test_huffman_blocks_round_trip():
     rng = np.random.default_rng(1)
     ids = np.minimum(rng.geometric(0.01, 5000), 900).astype(np.uint32)
