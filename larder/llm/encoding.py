@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-from larder.llm.hashing import SPACE, Words, mix, slices, split_words
+from larder.llm.hashing import SPACE, KeyNumbers, Words, mix, put, slices, split_words
 
 # Units and ids kept per worker process, at 16 bytes a unit and 4 an id. A full cache starts anew.
 CACHE_UNITS = 1 << 21
@@ -68,16 +68,11 @@ class UnitEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        # The first n_units and n_ids places are in use.
-        self.n_units = self.n_ids = 0
-        self.keys = np.zeros(CACHE_UNITS, dtype=np.uint64)
+        self.units = KeyNumbers(SLOT_BITS, CACHE_UNITS)
+        self.n_ids = 0  # places of ``ids`` in use
         self.at = np.zeros(CACHE_UNITS, dtype=np.int32)
         self.sizes = np.zeros(CACHE_UNITS, dtype=np.int32)
         self.ids = np.zeros(CACHE_IDS, dtype=np.uint32)
-        # Most entries are found by the first bits of their key, the rest in a sorted list.
-        self.slots = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
-        self.other_keys = np.zeros(0, dtype=np.uint64)
-        self.other_entries = np.zeros(0, dtype=np.int32)
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start (with the total at the end).
@@ -138,25 +133,12 @@ class UnitEncoder:
             np.insert(np.zeros(len(keys), dtype=bool), spots, True),
         )
 
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """The cache entry of each key, -1 where there is none."""
-        entry = self.slots[keys >> np.uint64(64 - SLOT_BITS)]
-        if not self.n_units:
-            return entry
-        missed = np.flatnonzero(self.keys[entry] != keys)
-        entry[missed] = -1
-        if len(self.other_keys) and len(missed):
-            spot = np.minimum(np.searchsorted(self.other_keys, keys[missed]), len(self.other_keys) - 1)
-            found = self.other_keys[spot] == keys[missed]
-            entry[missed[found]] = self.other_entries[spot[found]]
-        return entry
-
     def _entries(self, buffer, keys, begins, ends, closing) -> np.ndarray:
         """The cache entry of every unit; the library encodes units that are new."""
-        entry = self._find(keys)
+        entry = self.units.find(keys)
         if entry.min(initial=0) >= 0:
             return entry
-        if self.n_units >= CACHE_UNITS or self.n_ids >= CACHE_IDS:
+        if self.units.count >= CACHE_UNITS or self.n_ids >= CACHE_IDS:
             self._forget()
             entry[:] = -1
         new = np.flatnonzero(entry < 0)
@@ -166,21 +148,12 @@ class UnitEncoder:
         if self.end:
             ids = np.insert(ids, np.cumsum(sizes)[closing[at]], self.end[0])
             sizes = sizes + closing[at]
-        entries = np.arange(self.n_units, self.n_units + len(at), dtype=np.int32)
-        self.keys = _put(self.keys, self.n_units, new_keys)
-        self.at = _put(self.at, self.n_units, self.n_ids + np.cumsum(sizes) - sizes)
-        self.sizes = _put(self.sizes, self.n_units, sizes)
-        self.ids = _put(self.ids, self.n_ids, ids)
-        self.n_units += len(at)
+        self.at = put(self.at, self.units.count, self.n_ids + np.cumsum(sizes) - sizes)
+        self.sizes = put(self.sizes, self.units.count, sizes)
+        self.ids = put(self.ids, self.n_ids, ids)
         self.n_ids += len(ids)
-        slot = new_keys >> np.uint64(64 - SLOT_BITS)
-        free = self.slots[slot] < 0
-        self.slots[slot[free]] = entries[free]
-        other = self.slots[slot] != entries
-        spots = np.searchsorted(self.other_keys, new_keys[other])
-        self.other_keys = np.insert(self.other_keys, spots, new_keys[other])
-        self.other_entries = np.insert(self.other_entries, spots, entries[other])
-        return self._find(keys)
+        self.units.add(new_keys)
+        return self.units.find(keys)
 
     def _library_ids(self, buffer, begins, ends, closing) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all units and how many each has."""
@@ -206,14 +179,6 @@ class UnitEncoder:
         return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found], dtype=np.int64)
 
 
-def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
-    """``array`` with ``values`` from place ``at`` on, made longer where they need it."""
-    if at + len(values) > len(array):
-        array = np.concatenate((array[:at], np.zeros(len(values), dtype=array.dtype)))
-    array[at : at + len(values)] = values
-    return array
-
-
 def _texts_with_other_space(words: Words) -> list[int]:
     """Texts with white space that ``split_words`` takes for part of a word."""
     spots = np.flatnonzero(_LEAD[words.buffer])

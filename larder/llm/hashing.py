@@ -134,3 +134,50 @@ def slices(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[sl
             begin, size = i + 1, 0
     if begin < len(texts):
         yield slice(begin, len(texts))
+
+
+class KeyNumbers:
+    """Numbers distinct 64-bit keys from 0 on, in the order in which they are added. The first bits of keys should be evenly spread."""
+
+    def __init__(self, slot_bits: int, room: int = 0):
+        self.count = 0
+        self.keys = np.zeros(room, dtype=np.uint64)
+        # Most keys are found by their first bits, the rest in a sorted list.
+        self.shift = np.uint64(64 - slot_bits)
+        self.slots = np.full(1 << slot_bits, -1, dtype=np.int32)
+        self.other_keys = np.zeros(0, dtype=np.uint64)
+        self.other_numbers = np.zeros(0, dtype=np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, -1 where there is none."""
+        number = self.slots[keys >> self.shift]
+        if not self.count:
+            return number
+        missed = np.flatnonzero((self.keys[number] != keys) & (number >= 0))
+        number[missed] = -1
+        if len(self.other_keys) and len(missed):
+            spot = np.minimum(np.searchsorted(self.other_keys, keys[missed]), len(self.other_keys) - 1)
+            found = self.other_keys[spot] == keys[missed]
+            number[missed[found]] = self.other_numbers[spot[found]]
+        return number
+
+    def add(self, keys: np.ndarray) -> None:
+        """Number ``keys``, which are new, distinct and in ascending order."""
+        numbers = np.arange(self.count, self.count + len(keys), dtype=np.int32)
+        self.keys = put(self.keys, self.count, keys)
+        self.count += len(keys)
+        slot = keys >> self.shift
+        free = self.slots[slot] < 0
+        self.slots[slot[free]] = numbers[free]
+        other = self.slots[slot] != numbers
+        spots = np.searchsorted(self.other_keys, keys[other])
+        self.other_keys = np.insert(self.other_keys, spots, keys[other])
+        self.other_numbers = np.insert(self.other_numbers, spots, numbers[other])
+
+
+def put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from place ``at`` on, made longer where they need it."""
+    if at + len(values) > len(array):
+        array = np.concatenate((array[:at], np.zeros(len(values), dtype=array.dtype)))
+    array[at : at + len(values)] = values
+    return array

@@ -5,6 +5,10 @@ Each candidate merge is left out for good if a hash of the seed, the document,
 the place and the pair's extent says so. The same seed gives the same pieces
 on every run; another one gives other pieces of the same text. Characters
 outside the vocabulary become bytes, so decoding restores the text exactly.
+
+A worker process remembers how each word merges when nothing is left out. Where
+the hash drops none of these merges, the word has the same pieces, as every other
+candidate comes later. Only the rest of the words merge anew.
 """
 
 from __future__ import annotations
@@ -19,14 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.encoding import tokenizer_file
-from larder.llm.hashing import mix, mix_one, slices
+from larder.llm.hashing import KeyNumbers, mix, mix_one, put, range_hashes, slices
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SPACE = "▁"  # stands for a space inside pieces
-_NEVER = np.int64(1) << 40
+_NEVER = np.int32(2**31 - 1)
 _LONG_WORD = 256  # characters from which a word gets an agenda of its own
 _SLICE_CHARACTERS = 1 << 18  # worked on together, few enough for a processor's cache
+# Words and their characters kept per worker process. A full cache starts anew.
+_CACHE_WORDS = 1 << 20
+_CACHE_CHARACTERS = 12 << 20
+# A merge of places ``begin`` to ``end`` is hashed as begin * _BEGIN + end.
+_BEGIN = 1_000_003
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class MergeModel:
@@ -59,18 +69,28 @@ class MergeModel:
                 if left is not None and right is not None:
                     merges[left << 32 | right] = (rank, i)
         self.merges = merges
-        self.pairs = np.array(sorted(merges), dtype=np.int64)
-        self.ranks = np.array([merges[p][0] for p in self.pairs.tolist()], dtype=np.int64)
-        self.merged = np.array([merges[p][1] for p in self.pairs.tolist()], dtype=np.int64)
-
-    def _candidates(self, left, right, begin, end, dropout: float, keys) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of merging neighbours; ``_NEVER`` if there is no such merge or the hash drops it."""
-        pair = (left << 32) | np.maximum(right, 0)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        found = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
+        self.ranked = np.array(ranked, dtype=np.int32)
+        pairs = np.fromiter(merges, dtype=np.uint64, count=len(merges)) * _SPREAD
+        order = np.argsort(pairs)
+        self.pairs = KeyNumbers(20)
+        self.pairs.add(pairs[order])
+        # The last one is for pairs that do not merge.
+        self.ranks = np.append(np.array([rank for rank, _ in merges.values()], dtype=np.int32)[order], _NEVER)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = KeyNumbers(22, _CACHE_WORDS)
+        self.word_at = np.zeros(_CACHE_WORDS, dtype=np.int32)
+        self.known = np.zeros(_CACHE_CHARACTERS, dtype=np.int64)
+        self.n_known = 0  # places of ``known`` in use
+
+    def _candidates(self, left, right, extent, dropout: float) -> np.ndarray:
+        """Rank of merging neighbours; ``_NEVER`` if there is no such merge or the hash drops it."""
+        pair = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
+        rank = self.ranks[self.pairs.find(pair * _SPREAD)]
         if dropout > 0:
-            found &= mix(keys + (begin * 1_000_003 + end).astype(np.uint64)) >= np.uint64(int(dropout * (2**64 - 1)))
-        return np.where(found, self.ranks[at], _NEVER), self.merged[at]
+            rank[_dropped(extent, dropout)] = _NEVER
+        return rank
 
     def _merge_long_word(self, symbol: list[int], offset: int, key: int, dropout: float) -> tuple[list[int], list[int]]:
         """Start and id of the pieces of one word, by a heap of all candidate merges. ``offset`` is its place in the text."""
@@ -83,7 +103,7 @@ class MergeModel:
             if middle == n or symbol[at] < 0 or symbol[middle] < 0:
                 return
             merge = self.merges.get(symbol[at] << 32 | symbol[middle])
-            if merge and (dropout <= 0 or mix_one(key + (offset + at) * 1_000_003 + offset + end[middle]) >= least):
+            if merge and (dropout <= 0 or mix_one(key + (offset + at) * _BEGIN + offset + end[middle]) >= least):
                 rank[at] = merge[0]
                 heapq.heappush(agenda, merge[0] << 40 | at)
 
@@ -128,56 +148,101 @@ class MergeModel:
         symbol = np.where(codes == ord(SPACE), -1, self.character[np.where(space, ord(SPACE), codes)]).astype(np.int64)
         opens = np.ones(len(codes), dtype=bool)
         opens[1:] = (space[1:] & ~space[:-1]) | (text[1:] != text[:-1])
-        word, at = np.cumsum(opens) - 1, np.arange(len(codes))
-        end, offset, seed = at + 1, at - starts[text], keys[text]
-        done_at, done_symbol = [], []
         edges = np.append(np.flatnonzero(opens), len(codes))
-        long = np.diff(edges) > _LONG_WORD
-        for a, b in zip(edges[:-1][long].tolist(), edges[1:][long].tolist()):
-            begins, merged = self._merge_long_word(symbol[a:b].tolist(), int(offset[a]), int(seed[a]), dropout)
-            done_at.append(np.array(begins, dtype=np.int64) + a)
-            done_symbol.append(np.array(merged, dtype=np.int64))
+        first, size = edges[:-1], np.diff(edges)
+        # For each character the piece that starts there (below 0), or the extent of the merge that took it in.
+        outcome = np.zeros(len(codes), dtype=np.int64)
+        offset, seed = first - starts[text[first]], keys[text[first]]
+        long = size > _LONG_WORD
+        for w in np.flatnonzero(long).tolist():
+            a, b = int(edges[w]), int(edges[w + 1])
+            begins, merged = self._merge_long_word(symbol[a:b].tolist(), int(offset[w]), int(seed[w]), dropout)
+            outcome[np.array(begins) + a] = -2 - np.array(merged)
+        seed = seed + (offset * (_BEGIN + 1)).astype(np.uint64)
         if long.any():
-            short = ~long[word]
-            symbol, end, at, offset, word, seed = (x[short] for x in (symbol, end, at, offset, word, seed))
-        rank = np.full(len(at), _NEVER, dtype=np.int64)
-        result = np.zeros(len(at), dtype=np.int64)
+            first, size, seed = first[~long], size[~long], seed[~long]
+        places = _ranges(first, size)
+        found = self._without_dropout(symbol, first, size, range_hashes(mix(codes + 1), first, size))
+        if dropout > 0:
+            word = np.repeat(np.arange(len(first)), size)
+            taken = np.flatnonzero(found >= 0)
+            again = np.zeros(len(first), dtype=bool)
+            again[word[taken[_dropped(seed[word[taken]] + found[taken].astype(np.uint64), dropout)]]] = True
+            found[again[word]] = self._merged(symbol[_ranges(first[again], size[again])], size[again], seed[again], dropout)
+        outcome[places] = found
+        at = np.flatnonzero(outcome < 0)
+        symbol = -2 - outcome[at]
+        unknown = np.flatnonzero(symbol < 0)
+        if len(unknown):
+            raw = [chr(c).encode("utf-8", "replace") for c in codes[at[unknown]].tolist()]
+            repeat = np.ones(len(symbol), dtype=np.int64)
+            repeat[unknown] = [len(r) for r in raw]
+            at, symbol = np.repeat(at, repeat), np.repeat(symbol, repeat)
+            symbol[symbol < 0] = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        return np.split(symbol, np.searchsorted(at, starts[1:]))
+
+    def _without_dropout(self, symbol, first, size, keys) -> np.ndarray:
+        """The outcome of all words one after the other, as ``_merged`` gives it without dropout."""
+        number = self.words.find(keys)
+        if number.min(initial=0) < 0:
+            if self.words.count >= _CACHE_WORDS or self.n_known >= _CACHE_CHARACTERS:
+                self._forget()
+                number[:] = -1
+            new = np.flatnonzero(number < 0)
+            new_keys, at = np.unique(keys[new], return_index=True)
+            at = new[at]
+            self.word_at = put(self.word_at, self.words.count, self.n_known + np.cumsum(size[at]) - size[at])
+            self.known = put(self.known, self.n_known, self._merged(symbol[_ranges(first[at], size[at])], size[at], np.zeros(len(at), dtype=np.uint64), 0))
+            self.n_known += int(size[at].sum())
+            self.words.add(new_keys)
+            number = self.words.find(keys)
+        return self.known[_ranges(self.word_at[number], size)]
+
+    def _merged(self, symbol, size, seed, dropout: float) -> np.ndarray:
+        """Merge words that stand one after the other.
+
+        Gives for each character -2 - id of the piece that starts there, or else the
+        extent, counted from the start of its word, of the merge that took it in.
+        """
+        outcome = np.zeros(len(symbol), dtype=np.int64)
+        first = np.cumsum(size) - size
+        shift = first * (_BEGIN + 1)
+        seed = seed - shift.astype(np.uint64)
+        symbol = symbol.astype(np.int32)
+        word = np.repeat(np.arange(len(size), dtype=np.int32), size)
+        at = np.arange(len(symbol), dtype=np.int32)
+        end = at + np.int32(1)
+        rank = np.full(len(at), _NEVER, dtype=np.int32)
         fresh = np.flatnonzero(word[1:] == word[:-1])
         while len(at):
             if len(fresh):
-                rank[fresh], result[fresh] = self._candidates(symbol[fresh], symbol[fresh + 1], offset[fresh], offset[fresh] + end[fresh + 1] - at[fresh], dropout, seed[fresh])
+                rank[fresh] = _NEVER
+                fresh = fresh[(symbol[fresh] >= 0) & (symbol[fresh + 1] >= 0)]
+                extent = (at[fresh].astype(np.int64) * _BEGIN + end[fresh + 1]).astype(np.uint64) + seed[word[fresh]] if dropout > 0 else None
+                rank[fresh] = self._candidates(symbol[fresh], symbol[fresh + 1], extent, dropout)
             first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-            count = np.diff(np.append(first, len(word)))
             best = np.minimum.reduceat(rank, first)
-            busy = np.repeat(best < _NEVER, count)
-            done_at.append(at[~busy])
-            done_symbol.append(symbol[~busy])
-            hit = np.flatnonzero(busy & (rank == np.repeat(best, count)))
+            count = np.diff(np.append(first, len(word)))
+            best_here = np.repeat(best, count)
+            busy = best_here < _NEVER
+            done = np.flatnonzero(~busy)
+            outcome[at[done]] = -2 - symbol[done].astype(np.int64)
+            hit = np.flatnonzero(busy & (rank == best_here))
             if not len(hit):
                 break
             hit = hit[np.concatenate(([True], word[hit][1:] != word[hit][:-1]))]  # the leftmost of equals
-            symbol[hit], end[hit] = result[hit], end[hit + 1]
+            symbol[hit], end[hit] = self.ranked[rank[hit]], end[hit + 1]
+            outcome[at[hit + 1]] = at[hit].astype(np.int64) * _BEGIN + end[hit] - shift[word[hit]]
             busy[hit + 1] = False
-            place = np.cumsum(busy) - 1
-            hit = place[hit]
-            symbol, end, at, offset, word, seed, rank, result = (x[busy] for x in (symbol, end, at, offset, word, seed, rank, result))
+            hit = (np.cumsum(busy) - 1)[hit]
+            keep = np.flatnonzero(busy)
+            symbol, end, at, word, rank = (x[keep] for x in (symbol, end, at, word, rank))
             rank[hit] = _NEVER
             before = hit[hit > 0] - 1
-            rank[before[word[before] == word[before + 1]]] = _NEVER
-            changed = np.zeros(len(word), dtype=bool)
-            changed[before] = changed[hit] = True
-            fresh = np.flatnonzero(changed[:-1] & (word[1:] == word[:-1]))
-        at, symbol = np.concatenate(done_at), np.concatenate(done_symbol)
-        order = np.argsort(at, kind="stable")
-        at, symbol = at[order], symbol[order]
-        unknown = np.flatnonzero(symbol < 0)
-        if len(unknown):
-            raw = [chr(c).encode("utf-8", "replace") for c in codes[at[unknown]].tolist()]
-            repeat = np.ones(len(symbol), dtype=np.int64)
-            repeat[unknown] = [len(r) for r in raw]
-            at, symbol = np.repeat(at, repeat), np.repeat(symbol, repeat)
-            symbol[symbol < 0] = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        return np.split(symbol, np.searchsorted(at, starts[1:]))
+            before = before[word[before] == word[before + 1]]
+            after = hit[hit < len(word) - 1]
+            fresh = np.concatenate((before, after[word[after] == word[after + 1]]))
+        return outcome
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given."""
@@ -188,6 +253,16 @@ class MergeModel:
         return self.joined[np.repeat(self.offsets[ids] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes().decode("utf-8")[1:]
 
 
+def _dropped(extent: np.ndarray, dropout: float) -> np.ndarray:
+    return mix(extent) < np.uint64(int(dropout * (2**64 - 1)))
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``first`` to ``first + size`` of each pair, one after the other."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
 @lru_cache(maxsize=1)
 def merge_model(path: str) -> MergeModel:
     """The worker process's model."""

@@ -174,14 +174,14 @@ def test_new_units_reach_the_library_joined_and_once():
     units = [gap + "".join(rng.choices("aeinorst漢é'.,19", k=rng.randint(1, 9))) for gap in (" ", "\n", " \n\t ") for _ in range(2000)]
     texts = ["".join(rng.choices(units, k=300)) + end for end in ("", " ", "\n", "\n\n  ") * 20]
     texts += [t[1:] for t in texts] + ["", None, " ", "x", "\x00y z"]
-    units = encoding.UnitEncoder(tokenizer("byte_bpe_50k.json"), 2)
-    library = units.tokenizer
-    units.tokenizer = Recorder(library)
+    encoder = encoding.UnitEncoder(tokenizer("byte_bpe_50k.json"), 2)
+    library = encoder.tokenizer
+    encoder.tokenizer = Recorder(library)
     for _ in range(2):
-        ids, at = units.encode(texts)
+        ids, at = encoder.encode(texts)
         assert [i.tolist() for i in np.split(ids, at[1:-1])] == [library.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
-    sent = units.tokenizer.texts
-    assert len(sent) < units.n_units / 10 and not any("<|" in t for t in sent)
+    sent = encoder.tokenizer.texts
+    assert len(sent) < encoder.units.count / 10 and not any("<|" in t for t in sent)
 
 
 def test_huffman_blocks_round_trip():
@@ -236,6 +236,23 @@ def test_long_words_merge_like_short_ones(monkeypatch):
     assert model.decode(model.encode([endless], keys[:1])[0]) == endless
 
 
+def test_known_words_merge_again_only_where_a_merge_is_dropped(monkeypatch):
+    model = merge_dropout.MergeModel(tokenizer("piece_bpe_32k.model"))
+    rng = random.Random(10)
+    words = ["".join(rng.choices("aeinorst漢\x00", k=rng.randint(1, 9))) for _ in range(500)] + ["a", "a\x00", "\x00", "▁a", "  a"]
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(40)]
+    keys = np.arange(40, dtype=np.uint64) * np.uint64(2**58 + 1)
+    merged, merge = [], model._merged
+    monkeypatch.setattr(model, "_merged", lambda symbol, size, *rest: merged.append(len(size)) or merge(symbol, size, *rest))
+    once = model.encode(texts, keys, 0.05)
+    merged.clear()
+    twice = model.encode(texts, keys, 0.05)
+    assert 0 < sum(merged) < 40 * 200 / 2
+    monkeypatch.setattr(merge_dropout, "_LONG_WORD", 0)  # every word by its agenda
+    for a, b, c in zip(once, twice, model.encode(texts, keys, 0.05)):
+        assert a.tolist() == b.tolist() == c.tolist()
+
+
 def test_fingerprints_add_up_and_compare(docs):
     a, b = "one two three four\nfive six seven", "eight nine ten"
     whole, swapped, first, last = fingerprints.as_text(*fingerprints.vectors([a + "\n" + b, b + "\n" + a, a, b]))
